@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -205,3 +206,40 @@ def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+HISTORY_SCAN_SQL = """
+SELECT id, created_at, product_name, product_price, url, source_scraper FROM price_history"""
+
+# A caller's SQL run by ``history_sql`` when none is given: rows, products and
+# URLs per layout. Tables are visible under their own names.
+HISTORY_SQL_EXAMPLE = """
+SELECT source_scraper, count(*) AS n_obs, count(DISTINCT product_name) AS n_products,
+       count(DISTINCT url) AS n_urls
+FROM price_history GROUP BY source_scraper"""
+
+
+def history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored history row in the declared schema; fails on a missing or
+    mistyped column instead of returning rows."""
+    return price_history(spark, tables_dir)
+
+
+def history_sql(
+    spark: SparkSession, tables_dir: str, query: str = HISTORY_SQL_EXAMPLE, args: dict | None = None
+) -> DataFrame:
+    """Run a caller's SQL over the stored tables, each visible under its name
+    and read with its declared schema. ``args`` binds ``:name`` parameters."""
+    from pricewatch import schemas
+    from pricewatch.sources.history import run_sql
+    from pricewatch.sources.tables import read_table
+
+    tables = {}
+    for name in schemas.TABLES:
+        try:
+            tables[name] = read_table(spark, tables_dir, name)
+        except AnalysisException as err:
+            # A tables folder may hold only some of the tables.
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+    return run_sql(spark, tables, query, args)
