@@ -18,6 +18,7 @@ from pricewatch.functions.prices import parse_currency_price, parse_whole_price
 from pricewatch.functions.times import whole_second
 from pricewatch.operators.extracts import FETCH_FAILED, NAME_MISSING, PRICE_MISSING, PRICE_UNPARSEABLE
 from pricewatch.operators.joins import MAX_BROADCAST_ROWS, join_checked
+from pricewatch.session import ship_code
 
 ACCEPTED = "accepted"
 
@@ -69,7 +70,21 @@ def watchlist_pages(targets: DataFrame, captures: DataFrame) -> DataFrame:
     return matched.unionByName(missing)
 
 
-def extract_udf(layouts: dict[str, Layout]):
+def spread(df: DataFrame) -> DataFrame:
+    """Give the Python extraction at least one task per core.
+
+    A large snapshot table already arrives in many file splits and is left
+    as it is; a small one (few splits) is spread round-robin, a shuffle that is
+    cheap exactly because the input is small.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def extract_udf(spark, layouts: dict[str, Layout]):
+    ship_code(spark)
     return F.pandas_udf(layout_extractor(layouts), EXTRACTED)
 
 
@@ -86,7 +101,7 @@ def judge_matched(matched: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
     """Judge capture rows already paired with a layout (``source_scraper``):
     extract, parse the price and name the outcome. Narrow: no shuffle."""
     ok = usable()
-    extract = extract_udf(layouts)
+    extract = extract_udf(matched.sparkSession, layouts)
     # Unusable pages reach the extractor as NULL and cost nothing to judge.
     extracted = matched.select(
         "url",
@@ -126,7 +141,7 @@ def judge_captures(
     """
     layouts = layouts or BUILTIN_LAYOUTS
     pairs = watched_pairs(targets)
-    matched = join_checked(captures, pairs, "url")
+    matched = spread(join_checked(captures, pairs, "url"))
     judged = judge_matched(matched, layouts).dropDuplicates(["capture_id", "source_scraper", "url"])
     captured = captures.select("url").distinct()
     missing = pairs.join(captured, "url", "left_anti").select(
@@ -147,8 +162,8 @@ def extract_layout_pages(targets: DataFrame, captures: DataFrame, layout: Layout
     """``capture_id, url, fetched_at, product_name, price_text`` for the usable,
     distinct captures of URLs watched under ``layout``."""
     urls = watched_pairs(targets, layout.name).select("url").distinct()
-    pages = join_checked(filter_usable_pages(captures), urls, "url")
-    extract = extract_udf({layout.name: layout})
+    pages = spread(join_checked(filter_usable_pages(captures), urls, "url"))
+    extract = extract_udf(pages.sparkSession, {layout.name: layout})
     out = pages.select(
         "capture_id", "url", "fetched_at", extract(F.lit(layout.name), F.col("html")).alias("x")
     ).select("capture_id", "url", "fetched_at", "x.product_name", "x.price_text")

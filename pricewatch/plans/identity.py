@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewatch.session import materialize
+from pricewatch.session import materialize, ship_code
 from pricewatch.sources.tables import price_history
 
 MAX_ROUNDS = 64
@@ -104,6 +104,7 @@ def title_matches(history: DataFrame) -> DataFrame:
     """
     from pricewatch.plans.series import normal_title
 
+    ship_code(history.sparkSession)
     per_title = history.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.collect_set("source_scraper").alias("_layouts"),

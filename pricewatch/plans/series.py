@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pricewatch.functions.ordering import time_id_key
 from pricewatch.operators.ordered import with_previous, with_prior_min
+from pricewatch.session import ship_code
 from pricewatch.sources.tables import price_history
 
 DEFAULT_END_DAY = dt.date(2025, 12, 31)
@@ -190,6 +191,7 @@ def variant_groups(history: DataFrame) -> DataFrame:
     The history is first reduced to one row per distinct title (map-side
     partial counts), so the Python normalizer sees each title once.
     """
+    ship_code(history.sparkSession)
     names = history.groupBy("product_name").agg(F.count(F.lit(1)).alias("n_obs"))
     normed = names.withColumn("norm_title", normal_title("product_name"))
     sizes = normed.groupBy("norm_title").agg(F.count(F.lit(1)).alias("n_variants")).where(F.col("n_variants") >= 2)
