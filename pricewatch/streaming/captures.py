@@ -37,10 +37,11 @@ def judged_capture_stream(
     """Streaming judged rows of newly arrived captures, with deterministic ids."""
     layouts = layouts or BUILTIN_LAYOUTS
     pairs = watched_pairs(targets)
-    if pairs.count() > MAX_BROADCAST_ROWS:
-        raise ValueError("the watchlist is too large to pair with a stream by broadcast")
     fresh = captures.dropDuplicates(["capture_id"])
-    matched = fresh.join(F.broadcast(pairs), "url")
+    # A watchlist under the checked bound is broadcast; a larger one is joined
+    # by shuffling each micro-batch against it.
+    small = pairs.count() <= MAX_BROADCAST_ROWS
+    matched = fresh.join(F.broadcast(pairs) if small else pairs, "url")
     judged = judge_matched(matched, layouts)
     names = sorted(layouts)
     index = F.lit(None).cast("long")
