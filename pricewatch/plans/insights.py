@@ -200,3 +200,75 @@ st AS (
         s2.cur AS current_price
     FROM s2 LEFT JOIN s1 ON s1.product_name = s2.product_name)
 SELECT * FROM st WHERE old_status IS NULL OR old_status <> new_status"""
+
+
+def news_since(history: DataFrame, previous: dt.datetime) -> DataFrame:
+    """Report rows (``product_name, current_price, preco``) of products whose
+    price state or current price differs from the report over the rows captured
+    at or before ``previous``, or that had no rows by then. One pass: each
+    moment's summary ignores the rows after it."""
+    from pricewatch.operators.summary import verdict_expr
+
+    key = time_id_key("created_at", "id")
+    both = history.groupBy("product_name").agg(
+        *_status_at(previous, "_1", key),
+        F.min("product_price").alias("min_price"),
+        F.max_by("product_price", key).alias("current_price"),
+        F.min_by("product_price", key).alias("first_price"),
+    )
+    old = F.when(F.col("n_1") > 0, status_expr(F.col("current_1"), F.col("min_1"), F.col("first_1")))
+    new = status_expr(F.col("current_price"), F.col("min_price"), F.col("first_price"))
+    changed = old.isNull() | (old != new) | ~F.col("current_1").eqNullSafe(F.col("current_price"))
+    report = both.where(changed)
+    return report.select(
+        "product_name", "current_price",
+        verdict_expr(F.col("current_price"), F.col("min_price"), F.col("first_price")).alias("preco"),
+    )
+
+
+def alert_news_only(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: dt.date = dt.date(2026, 1, 1),
+    chat_id: str = "price-alerts",
+) -> DataFrame:
+    """The day's alerts, restricted to products whose price state or current
+    price changed since the previous day's run (rows captured before 00:00 of
+    the day before ``run_date``), so subscribers only hear news."""
+    from pricewatch.operators.alerts import outbox_rows
+
+    previous = dt.datetime.combine(run_date - dt.timedelta(days=1), dt.time())
+    return outbox_rows(news_since(price_history(spark, tables_dir), previous), run_date, chat_id)
+
+
+ALERT_NEWS_ONLY_SQL = """
+WITH k AS (
+    SELECT *, created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0') AS ord FROM price_history),
+s1 AS (
+    SELECT product_name, min(product_price) AS mn, arg_max(product_price, ord) AS cur, arg_min(product_price, ord) AS fst
+    FROM k WHERE created_at <= TIMESTAMP '2025-12-31 00:00:00' GROUP BY product_name),
+s2 AS (
+    SELECT product_name, min(product_price) AS mn, arg_max(product_price, ord) AS cur, arg_min(product_price, ord) AS fst
+    FROM k GROUP BY product_name),
+st AS (
+    SELECT s2.product_name, s2.cur AS current_price, s2.mn AS min_price, s2.fst AS first_price,
+        CASE WHEN s1.cur > s1.mn THEN 'above_min' WHEN s1.cur = s1.mn AND s1.cur = s1.fst THEN 'unchanged'
+             WHEN s1.cur = s1.mn THEN 'record_low' END AS old_status,
+        CASE WHEN s2.cur > s2.mn THEN 'above_min' WHEN s2.cur = s2.mn AND s2.cur = s2.fst THEN 'unchanged'
+             WHEN s2.cur = s2.mn THEN 'record_low' END AS new_status,
+        s1.cur AS old_price, s1.product_name IS NULL AS is_new
+    FROM s2 LEFT JOIN s1 ON s1.product_name = s2.product_name),
+news AS (
+    SELECT product_name, current_price,
+        CASE WHEN current_price > min_price THEN
+                'O PREÇO AUMENTOU EM R$ ' || CAST(current_price - min_price AS VARCHAR) || ' COMPARADO COM O MÍNIMO HISTÓRICO'
+             WHEN current_price = min_price AND current_price = first_price THEN 'SEM VARIAÇÃO'
+             WHEN current_price = min_price THEN
+                'ESTÁ COM MENOR PRECO HISTÓRICO! DESCONTO DE' || coalesce(' R$ ' || CAST(first_price - current_price AS VARCHAR), '')
+        END AS preco
+    FROM st WHERE is_new OR old_status IS DISTINCT FROM new_status OR old_price IS DISTINCT FROM current_price)
+SELECT 'price-alerts' AS chat_id, 'HTML' AS parse_mode, product_name,
+       '01/01/2026' || chr(10) || replace(replace(replace(product_name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+       || chr(10) || '<b>R$' || CAST(current_price AS VARCHAR) || '</b>' || chr(10) || preco AS message,
+       DATE '2026-01-01' AS run_date
+FROM news WHERE preco IS NOT NULL AND current_price IS NOT NULL"""

@@ -35,6 +35,8 @@ CASES = [
     (ingest.render_alerts, ingest.RENDER_ALERTS_SQL),
     (report.history_scan, report.HISTORY_SCAN_SQL),
     (report.history_sql, report.HISTORY_SQL_EXAMPLE),
+    (crawl.url_canonical_pairs, crawl.URL_CANONICAL_PAIRS_SQL),
+    (insights.alert_news_only, insights.ALERT_NEWS_ONLY_SQL),
 ]
 
 
