@@ -123,3 +123,42 @@ def test_forecast_covers_every_product(spark, sf001):
     products = spark.read.parquet(os.path.join(sf001, "price_history.parquet")).select("product_name").distinct().count()
     assert out.count() == products
     assert out.where("forecast_price < 0").count() == 0
+
+
+@pytest.mark.parametrize("cutoff", ["2025-03-31", "2025-06-30", "2025-09-30"])
+def test_forecast_held_out_accuracy(spark, cutoff):
+    """Fit on the history up to a cutoff, score against the last price 7 days on."""
+    import datetime as dt
+
+    from pricewatch.functions.ordering import time_id_key
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    h = spark.read.parquet(os.path.join(tables, "price_history.parquet"))
+    t = dt.datetime.fromisoformat(cutoff)
+    fc = stats.forecast(h.where(F.col("created_at") <= F.lit(t)), 7, 30)
+    later = h.where((F.col("created_at") > F.lit(t)) & (F.col("created_at") <= F.lit(t + dt.timedelta(days=7))))
+    actual = later.groupBy("product_name").agg(F.max_by("product_price", time_id_key()).alias("actual"))
+    scored = fc.join(actual, "product_name").agg(
+        F.avg(F.abs(F.col("forecast_price") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("last_price") - F.col("actual"))).alias("naive"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert scored.n > 100
+    assert scored.mae <= 1.05 * scored.naive
+
+
+def test_title_matching_groups_by_model_code(spark):
+    # Made-up titles: two wordings of one model, and an unrelated product.
+    rows = [
+        (1, "Monitor Zentrix 27 4K ZX4K-27", "class_layout"),
+        (2, "Zentrix UltraVista monitor zx4k-27", "id_layout"),
+        (3, "Cafeteira Kessa KE17-69Y", "id_layout"),
+        (4, "Sem codigo", None),
+    ]
+    df = spark.createDataFrame(rows, "id long, product_name string, source_scraper string")
+    out = {r.product_name: r for r in identity.title_matches(df).collect()}
+    assert out["Monitor Zentrix 27 4K ZX4K-27"].match_key == out["Zentrix UltraVista monitor zx4k-27"].match_key
+    assert out["Monitor Zentrix 27 4K ZX4K-27"].n_titles == 2
+    assert out["Monitor Zentrix 27 4K ZX4K-27"].n_layouts == 2
+    assert out["Cafeteira Kessa KE17-69Y"].n_titles == 1
+    assert out["Sem codigo"].match_key == "title:sem codigo"

@@ -95,3 +95,38 @@ def test_every_candidate_is_accepted_or_rejected(spark, scale):
     observations = ingest.build_observations(spark, tables)
     usable = pairs.where("html is not null and length(html) > 0 and (status is null or status < 400)").count()
     assert observations.count() == usable
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_custom_layout_matches_plain_python(spark, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    targets = pq.read_table(os.path.join(tables, "watch_targets.parquet")).to_pylist()
+    caps = pq.read_table(os.path.join(tables, "page_captures.parquet")).to_pylist()
+    urls = {t["url"] for t in targets}
+    expected = {}
+    for c in caps:
+        if c["url"] in urls and c["html"] and (c["status"] is None or c["status"] < 400):
+            name, text = select_text(c["html"], ingest.TITLE_TAG_LAYOUT)
+            expected[c["capture_id"]] = (name, text is not None)
+    got = ingest.extract_custom_layout(spark, tables).collect()
+    assert {r.capture_id: (r.product_name, r.product_price is not None or None) for r in got}.keys() == expected.keys()
+    assert all(r.source_scraper == "title_tag_layout" for r in got)
+    assert {r.capture_id: r.product_name for r in got} == {k: v[0] for k, v in expected.items()}
+
+
+def test_title_tag_layout_reads_both_shops():
+    page = "<html><head><title>Monitor 27 | Loja</title></head><body>" + CLASS_PAGE + "</body></html>"
+    assert select_text(page, ingest.TITLE_TAG_LAYOUT) == ("Monitor 27", "R$ 2.899,00")
+    page = "<html><head><title>Leitor | Loja</title></head><body>" + ID_PAGE + "</body></html>"
+    assert select_text(page, ingest.TITLE_TAG_LAYOUT) == ("Leitor", "1.299,")
+
+
+def test_union_batches_keeps_every_row(spark, sf001):
+    from pricewatch.plans import batches
+
+    out = ingest.union_batches(spark, sf001)
+    a = ingest.build_observations(spark, sf001).count()
+    b = batches.validate_observations(spark, sf001).count()
+    assert out.count() == a + b
+    assert out.where("capture_id is null and extract_id is null").count() == 0
+    assert out.where("capture_id is not null and extract_id is not null").count() == 0
