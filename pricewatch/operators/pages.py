@@ -73,9 +73,11 @@ def watchlist_pages(targets: DataFrame, captures: DataFrame) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Give the Python extraction at least one task per core.
 
-    A large snapshot table already arrives in many file splits and is left
-    as it is; a small one (few splits) is spread round-robin, a shuffle that is
-    cheap exactly because the input is small.
+    Call it on the snapshot scan itself (before any join), where counting
+    partitions only lists file splits and runs nothing. A large snapshot
+    table already arrives in many splits and is left as it is; a small one
+    is spread round-robin, a shuffle that is cheap exactly because the input
+    is small.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -141,7 +143,7 @@ def judge_captures(
     """
     layouts = layouts or BUILTIN_LAYOUTS
     pairs = watched_pairs(targets)
-    matched = spread(join_checked(captures, pairs, "url"))
+    matched = join_checked(spread(captures), pairs, "url")
     judged = judge_matched(matched, layouts).dropDuplicates(["capture_id", "source_scraper", "url"])
     captured = captures.select("url").distinct()
     missing = pairs.join(captured, "url", "left_anti").select(
@@ -162,7 +164,7 @@ def extract_layout_pages(targets: DataFrame, captures: DataFrame, layout: Layout
     """``capture_id, url, fetched_at, product_name, price_text`` for the usable,
     distinct captures of URLs watched under ``layout``."""
     urls = watched_pairs(targets, layout.name).select("url").distinct()
-    pages = spread(join_checked(filter_usable_pages(captures), urls, "url"))
+    pages = join_checked(spread(filter_usable_pages(captures)), urls, "url")
     extract = extract_udf(pages.sparkSession, {layout.name: layout})
     out = pages.select(
         "capture_id", "url", "fetched_at", extract(F.lit(layout.name), F.col("html")).alias("x")
