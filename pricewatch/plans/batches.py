@@ -13,10 +13,9 @@ from pricewatch import schemas
 from pricewatch.functions.prices import parse_currency_price, parse_whole_price
 from pricewatch.operators import extracts
 from pricewatch.operators.ids import assign_ids as number_rows
-from pricewatch.operators.ids import max_stored_id
 from pricewatch.session import materialize
-from pricewatch.sources.history import append_observations, read_history, write_history
-from pricewatch.sources.tables import price_history, raw_extracts
+from pricewatch.sources.history import append_observations, max_stored_id_at, read_history, write_history
+from pricewatch.sources.tables import raw_extracts, table_path
 
 TAG_SOURCE_SQL = """
 SELECT extract_id, batch_id, extractor, created_at, product_name, price_text, url,
@@ -114,7 +113,7 @@ def rejected_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The admitted extractor rows with ids above every stored id."""
     accepted = validate_observations(spark, tables_dir).drop("extract_id")
-    start = max_stored_id(price_history(spark, tables_dir))
+    start = max_stored_id_at(spark, table_path(tables_dir, "price_history"))
     return number_rows(accepted, start).select(*schemas.HISTORY_COLUMNS)
 
 

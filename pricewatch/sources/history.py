@@ -36,13 +36,48 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+_V1_SOURCES = "spark.sql.sources.useV1SourceList"
+_AGG_PUSHDOWN = "spark.sql.parquet.aggregatePushdown"
+
+
+def max_stored_id_at(spark: SparkSession, path: str) -> int:
+    """The largest id stored at ``path`` (0 when empty), read from Parquet
+    footer statistics.
+
+    With the v2 Parquet reader and aggregate pushdown, ``MAX(id)`` is answered
+    from each file's footer, so a 100 TB history costs one footer read per file
+    rather than a scan of its id column. The two settings are switched for this
+    one query only. Files written without statistics fall back to a scan of the
+    id column.
+    """
+    conf = spark.conf
+    saved = {key: conf.get(key, None) for key in (_V1_SOURCES, _AGG_PUSHDOWN)}
+    v1 = [name for name in (saved[_V1_SOURCES] or "").split(",") if name.strip().lower() != "parquet"]
+    try:
+        conf.set(_V1_SOURCES, ",".join(v1))
+        conf.set(_AGG_PUSHDOWN, "true")
+        value = spark.read.parquet(path).agg(F.max("id")).first()[0]
+        footers_ok = True
+    except Exception:
+        footers_ok = False
+    finally:
+        for key, old in saved.items():
+            if old is None:
+                conf.unset(key)
+            else:
+                conf.set(key, old)
+    if not footers_ok:
+        return max_stored_id(read_parquet(spark, path, schemas.PRICE_HISTORY))
+    return int(value) if value is not None else 0
+
+
 def append_observations(spark: SparkSession, observations: DataFrame, path: str) -> DataFrame:
     """Append observations (history columns without ``id``) with new ids.
 
     Returns the appended rows as written. Nothing is written for an empty batch.
     """
     stored = read_history(spark, path)
-    start = max_stored_id(stored) if stored is not None else 0
+    start = max_stored_id_at(spark, path) if stored is not None else 0
     rows = assign_ids(observations.select(*schemas.OBSERVATION_COLUMNS), start)
     rows = as_history(rows)
     if not rows.isEmpty():
@@ -63,7 +98,7 @@ def write_history(spark: SparkSession, observations: DataFrame, path: str, mode:
     stored = read_history(spark, path)
     if mode == "fail" and stored is not None:
         raise TableExists(f"history table already exists at {path}")
-    start = max_stored_id(stored) if (stored is not None and mode == "append") else 0
+    start = max_stored_id_at(spark, path) if (stored is not None and mode == "append") else 0
     rows = as_history(assign_ids(observations.select(*schemas.OBSERVATION_COLUMNS), start))
     rows.write.mode(MODES[mode]).parquet(path)
     return read_parquet(spark, path, schemas.PRICE_HISTORY)

@@ -41,3 +41,15 @@ def test_history_sql_binds_parameters(spark, sf001):
         spark, sf001, "SELECT count(*) AS n FROM price_history WHERE product_price >= :floor", {"floor": 1000}
     )
     assert out.first().n > 0
+
+
+def test_max_id_from_footers_matches_scan(spark, tmp_dir, sf001):
+    from pyspark.sql import functions as F
+
+    from pricewatch.sources.history import max_stored_id_at
+
+    path = os.path.join(sf001, "price_history.parquet")
+    scanned = spark.read.parquet(path).agg(F.max("id")).first()[0]
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    assert max_stored_id_at(spark, path) == scanned
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
