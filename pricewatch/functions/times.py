@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,15 @@ def whole_second(ts: Column | str) -> Column:
     # which goes through the session time zone.
     fraction = (F.pmod(micros(col), F.lit(1_000_000)) / F.lit(1_000_000)).cast("decimal(18,6)")
     return col - F.make_dt_interval(secs=fraction)
+
+
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-free timestamp literal.
+
+    A Python datetime literal is converted through the driver's and the
+    session's time zones; going through text keeps the wall-clock value exact
+    whatever zones the cluster runs in.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -16,6 +16,7 @@ from pricewatch.operators.ids import assign_ids as number_rows
 from pricewatch.session import materialize
 from pricewatch.sources.history import append_observations, max_stored_id_at, read_history, write_history
 from pricewatch.sources.tables import raw_extracts, table_path
+from pricewatch.functions.times import ntz_literal
 
 TAG_SOURCE_SQL = """
 SELECT extract_id, batch_id, extractor, created_at, product_name, price_text, url,
@@ -147,7 +148,7 @@ def new_observations(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     bounds = distinct.agg(F.min("created_at"), F.max("created_at")).first()
     if bounds[0] is None:
         return distinct.limit(0)
-    window = stored.where(F.col("created_at").between(F.lit(bounds[0]), F.lit(bounds[1])))
+    window = stored.where(F.col("created_at").between(ntz_literal(bounds[0]), ntz_literal(bounds[1])))
     cond = [distinct[c].eqNullSafe(window[c]) for c in cols]
     return distinct.join(window, cond, "left_anti")
 

@@ -27,6 +27,7 @@ from pricewatch.session import materialize
 from pricewatch.sources.history import append_observations, read_history
 from pricewatch.sources.outbox import write_outbox
 from pricewatch.sources.tables import page_captures, price_history, watch_targets
+from pricewatch.functions.times import ntz_literal
 
 # Defaults for the alert jobs: the day after the history's last observation
 # window, and the chat the alerts go to.
@@ -110,7 +111,7 @@ def not_yet_ingested(accepted: DataFrame, stored: DataFrame | None) -> DataFrame
     bounds = first.agg(F.min("created_at"), F.max("created_at")).first()
     if bounds[0] is None:
         return first
-    window = stored.where(F.col("created_at").between(F.lit(bounds[0]), F.lit(bounds[1]))).select(*key)
+    window = stored.where(F.col("created_at").between(ntz_literal(bounds[0]), ntz_literal(bounds[1]))).select(*key)
     return first.join(window, key, "left_anti")
 
 

@@ -13,6 +13,7 @@ from pricewatch.functions.ordering import time_id_key
 from pricewatch.operators.summary import status_expr, summarize_prices
 from pricewatch.plans.report import top_k
 from pricewatch.sources.tables import price_history
+from pricewatch.functions.times import ntz_literal
 
 # Defaults: list sizes, the discount share and the two report moments.
 DEFAULT_TOP_OBSERVED = 10
@@ -74,7 +75,7 @@ FROM price_history GROUP BY source_scraper"""
 
 def _status_at(cutoff: dt.datetime, suffix: str, key):
     """Aggregates giving a product's summary over the rows at or before ``cutoff``."""
-    upto = F.col("created_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    upto = F.col("created_at") <= ntz_literal(cutoff)
     k = F.when(upto, key)
     return [
         F.count(F.when(upto, 1)).alias(f"n{suffix}"),
@@ -91,7 +92,7 @@ def status_changes(history: DataFrame, t1: dt.datetime, t2: dt.datetime) -> Data
     moment, and the rows after ``t2`` are filtered at the scan.
     """
     key = time_id_key("created_at", "id")
-    rows = history.where(F.col("created_at") <= F.lit(t2).cast("timestamp_ntz"))
+    rows = history.where(F.col("created_at") <= ntz_literal(t2))
     both = rows.groupBy("product_name").agg(*_status_at(t1, "_1", key), *_status_at(t2, "_2", key))
     old = F.when(F.col("n_1") > 0, status_expr(F.col("current_1"), F.col("min_1"), F.col("first_1")))
     new = status_expr(F.col("current_2"), F.col("min_2"), F.col("first_2"))

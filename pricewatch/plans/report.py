@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.ordering import time_id_key
 from pricewatch.operators import ranking, summary
 from pricewatch.sources.tables import price_history
+from pricewatch.functions.times import ntz_literal
 
 # Shared SQL: one row per product with its lowest, last and first price.
 _SUMMARY_CTE = """
@@ -170,7 +171,7 @@ def report_as_of(history: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
     The filter reaches the Parquet scan, so row groups after the cutoff are skipped.
     """
-    return summary.build_report(history.where(F.col("created_at") <= F.lit(cutoff).cast("timestamp_ntz")))
+    return summary.build_report(history.where(F.col("created_at") <= ntz_literal(cutoff)))
 
 
 def price_report_as_of(

@@ -162,3 +162,23 @@ def test_title_matching_groups_by_model_code(spark):
     assert out["Monitor Zentrix 27 4K ZX4K-27"].n_layouts == 2
     assert out["Cafeteira Kessa KE17-69Y"].n_titles == 1
     assert out["Sem codigo"].match_key == "title:sem codigo"
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (report.price_report_as_of, report.PRICE_REPORT_AS_OF_SQL),
+        (crawl.stale_watch_targets, crawl.STALE_WATCH_TARGETS_SQL),
+        (insights.status_changes_between_runs, insights.STATUS_CHANGES_BETWEEN_RUNS_SQL),
+        (stats.price_trend_fit, stats.PRICE_TREND_FIT_SQL),
+        (series.daily_price_series, series.DAILY_PRICE_SERIES_SQL),
+    ],
+    ids=["as_of", "stale", "status_changes", "trend", "daily"],
+)
+def test_results_do_not_depend_on_session_zone(spark, sf001, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same_rows(job(spark, sf001), sql, sf001, digits=6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
