@@ -74,32 +74,69 @@ def current_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     return deltas.groupBy("product_name").agg(latest).select("product_name", "s.*")
 
 
-def recompute_record_lows(received: DataFrame, batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """The events table after ``batch`` arrived, given all rows ``received`` so
-    far (batch included) and the events table before it."""
-    key = time_id_key("created_at", "id")
-    starts = batch.groupBy("product_name").agg(F.min(key).alias("_from"))
-    rows = join_checked(received.withColumn("_key", key), starts, "product_name")
-    before = rows.where(F.col("_key") < F.col("_from")).groupBy("product_name").agg(
-        F.min("product_price").alias("_low_before")
-    )
-    tail = rows.where(F.col("_key") >= F.col("_from")).select("id", "product_name", "created_at", "product_price")
+STATE_SCHEMA = "product_name string, min_price int, max_key decimal(38,0)"
+EVENTS_SCHEMA = (
+    "id bigint, product_name string, created_at timestamp_ntz, product_price int, previous_low int, drop bigint"
+)
+
+
+def _events_in_tail(tail: DataFrame, before: DataFrame) -> DataFrame:
+    """Record-low events among ``tail`` rows, given each product's lowest price
+    before its tail (``_low_before``, NULL when there is none)."""
     order = [F.col("created_at").asc(), F.col("id").asc()]
     tail = with_prior_min(tail, ["product_name"], order, "product_price", "_low_tail")
     tail = join_checked(tail, before, "product_name", "left")
     prior = F.least(F.col("_low_tail"), F.col("_low_before"))
-    fresh = tail.withColumn("previous_low", prior).where(
+    return tail.withColumn("previous_low", prior).where(
         F.col("previous_low").isNotNull() & (F.col("product_price") < F.col("previous_low"))
     ).select(
         "id", "product_name", "created_at", "product_price", "previous_low",
         (F.col("previous_low").cast("long") - F.col("product_price")).alias("drop"),
     )
+
+
+def recompute_record_lows(
+    received: DataFrame, batch: DataFrame, previous: DataFrame | None, state: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The events table and the per-product state after ``batch`` arrived.
+
+    ``received`` holds every row so far (batch included), ``previous`` the
+    events table before the batch, ``state`` each product's lowest price and
+    latest ordering key before the batch. A product whose new rows all come
+    after its latest stored row is handled from the batch alone: its earlier
+    minimum is in ``state``. Only products that received a late row are
+    recomputed from the stored rows, and only from their earliest new row on.
+    """
+    key = time_id_key("created_at", "id")
+    starts = batch.groupBy("product_name").agg(F.min(key).alias("_from"))
+    if state is None:
+        state = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
+    known = join_checked(starts, state, "product_name", "left")
+    in_order = known.where(F.col("max_key").isNull() | (F.col("_from") > F.col("max_key")))
+    late = known.where(F.col("max_key").isNotNull() & (F.col("_from") <= F.col("max_key"))).select("product_name", "_from")
+    # In-order products: the tail is the batch itself.
+    in_order_tail = join_checked(batch, in_order.select("product_name"), "product_name", "left_semi")
+    in_order_before = in_order.select("product_name", F.col("min_price").alias("_low_before"))
+    fresh = _events_in_tail(
+        in_order_tail.select("id", "product_name", "created_at", "product_price"), in_order_before
+    )
+    if not late.isEmpty():
+        rows = join_checked(received.withColumn("_key", key), late, "product_name")
+        before = rows.where(F.col("_key") < F.col("_from")).groupBy("product_name").agg(
+            F.min("product_price").alias("_low_before")
+        )
+        tail = rows.where(F.col("_key") >= F.col("_from")).select("id", "product_name", "created_at", "product_price")
+        fresh = fresh.unionByName(_events_in_tail(tail, before))
+    added = batch.groupBy("product_name").agg(F.min("product_price").alias("min_price"), F.max(key).alias("max_key"))
+    new_state = state.unionByName(added).groupBy("product_name").agg(
+        F.min("min_price").alias("min_price"), F.max("max_key").alias("max_key")
+    )
     if previous is None:
-        return fresh
+        return fresh, new_state
     kept = join_checked(previous.withColumn("_key", key), starts, "product_name", "left").where(
         F.col("_from").isNull() | (F.col("_key") < F.col("_from"))
     )
-    return kept.select(*EVENT_COLUMNS).unionByName(fresh)
+    return kept.select(*EVENT_COLUMNS).unionByName(fresh), new_state
 
 
 def start_record_low_stream(
@@ -112,8 +149,10 @@ def start_record_low_stream(
 ) -> StreamingQuery:
     """Keep the record-low events of history files arriving in ``source_dir`` current.
 
-    ``work_path`` holds the received rows (one folder per micro-batch) and one
-    version of the events table per micro-batch.
+    ``work_path`` holds the received rows (one folder per micro-batch), and one
+    version per micro-batch of the events table and of the per-product state.
+    Replaying a micro-batch after a restart rewrites its own versions from the
+    previous ones, so the result does not change.
     """
     rows = _history_stream(spark, source_dir, max_files_per_trigger)
 
@@ -121,11 +160,13 @@ def start_record_low_stream(
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{work_path}/received/batch={batch_id}")
         received = session.read.parquet(f"{work_path}/received").where(F.col("batch") <= batch_id).drop("batch")
-        previous = None
+        previous = state = None
         if batch_id > 0:
-            previous = session.read.parquet(f"{work_path}/events/version={batch_id - 1}")
-        events = recompute_record_lows(received, batch, previous)
+            previous = session.read.schema(EVENTS_SCHEMA).parquet(f"{work_path}/events/version={batch_id - 1}")
+            state = session.read.schema(STATE_SCHEMA).parquet(f"{work_path}/state/version={batch_id - 1}")
+        events, new_state = recompute_record_lows(received, batch, previous, state)
         events.write.mode("overwrite").parquet(f"{work_path}/events/version={batch_id}")
+        new_state.write.mode("overwrite").parquet(f"{work_path}/state/version={batch_id}")
 
     return _start(rows, update, checkpoint_path, available_now, "append")
 
@@ -133,12 +174,10 @@ def start_record_low_stream(
 def current_record_lows(spark: SparkSession, work_path: str) -> DataFrame:
     """The events table as of the latest committed micro-batch."""
     try:
-        versions = spark.read.parquet(f"{work_path}/events")
+        versions = spark.read.schema(STATE_SCHEMA + ", version int").parquet(f"{work_path}/state")
     except AnalysisException:
-        return spark.createDataFrame(
-            [], "id bigint, product_name string, created_at timestamp_ntz, product_price int, previous_low int, drop bigint"
-        )
+        return spark.createDataFrame([], EVENTS_SCHEMA)
     latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).select(*EVENT_COLUMNS)
-
-
+    if latest is None:
+        return spark.createDataFrame([], EVENTS_SCHEMA)
+    return spark.read.schema(EVENTS_SCHEMA).parquet(f"{work_path}/events/version={latest}")

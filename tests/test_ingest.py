@@ -197,3 +197,31 @@ def test_record_low_stream_restart_gives_events(spark, tmp_dir, sf001):
     _deliver(staged, files[1:], source)
     summaries.start_record_low_stream(spark, source, work, ckpt, max_files_per_trigger=1).awaitTermination()
     assert_same_rows(summaries.current_record_lows(spark, work), series.RECORD_LOW_EVENTS_SQL, sf001)
+
+
+def test_record_low_update_handles_late_rows(spark):
+    # Made-up history: a second batch brings one in-order row and one late row
+    # that predates an earlier low, which removes one event and adds another.
+    ddl = "id long, created_at string, product_name string, product_price int, url string, source_scraper string"
+
+    def frame(rows):
+        df = spark.createDataFrame(rows, ddl)
+        return df.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+
+    first = [
+        (1, "2024-01-01 00:00:00", "p", 200, "u", None),
+        (2, "2024-01-03 00:00:00", "p", 150, "u", None),
+        (3, "2024-01-05 00:00:00", "p", 120, "u", None),
+        (4, "2024-01-01 00:00:00", "q", 10, "v", None),
+    ]
+    second = [
+        (5, "2024-01-02 00:00:00", "p", 100, "u", None),
+        (6, "2024-01-06 00:00:00", "p", 90, "u", None),
+        (7, "2024-01-02 00:00:00", "q", 5, "v", None),
+    ]
+    events1, state1 = summaries.recompute_record_lows(frame(first), frame(first), None, None)
+    events2, _ = summaries.recompute_record_lows(frame(first + second), frame(second), events1, state1)
+    expected = series.record_lows(frame(first + second))
+    got = sorted(tuple(r) for r in events2.collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
+    assert {r.id for r in events2.collect()} == {5, 6, 7}
