@@ -52,10 +52,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     The check reads Parquet footers only. Integer columns stored narrower
     than declared are widened by a cast, which keeps the scan's pushdown.
     """
-    stored = spark.read.parquet(path).schema
+    raw = spark.read.parquet(path)
+    stored = raw.schema
     check_schema(stored, schema, path)
     fields = {f.name: f.dataType for f in stored.fields}
-    df = spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    df = raw.select(*[f.name for f in schema.fields])
     casts = []
     for field in schema.fields:
         if fields[field.name] != field.dataType:
