@@ -101,7 +101,7 @@ def test_report_ignores_row_order_and_partitioning(histories):
 @given(st.integers(min_value=0, max_value=2**31 - 1), st.integers(min_value=0, max_value=99))
 def test_formatted_price_parses_back(spark, reais, cents):
     grouped = f"{reais:,}".replace(",", ".")
-    texts = [f"R$ {grouped},{cents:02d}", f"R$ {grouped},{cents:02d}", f"De R$ {grouped},{cents:02d} por R$ 1,00"]
+    texts = [f"R$ {grouped},{cents:02d}", f"R$\u00a0{grouped},{cents:02d}", f"R${grouped},{cents:02d}", f"De R$ {grouped},{cents:02d} por R$ 1,00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select(parse_currency_price("t").alias("c"), parse_whole_price(F.concat(F.lit(grouped), F.lit(","))).alias("w")).collect()
     assert all(r.c == reais for r in got)
