@@ -18,9 +18,25 @@ _ID_SPAN = "20000000000000000000"
 
 
 def micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-free timestamp, without any zone shift."""
+    """Microseconds since 1970-01-01 of a zone-free timestamp, without any zone shift.
+
+    The difference of two zone-free timestamps is a day-to-second interval and
+    involves no time zone; its fields are added up. (``timestamp_diff`` would
+    first convert through the session zone, where a daylight-saving gap maps two
+    different wall-clock times to one instant.)
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col)
+    span = col - F.expr(_EPOCH)
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), span)
+
+    return (
+        part("DAY").cast("long") * F.lit(86_400_000_000)
+        + part("HOUR").cast("long") * F.lit(3_600_000_000)
+        + part("MINUTE").cast("long") * F.lit(60_000_000)
+        + (part("SECOND") * F.lit(1_000_000)).cast("long")
+    )
 
 
 def time_id_key(ts: str | Column = "created_at", row_id: str | Column = "id") -> Column:

@@ -177,7 +177,7 @@ def test_title_matching_groups_by_model_code(spark):
 )
 def test_results_do_not_depend_on_session_zone(spark, sf001, job, sql):
     before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         assert_same_rows(job(spark, sf001), sql, sf001, digits=6)
     finally:

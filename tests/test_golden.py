@@ -106,3 +106,19 @@ def test_formatted_price_parses_back(spark, reais, cents):
     got = df.select(parse_currency_price("t").alias("c"), parse_whole_price(F.concat(F.lit(grouped), F.lit(","))).alias("w")).collect()
     assert all(r.c == reais for r in got)
     assert all(r.w == reais for r in got)
+
+
+def test_order_survives_a_daylight_saving_gap(spark):
+    # Made-up rows: 02:30 does not exist on this day in New York; 03:30 is later.
+    rows = [
+        (2, dt.datetime(2024, 3, 10, 2, 30), "p", 100, "u", None),
+        (1, dt.datetime(2024, 3, 10, 3, 30), "p", 200, "u", None),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(rows, DDL)
+        row = summarize_prices(df).first()
+        assert (row.first_price, row.current_price) == (100, 200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
