@@ -22,7 +22,7 @@ from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout
 from pricewatch.operators import pages
 from pricewatch.operators.alerts import outbox_rows, render_alerts as render
 from pricewatch.operators.joins import join_checked
-from pricewatch.operators.summary import build_report
+from pricewatch.operators.summary import build_report, report_from_summary
 from pricewatch.session import materialize
 from pricewatch.sources.history import append_observations, read_history
 from pricewatch.sources.outbox import write_outbox
@@ -151,15 +151,29 @@ def track_prices(
     outbox_path: str,
     run_date: dt.date = DEFAULT_RUN_DATE,
     chat_id: str = DEFAULT_CHAT_ID,
+    summary_path: str | None = None,
 ) -> DataFrame:
     """The whole run: ingest, report every product of the updated history, and
     replace the outbox partition of ``run_date`` with one alert per product.
-    Returns the alerts written."""
+    Returns the alerts written.
+
+    With ``summary_path``, the report comes from a stored per-product summary
+    that is advanced by the rows appended since its last version, so a daily
+    run reads only the new part of the history; without it the whole history
+    is summarized.
+    """
     ingest_prices(spark, tables_dir, history_path, rejects_path)
     history = read_history(spark, history_path)
     if history is None:
         history = spark.createDataFrame([], schemas.PRICE_HISTORY)
-    alerts = outbox_rows(build_report(history), run_date, chat_id)
+        report = build_report(history)
+    elif summary_path is not None:
+        from pricewatch.plans.maintenance import upsert_summary
+
+        report = report_from_summary(upsert_summary(spark, history_path, summary_path))
+    else:
+        report = build_report(history)
+    alerts = outbox_rows(report, run_date, chat_id)
     return write_outbox(spark, alerts, outbox_path, run_date)
 
 

@@ -225,3 +225,34 @@ def test_record_low_update_handles_late_rows(spark):
     got = sorted(tuple(r) for r in events2.collect())
     assert got == sorted(tuple(r) for r in expected.collect())
     assert {r.id for r in events2.collect()} == {5, 6, 7}
+
+
+def test_summary_store_advances_with_appends(spark, tmp_dir, sf001):
+    from pricewatch.plans import batches, maintenance
+
+    tables = os.path.join(tmp_dir, "t")
+    hist = _copy_tables(spark, sf001, tables)
+    store = os.path.join(tmp_dir, "summary")
+    first = maintenance.summary_upsert(spark, tables, store)
+    assert_same_rows(first, report.PRICE_SUMMARY_SQL, tables)
+    # Append extractor batches, then bring the stored summary up to date.
+    batches.ingest_extract_batches(spark, sf001, hist, os.path.join(tmp_dir, "rej"))
+    second = maintenance.summary_upsert(spark, tables, store)
+    assert_same_rows(second, report.PRICE_SUMMARY_SQL, tables)
+    versions = sorted(os.listdir(store))
+    assert len([v for v in versions if v.startswith("covered_id=")]) == 3
+
+
+def test_track_prices_from_stored_summary(spark, tmp_dir, sf001):
+    day = dt.date(2026, 1, 1)
+    runs = {}
+    for mode in ["full", "stored"]:
+        hist = _copy_tables(spark, sf001, os.path.join(tmp_dir, mode))
+        summary = os.path.join(tmp_dir, mode, "summary") if mode == "stored" else None
+        alerts = ingest.track_prices(
+            spark, sf001, hist, os.path.join(tmp_dir, mode, "rej"), os.path.join(tmp_dir, mode, "outbox"),
+            day, "c", summary_path=summary,
+        )
+        runs[mode] = sorted(tuple(r) for r in alerts.collect())
+    assert runs["full"] == runs["stored"]
+    assert runs["full"]
