@@ -13,6 +13,7 @@ from pricewatch import schemas
 from pricewatch.functions.prices import parse_currency_price, parse_whole_price
 from pricewatch.operators import extracts
 from pricewatch.operators.ids import assign_ids as number_rows
+from pricewatch.operators.joins import join_checked
 from pricewatch.session import materialize
 from pricewatch.sources.history import append_observations, max_stored_id_at, read_history, write_history
 from pricewatch.sources.tables import raw_extracts, table_path
@@ -139,9 +140,9 @@ def _observation_identity() -> list[str]:
 def new_observations(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct accepted observations that the stored history does not hold.
 
-    Only stored rows inside the batch's time range can match, and that range
-    filter reaches the Parquet scan, so a small batch never reads the whole
-    history.
+    Only stored rows inside the batch's time range and of the batch's URLs can
+    match: the range filter reaches the Parquet scan and the URL semi-join runs
+    map-side, so only candidate rows are shuffled for the anti-join.
     """
     cols = _observation_identity()
     distinct = accepted.select(*cols).dropDuplicates(cols)
@@ -149,6 +150,9 @@ def new_observations(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     if bounds[0] is None:
         return distinct.limit(0)
     window = stored.where(F.col("created_at").between(ntz_literal(bounds[0]), ntz_literal(bounds[1])))
+    # Stored rows of other URLs cannot match; a map-side semi-join against the
+    # batch's URLs (broadcast after a size check) drops them before the shuffle.
+    window = join_checked(window, distinct.select("url").distinct(), "url", "left_semi")
     cond = [distinct[c].eqNullSafe(window[c]) for c in cols]
     return distinct.join(window, cond, "left_anti")
 

@@ -98,8 +98,9 @@ def not_yet_ingested(accepted: DataFrame, stored: DataFrame | None) -> DataFrame
     """One row per accepted ``(url, source_scraper, created_at)`` — from the
     capture with the smallest id — that the stored history does not hold.
 
-    Only stored rows inside the batch's time range can match; that range filter
-    reaches the Parquet scan.
+    Only stored rows inside the batch's time range and of its URLs can match:
+    the range filter reaches the Parquet scan and the URL semi-join runs
+    map-side, before the anti-join's shuffle.
     """
     key = ["url", "source_scraper", "created_at"]
     first = accepted.groupBy(*key).agg(
@@ -112,6 +113,7 @@ def not_yet_ingested(accepted: DataFrame, stored: DataFrame | None) -> DataFrame
     if bounds[0] is None:
         return first
     window = stored.where(F.col("created_at").between(ntz_literal(bounds[0]), ntz_literal(bounds[1]))).select(*key)
+    window = join_checked(window, first.select("url").distinct(), "url", "left_semi")
     return first.join(window, key, "left_anti")
 
 
