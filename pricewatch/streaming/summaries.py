@@ -44,6 +44,11 @@ def _start(df: DataFrame, handler: Callable, checkpoint_path: str, available_now
     return writer.start()
 
 
+SUMMARY_SCHEMA = "product_name string, min_price int, current_price int, first_price int"
+# Fold the deltas into a snapshot every this many micro-batches.
+DEFAULT_SNAPSHOT_EVERY = 50
+
+
 def start_summary_stream(
     spark: SparkSession,
     source_dir: str,
@@ -51,8 +56,15 @@ def start_summary_stream(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Maintain the per-product price summary of history files arriving in ``source_dir``."""
+    """Maintain the per-product price summary of history files arriving in ``source_dir``.
+
+    Each micro-batch writes the products it changed as ``deltas/version=<id>``;
+    every ``snapshot_every`` batches the current summary is folded into
+    ``snapshots/version=<id>``, so a reader needs the newest snapshot and the
+    deltas after it only.
+    """
     rows = _history_stream(spark, source_dir, max_files_per_trigger)
     key = time_id_key("created_at", "id")
     agg = rows.groupBy("product_name").agg(
@@ -62,16 +74,50 @@ def start_summary_stream(
     )
 
     def write_delta(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{summary_path}/version={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{summary_path}/deltas/version={batch_id}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            compact_summary(batch.sparkSession, summary_path, batch_id)
 
     return _start(agg, write_delta, checkpoint_path, available_now, "update")
 
 
-def current_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """Each product's row from the latest delta version that changed it."""
-    deltas = spark.read.parquet(summary_path)
+def _latest_snapshot(spark: SparkSession, summary_path: str) -> int | None:
+    try:
+        index = spark.read.schema("version bigint").parquet(f"{summary_path}/snapshot_index")
+    except AnalysisException:
+        return None
+    return index.agg(F.max("version")).first()[0]
+
+
+def _summary_upto(spark: SparkSession, summary_path: str, upto: int | None) -> DataFrame:
+    """The summary as of delta version ``upto`` (all versions when None)."""
+    snap = _latest_snapshot(spark, summary_path)
+    deltas = spark.read.schema(SUMMARY_SCHEMA + ", version bigint").parquet(f"{summary_path}/deltas")
+    if snap is not None:
+        deltas = deltas.where(F.col("version") > snap)
+    if upto is not None:
+        deltas = deltas.where(F.col("version") <= upto)
+    parts = deltas
+    if snap is not None:
+        base = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_path}/snapshots/version={snap}")
+        parts = base.withColumn("version", F.lit(snap).cast("bigint")).unionByName(deltas)
     latest = F.max_by(F.struct(*SUMMARY_COLUMNS[1:]), "version").alias("s")
-    return deltas.groupBy("product_name").agg(latest).select("product_name", "s.*")
+    return parts.groupBy("product_name").agg(latest).select("product_name", "s.*")
+
+
+def compact_summary(spark: SparkSession, summary_path: str, version: int) -> None:
+    """Fold the deltas up to ``version`` into a snapshot. Rewriting the same
+    snapshot again (after a restart) gives the same files."""
+    current = _summary_upto(spark, summary_path, version)
+    current.write.mode("overwrite").parquet(f"{summary_path}/snapshots/version={version}")
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(
+        f"{summary_path}/snapshot_index"
+    )
+
+
+def current_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """Each product's current row: the newest snapshot, then newer deltas."""
+    return _summary_upto(spark, summary_path, None)
 
 
 STATE_SCHEMA = "product_name string, min_price int, max_key decimal(38,0)"

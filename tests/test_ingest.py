@@ -184,7 +184,8 @@ def test_summary_stream_restart_gives_summary(spark, tmp_dir, sf001):
     _deliver(staged, files[:1], source)
     summaries.start_summary_stream(spark, source, out, ckpt).awaitTermination()
     _deliver(staged, files[1:], source)
-    summaries.start_summary_stream(spark, source, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    summaries.start_summary_stream(spark, source, out, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "snapshots"))
     assert_same_rows(summaries.current_summary(spark, out), report.PRICE_SUMMARY_SQL, sf001)
 
 
