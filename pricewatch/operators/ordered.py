@@ -22,9 +22,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewatch.session import materialize
+from pricewatch.session import materialize_bucketed
 
+# A slice's label: what rows are grouped and bucketed by.
 SLICE = "_slice"
+# A slice's position in (keys, order) order: what carries are ordered by.
+SLICE_POS = "_slice_pos"
+
+_LABELS: dict[tuple[str, int], list[int]] = {}
+
+
+def bucket_labels(spark, n: int) -> list[int]:
+    """``labels[i]`` is an integer that Spark's bucketing (Murmur3 hash modulo
+    ``n``) places in bucket ``i``, so slice ``i`` labelled with it fills bucket
+    ``i`` alone. Found once per application and slice count from ``64 * n``
+    candidates (``n`` rows come back to the driver)."""
+    cache_key = (spark.sparkContext.applicationId, n)
+    if cache_key not in _LABELS:
+        probe = spark.range(0, 64 * n).select(F.col("id").cast("int").alias("v"))
+        found = probe.groupBy(F.pmod(F.hash("v"), F.lit(n)).alias("b")).agg(F.min("v").alias("v")).collect()
+        labels = {r.b: r.v for r in found}
+        if len(labels) < n:
+            raise RuntimeError(f"no bucket label found for some of {n} slices")
+        _LABELS[cache_key] = [labels[i] for i in range(n)]
+    return _LABELS[cache_key]
 
 
 def _num_slices(df: DataFrame, slices: int | None) -> int:
@@ -38,15 +59,23 @@ def slice_rows(
 ) -> DataFrame:
     """Range-partition on ``keys`` then ``order`` and tag rows with their slice.
 
-    Slices are numbered in ``(keys, order)`` order, so a key's rows occupy a
-    run of consecutive slice numbers. The tagged rows are materialized once:
-    range bounds come from sampling, so two evaluations of the plan could
-    slice differently, and the per-row work and the carry tables must agree.
+    Slice positions (``SLICE_POS``) follow ``(keys, order)``, so a key's rows
+    occupy a run of consecutive positions. The tagged rows are written once as
+    a table bucketed by slice: range bounds come from sampling, so two
+    evaluations of the plan could slice differently, and the per-row work and
+    the carry tables must agree. Each range partition holds one slice, so the
+    bucketed write needs no shuffle, and reading it back gives the per-slice
+    windows and aggregates their partitioning for free.
     """
     n = _num_slices(df, slices)
+    labels = F.array(*[F.lit(v) for v in bucket_labels(df.sparkSession, n)])
     ordering = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    tagged = df.repartitionByRange(n, *ordering).withColumn(SLICE, F.spark_partition_id())
-    return materialize(tagged)
+    tagged = (
+        df.repartitionByRange(n, *ordering)
+        .withColumn(SLICE_POS, F.spark_partition_id())
+        .withColumn(SLICE, F.element_at(labels, F.col(SLICE_POS) + 1))
+    )
+    return materialize_bucketed(tagged, SLICE, n)
 
 
 def _join_keys(keys: Sequence[str]) -> list[str]:
@@ -83,8 +112,8 @@ def row_numbers(
     one-task-per-key hot spot. ``order`` must be a total order within a key."""
     sliced = slice_rows(df, keys, order, slices)
     local = sliced.withColumn("_local_rn", F.row_number().over(_slice_window(keys).orderBy(*order)))
-    counts = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    counts = sliced.groupBy(*keys, SLICE, SLICE_POS).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(SLICE_POS).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         counts.withColumn("_offset", F.sum("_n").over(before))
         .where(F.col("_offset") > 0)
@@ -93,7 +122,7 @@ def row_numbers(
     out_df = _attach_carry(local, carry, keys)
     return out_df.withColumn(
         out, (F.col("_local_rn") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")
-    ).drop("_local_rn", "_offset", SLICE)
+    ).drop("_local_rn", "_offset", SLICE, SLICE_POS)
 
 
 def with_previous(
@@ -115,10 +144,10 @@ def with_previous(
     local = sliced.withColumn("_local_rn", F.row_number().over(w))
     for v in values:
         local = local.withColumn(prefix + v, F.lag(v).over(w))
-    last = sliced.groupBy(*keys, SLICE).agg(
+    last = sliced.groupBy(*keys, SLICE, SLICE_POS).agg(
         F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), order_key).alias("_last")
     )
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE_POS)
     carry = (
         last.withColumn("_carry", F.lag("_last").over(by_slice))
         .where(F.col("_carry").isNotNull())
@@ -130,7 +159,7 @@ def with_previous(
         joined = joined.withColumn(
             prefix + v, F.when(first_in_slice, F.col("_carry." + v)).otherwise(F.col(prefix + v))
         )
-    return joined.drop("_local_rn", "_carry", SLICE)
+    return joined.drop("_local_rn", "_carry", SLICE, SLICE_POS)
 
 
 def with_prior_min(
@@ -146,8 +175,10 @@ def with_prior_min(
     sliced = slice_rows(df, keys, order, slices)
     w = _slice_window(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local_min", F.min(value).over(w))
-    mins = sliced.groupBy(*keys, SLICE).agg(F.min(value).alias("_slice_min"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    mins = sliced.groupBy(*keys, SLICE, SLICE_POS).agg(
+        F.min(value).alias("_slice_min"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy(*keys).orderBy(SLICE_POS).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         mins.withColumn("_carry_min", F.min("_slice_min").over(before))
         .withColumn("_carry_rows", F.sum("_n").over(before))
@@ -156,4 +187,4 @@ def with_prior_min(
     )
     joined = _attach_carry(local, carry, keys)
     prior = F.least(F.col("_local_min"), F.col("_carry_min"))
-    return joined.withColumn(out, prior).drop("_local_min", "_carry_min", SLICE)
+    return joined.withColumn(out, prior).drop("_local_min", "_carry_min", SLICE, SLICE_POS)

@@ -98,3 +98,23 @@ def ship_code(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize_bucketed(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Write ``df`` below the checkpoint folder as a table bucketed by
+    ``column`` and read it back.
+
+    Like ``materialize`` it fixes the rows once, and in addition the rows come
+    back hash-partitioned by ``column``: later windows and aggregates grouped
+    by ``column`` (plus any other columns) need no shuffle. The catalog entry
+    exists only while the table is read back; the files stay, like checkpoint
+    files.
+    """
+    spark = df.sparkSession
+    name = f"pricewatch_slices_{uuid.uuid4().hex}"
+    path = new_work_dir(spark, "slices")
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
