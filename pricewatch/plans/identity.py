@@ -73,18 +73,19 @@ def product_identity_components(spark: SparkSession, tables_dir: str) -> DataFra
 
 @F.pandas_udf(T.StringType())
 def model_code(titles: pd.Series) -> pd.Series:
-    """The product's model code: the last title token that mixes letters and
-    digits (hyphens allowed), upper-cased; NULL when the title has none."""
+    """The product's model code: the first title token made of letters and
+    digits joined by hyphens (``KE1Q-67L``), upper-cased; NULL when the title
+    has none. Voltages (``110V``) and connector names (``USB-C``) do not
+    qualify: a code needs a hyphen, a letter and a digit."""
     import re
     import unicodedata
 
-    token = re.compile(r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9-]{4,}$")
+    token = re.compile(r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+(?:-[A-Za-z0-9]+)+$")
 
     def code(t):
         if t is None:
             return None
-        words = unicodedata.normalize("NFKC", t).split()
-        for w in reversed(words):
+        for w in unicodedata.normalize("NFKC", t).split():
             w = w.strip(".,;:()[]")
             if token.match(w):
                 return w.upper()
@@ -96,7 +97,7 @@ def model_code(titles: pd.Series) -> pd.Series:
 def title_matches(history: DataFrame) -> DataFrame:
     """Group differently worded titles that denote the same product.
 
-    Titles are matched on their model code (the trailing letters-and-digits
+    Titles are matched on their model code (the hyphenated letters-and-digits
     token shops keep when they reword a title) and, failing that, on their
     normalized form. One row per distinct title: ``product_name, match_key,
     n_titles, n_layouts, n_obs``. No pairs are built, so a large group costs

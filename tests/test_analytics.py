@@ -154,6 +154,8 @@ def test_title_matching_groups_by_model_code(spark):
         (2, "Zentrix UltraVista monitor zx4k-27", "id_layout"),
         (3, "Cafeteira Kessa KE17-69Y", "id_layout"),
         (4, "Sem codigo", None),
+        (5, "Roteador Quorvo QUI-7WK — Branco 110V", "id_layout"),
+        (6, "Monitor Corvana CO14-6MG — Grafite 110V", "id_layout"),
     ]
     df = spark.createDataFrame(rows, "id long, product_name string, source_scraper string")
     out = {r.product_name: r for r in identity.title_matches(df).collect()}
@@ -162,6 +164,8 @@ def test_title_matching_groups_by_model_code(spark):
     assert out["Monitor Zentrix 27 4K ZX4K-27"].n_layouts == 2
     assert out["Cafeteira Kessa KE17-69Y"].n_titles == 1
     assert out["Sem codigo"].match_key == "title:sem codigo"
+    assert out["Roteador Quorvo QUI-7WK — Branco 110V"].match_key == "code:QUI-7WK"
+    assert out["Monitor Corvana CO14-6MG — Grafite 110V"].n_titles == 1
 
 
 @pytest.mark.parametrize(
