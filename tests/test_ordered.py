@@ -72,3 +72,15 @@ def test_hot_key_spreads_over_slices(spark, frame):
     sliced = slice_rows(frame, ["k"], order, 16)
     hot_slices = sliced.where("k = 'hot'").select(SLICE).distinct().count()
     assert hot_slices >= 8
+
+
+def test_slicing_leaves_no_catalog_tables(spark, frame):
+    from pricewatch.operators.ordered import SLICE, SLICE_POS, slice_rows
+
+    before = {t.name for t in spark.catalog.listTables()}
+    sliced = slice_rows(frame, ["k"], [F.col("created_at").asc(), F.col("id").asc()], 8)
+    assert {t.name for t in spark.catalog.listTables()} == before
+    # Each slice position carries one label, and labels are distinct.
+    pairs = sliced.select(SLICE_POS, SLICE).distinct().collect()
+    assert len({p[0] for p in pairs}) == len(pairs) == len({p[1] for p in pairs})
+    assert sliced.count() == frame.count()
