@@ -87,7 +87,8 @@ class Layout:
     code: Callable[[str], tuple[str | None, str | None]] | None = None
 
 
-# The two built-in layouts.
+# The two built-in layouts. The element names, ids and classes are the shops'
+# page markup and must match it exactly.
 CLASS_LAYOUT = Layout(
     name="class_layout",
     title=Select(tag="div", class_token="sticky__page_title"),
