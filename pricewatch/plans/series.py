@@ -201,3 +201,44 @@ def variant_groups(history: DataFrame) -> DataFrame:
 def title_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles that split one product's history through case, spacing or Unicode form."""
     return variant_groups(price_history(spark, tables_dir))
+
+
+PRODUCT_PRICE_INDEX_SQL = """
+WITH k AS (SELECT *, CAST(created_at AS DATE) AS day,
+                  created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0') AS ord FROM price_history),
+firsts AS (SELECT product_name, arg_min(product_price, ord) AS first_price FROM k GROUP BY product_name),
+bars AS (SELECT product_name, day, arg_max(product_price, ord) AS close_price, count(*) AS n_obs
+         FROM k GROUP BY product_name, day)
+SELECT b.day, count(*) AS n_products, sum(b.n_obs) AS n_obs,
+       sum(b.n_obs * CAST(b.close_price AS DOUBLE) / f.first_price) / sum(b.n_obs) AS price_index
+FROM bars b JOIN firsts f USING (product_name)
+WHERE f.first_price > 0
+GROUP BY b.day"""
+
+
+def price_index(history: DataFrame) -> DataFrame:
+    """Per calendar day: the observation-weighted mean of each observed
+    product's closing price relative to its first price (products whose first
+    price is 0 are left out), with the products and rows behind it.
+
+    Two aggregates of the history (daily bars and first prices), one join of
+    their results, one aggregate by day; a product with a huge history adds one
+    row per day.
+    """
+    from pricewatch.operators.joins import join_checked
+
+    key = time_id_key()
+    firsts = history.groupBy("product_name").agg(F.min_by("product_price", key).alias("first_price"))
+    bars = daily_bars(history).select("product_name", "day", "close_price", "n_obs")
+    rows = join_checked(bars, firsts.where(F.col("first_price") > 0), "product_name")
+    ratio = F.col("close_price").cast("double") / F.col("first_price")
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_products"),
+        F.sum("n_obs").alias("n_obs"),
+        (F.sum(F.col("n_obs") * ratio) / F.sum("n_obs")).alias("price_index"),
+    )
+
+
+def product_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily index of observed prices relative to each product's first price."""
+    return price_index(price_history(spark, tables_dir))

@@ -37,6 +37,7 @@ CASES = [
     (report.history_sql, report.HISTORY_SQL_EXAMPLE),
     (crawl.url_canonical_pairs, crawl.URL_CANONICAL_PAIRS_SQL),
     (insights.alert_news_only, insights.ALERT_NEWS_ONLY_SQL),
+    (series.product_price_index, series.PRODUCT_PRICE_INDEX_SQL),
 ]
 
 
