@@ -18,7 +18,6 @@ RECOMMENDED_CONF = {
     # Pages run to tens of kilobytes; smaller Arrow batches bound the memory a
     # Python worker holds per batch.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (seen capture ids, per-product summaries) grows with the
     # data; RocksDB keeps it on local disk and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
