@@ -28,6 +28,7 @@ def tag_source(raw: DataFrame) -> DataFrame:
 
 
 def reject_reason(created_at: Column, price_text: Column, price: Column, row: dict) -> Column:
+    """The first reason an extractor row cannot enter the history, or NULL."""
     c = F.col
     nothing = (
         c(row["created_at"]).isNull()

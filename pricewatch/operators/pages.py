@@ -86,6 +86,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def extract_udf(spark, layouts: dict[str, Layout]):
+    """The vectorized extraction UDF for ``layouts``, with the package shipped to the workers."""
     ship_code(spark)
     return F.pandas_udf(layout_extractor(layouts), EXTRACTED)
 

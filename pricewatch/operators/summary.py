@@ -73,11 +73,13 @@ def verdict_expr(current: Column, minimum: Column, first: Column) -> Column:
 
 
 def classify_prices(summary: DataFrame) -> DataFrame:
+    """``(product_name, status)`` from a price summary."""
     c, m, f = F.col("current_price"), F.col("min_price"), F.col("first_price")
     return summary.select("product_name", status_expr(c, m, f).alias("status"))
 
 
 def price_gaps(summary: DataFrame) -> DataFrame:
+    """``(product_name, gap_to_min, gap_to_first)`` from a price summary."""
     c, m, f = F.col("current_price"), F.col("min_price"), F.col("first_price")
     return summary.select(
         "product_name",
@@ -87,11 +89,13 @@ def price_gaps(summary: DataFrame) -> DataFrame:
 
 
 def price_verdicts(summary: DataFrame) -> DataFrame:
+    """``(product_name, preco)`` from a price summary."""
     c, m, f = F.col("current_price"), F.col("min_price"), F.col("first_price")
     return summary.select("product_name", verdict_expr(c, m, f).alias("preco"))
 
 
 def report_from_summary(summary: DataFrame) -> DataFrame:
+    """``(product_name, current_price, preco)`` from a price summary."""
     c, m, f = F.col("current_price"), F.col("min_price"), F.col("first_price")
     return summary.select("product_name", c.alias("current_price"), verdict_expr(c, m, f).alias("preco"))
 

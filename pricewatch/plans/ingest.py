@@ -36,6 +36,7 @@ DEFAULT_CHAT_ID = "price-alerts"
 
 
 def judged_captures(spark: SparkSession, tables_dir: str, layouts: dict[str, Layout] | None = None) -> DataFrame:
+    """Every watched pair and capture judged once: outcome, name, price text and price."""
     return pages.judge_captures(watch_targets(spark, tables_dir), page_captures(spark, tables_dir), layouts)
 
 

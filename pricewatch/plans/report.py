@@ -150,14 +150,17 @@ def price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's observations numbered from the newest."""
     return ranking.rank_latest(price_history(spark, tables_dir))
 
 
 def rank_cheapest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's observations numbered from the cheapest."""
     return ranking.rank_cheapest(price_history(spark, tables_dir))
 
 
 def rank_earliest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's observations numbered from the oldest."""
     return ranking.rank_earliest(price_history(spark, tables_dir))
 
 

@@ -28,6 +28,7 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
+    """Set the session settings the jobs are designed for."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark

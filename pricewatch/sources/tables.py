@@ -20,6 +20,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a tables directory."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -34,6 +35,7 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def check_schema(stored: T.StructType, declared: T.StructType, where: str) -> None:
+    """Raise ``SchemaMismatch`` unless ``stored`` carries every declared column in a compatible type."""
     fields = {f.name: f.dataType for f in stored.fields}
     for field in declared.fields:
         if field.name not in fields:
@@ -67,22 +69,27 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a tables directory, read with its declared schema."""
     return read_parquet(spark, table_path(tables_dir, name), schemas.TABLES[name])
 
 
 def watch_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The watchlist."""
     return read_table(spark, tables_dir, "watch_targets")
 
 
 def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored page snapshots."""
     return read_table(spark, tables_dir, "page_captures")
 
 
 def raw_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extractor batches."""
     return read_table(spark, tables_dir, "raw_extracts")
 
 
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history."""
     return read_table(spark, tables_dir, "price_history")
 
 
