@@ -122,3 +122,33 @@ def test_order_survives_a_daylight_saving_gap(spark):
         assert (row.first_price, row.current_price) == (100, 200)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+# (text, currency rule, bare-number rule)
+PRICE_TEXTS = [
+    ("R$ 2.899,00", 2899, 2899),
+    ("R$ 2.899,99", 2899, 2899),
+    ("R$899,90", 899, 899),
+    ("R$ 0,99", 0, 0),
+    ("R$ 1.299", None, 1299),
+    ("De R$ 3.000,00 por R$ 2.500,00", 3000, 3000),
+    ("1.299,", None, 1299),
+    ("1,299.", None, 1),
+    ("12.99", None, 1299),
+    ("R$ .,", None, None),
+    ("Aprox. 50", None, None),
+    ("indisponível", None, None),
+    ("", None, None),
+    (None, None, None),
+    ("R$ 2.147.483.648,00", None, None),
+    ("R$ 2.147.483.647,00", 2147483647, 2147483647),
+    ("3.983\n,\n11", None, 3983),
+    ("R$ ١٢٣,00", None, 0),  # only ASCII digits count: the first run is the cents
+]
+
+
+def test_price_text_cases(spark):
+    df = spark.createDataFrame([(t,) for t, _, _ in PRICE_TEXTS], "t string")
+    got = df.select(parse_currency_price("t").alias("c"), parse_whole_price("t").alias("w")).collect()
+    for (text, currency, whole), row in zip(PRICE_TEXTS, got):
+        assert (row.c, row.w) == (currency, whole), text
