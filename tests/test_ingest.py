@@ -257,3 +257,20 @@ def test_track_prices_from_stored_summary(spark, tmp_dir, sf001):
         runs[mode] = sorted(tuple(r) for r in alerts.collect())
     assert runs["full"] == runs["stored"]
     assert runs["full"]
+
+
+def test_capture_stream_drops_copies_arriving_later(spark, tmp_dir):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    caps = spark.read.parquet(os.path.join(src, "page_captures.parquet"))
+    source, out, ckpt = (os.path.join(tmp_dir, x) for x in ["src", "out", "ckpt"])
+    targets = spark.read.parquet(os.path.join(src, "watch_targets.parquet"))
+    caps.write.parquet(os.path.join(source, "first"))
+    capture_stream.start_capture_ingest(spark, os.path.join(source, "*"), targets, out, ckpt, 0).awaitTermination()
+    # A later delivery repeats every capture already seen.
+    caps.write.parquet(os.path.join(source, "again"))
+    query = capture_stream.start_capture_ingest(spark, os.path.join(source, "*"), targets, out, ckpt, 0)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == caps.count()
+    rows = capture_stream.ingested_history_rows(spark, out)
+    assert _rows(rows) == expected_observations(src)
+    assert rows.select("id").distinct().count() == rows.count()
