@@ -46,27 +46,18 @@ def max_stored_id_at(spark: SparkSession, path: str) -> int:
 
     With the v2 Parquet reader and aggregate pushdown, ``MAX(id)`` is answered
     from each file's footer, so a 100 TB history costs one footer read per file
-    rather than a scan of its id column. The two settings are switched for this
-    one query only. Files written without statistics fall back to a scan of the
-    id column.
+    rather than a scan of its id column. The two settings are made on a
+    separate session (same cluster, own SQL settings), so the caller's session
+    is never changed. Files written without statistics fall back to a scan of
+    the id column.
     """
-    conf = spark.conf
-    saved = {key: conf.get(key, None) for key in (_V1_SOURCES, _AGG_PUSHDOWN)}
-    v1 = [name for name in (saved[_V1_SOURCES] or "").split(",") if name.strip().lower() != "parquet"]
+    lookup = spark.newSession()
+    v1 = lookup.conf.get(_V1_SOURCES, "") or ""
+    lookup.conf.set(_V1_SOURCES, ",".join(n for n in v1.split(",") if n.strip().lower() != "parquet"))
+    lookup.conf.set(_AGG_PUSHDOWN, "true")
     try:
-        conf.set(_V1_SOURCES, ",".join(v1))
-        conf.set(_AGG_PUSHDOWN, "true")
-        value = spark.read.parquet(path).agg(F.max("id")).first()[0]
-        footers_ok = True
+        value = lookup.read.parquet(path).agg(F.max("id")).first()[0]
     except Exception:
-        footers_ok = False
-    finally:
-        for key, old in saved.items():
-            if old is None:
-                conf.unset(key)
-            else:
-                conf.set(key, old)
-    if not footers_ok:
         return max_stored_id(read_parquet(spark, path, schemas.PRICE_HISTORY))
     return int(value) if value is not None else 0
 
