@@ -129,16 +129,21 @@ def gapfilled(history: DataFrame, end_day: dt.date) -> DataFrame:
     """One row per product and day from its first observed day through ``end_day``,
     with the last known price carried over days without observations.
 
-    Daily closes come from one aggregate; each product then has at most one
-    row per calendar day, so the carry-forward window is bounded by the
-    calendar, not by how many observations a product has.
+    One scan: daily closes, then per product a map of its closes keyed by day
+    (at most one entry per calendar day, however many observations the product
+    has), expanded over the product's day range. The carry-forward window is
+    partitioned like that aggregate, so it needs no further shuffle.
     """
     rows = history.where(F.to_date("created_at") <= F.lit(end_day))
     closes = daily_bars(rows).select("product_name", "day", F.col("close_price").alias("close"))
-    grid = closes.groupBy("product_name").agg(F.min("day").alias("first_day")).select(
-        "product_name", F.explode(F.sequence("first_day", F.lit(end_day))).alias("day")
+    per_product = closes.groupBy("product_name").agg(
+        F.min("day").alias("first_day"),
+        F.map_from_entries(F.collect_list(F.struct("day", "close"))).alias("closes"),
     )
-    filled = grid.join(closes, ["product_name", "day"], "left")
+    days = per_product.select(
+        "product_name", "closes", F.explode(F.sequence("first_day", F.lit(end_day))).alias("day")
+    )
+    filled = days.select("product_name", "day", F.element_at("closes", F.col("day")).alias("close"))
     upto = Window.partitionBy("product_name").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         "product_name",
