@@ -202,16 +202,11 @@ SELECT capture_id, url, fetched_at, status, html FROM page_captures
 WHERE html IS NOT NULL AND length(html) > 0 AND (status IS NULL OR status < 400)"""
 
 _REPORT_FOR_ALERTS = """
-WITH ranked AS (
-    SELECT product_name, product_price,
-           row_number() OVER (PARTITION BY product_name ORDER BY created_at DESC, id DESC) AS rn_last,
-           row_number() OVER (PARTITION BY product_name ORDER BY created_at ASC, id ASC) AS rn_first
-    FROM price_history),
-summary AS (
+WITH summary AS (
     SELECT product_name, min(product_price) AS min_price,
-           max(CASE WHEN rn_last = 1 THEN product_price END) AS current_price,
-           max(CASE WHEN rn_first = 1 THEN product_price END) AS first_price
-    FROM ranked GROUP BY product_name),
+           arg_max_null(product_price, (created_at, id)) AS current_price,
+           arg_min_null(product_price, (created_at, id)) AS first_price
+    FROM price_history GROUP BY product_name),
 report AS (
     SELECT product_name, current_price,
         CASE WHEN current_price > min_price THEN

@@ -21,18 +21,13 @@ from pricewatch.sources.tables import price_history
 
 # Shared SQL: one row per product with its lowest, last and first price.
 _SUMMARY_CTE = """
-ranked AS (
-    SELECT product_name, product_price,
-           row_number() OVER (PARTITION BY product_name ORDER BY created_at DESC, id DESC) AS rn_last,
-           row_number() OVER (PARTITION BY product_name ORDER BY created_at ASC, id ASC) AS rn_first
-    FROM {source}
-),
 summary AS (
     SELECT product_name,
            min(product_price) AS min_price,
-           max(CASE WHEN rn_last = 1 THEN product_price END) AS current_price,
-           max(CASE WHEN rn_first = 1 THEN product_price END) AS first_price
-    FROM ranked GROUP BY product_name
+           arg_max_null(product_price, (created_at, id)) AS current_price,
+           arg_min_null(product_price, (created_at, id)) AS first_price
+    FROM {source}
+    GROUP BY product_name
 )"""
 
 _VERDICT_SQL = """
@@ -96,9 +91,12 @@ SELECT id, product_name, created_at, product_price,
 FROM price_history"""
 
 CURRENT_OBSERVATIONS_SQL = """
-SELECT id, created_at, product_name, product_price, url, source_scraper FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY created_at DESC, id DESC) AS rn
-    FROM price_history) WHERE rn = 1"""
+SELECT latest.* FROM (
+    SELECT arg_max_null(
+               {'id': id, 'created_at': created_at, 'product_name': product_name,
+                'product_price': product_price, 'url': url, 'source_scraper': source_scraper},
+               (created_at, id)) AS latest
+    FROM price_history GROUP BY product_name)"""
 
 # Default moment of the as-of report: the middle of the history's time range.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -110,18 +108,13 @@ PRICE_REPORT_AS_OF_SQL = (
 )
 
 URL_PRICE_SUMMARY_SQL = """
-WITH ranked AS (
-    SELECT url, product_name, product_price,
-           row_number() OVER (PARTITION BY url ORDER BY created_at DESC, id DESC) AS rn_last,
-           row_number() OVER (PARTITION BY url ORDER BY created_at ASC, id ASC) AS rn_first
-    FROM price_history)
 SELECT url,
        min(product_price) AS min_price,
-       max(CASE WHEN rn_last = 1 THEN product_price END) AS current_price,
-       max(CASE WHEN rn_first = 1 THEN product_price END) AS first_price,
-       max(CASE WHEN rn_last = 1 THEN product_name END) AS current_name,
+       arg_max_null(product_price, (created_at, id)) AS current_price,
+       arg_min_null(product_price, (created_at, id)) AS first_price,
+       arg_max_null(product_name, (created_at, id)) AS current_name,
        count(DISTINCT product_name) AS n_names
-FROM ranked GROUP BY url"""
+FROM price_history GROUP BY url"""
 
 
 def price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
