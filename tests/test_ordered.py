@@ -84,3 +84,17 @@ def test_slicing_leaves_no_catalog_tables(spark, frame):
     pairs = sliced.select(SLICE_POS, SLICE).distinct().collect()
     assert len({p[0] for p in pairs}) == len(pairs) == len({p[1] for p in pairs})
     assert sliced.count() == frame.count()
+
+
+def test_row_numbers_without_bucketed_reads(spark, frame):
+    order = [F.col("created_at").asc(), F.col("id").asc()]
+    expected = {}
+    for g in _by_key(_rows()).values():
+        for i, r in enumerate(g, 1):
+            expected[r[0]] = i
+    spark.conf.set("spark.sql.sources.bucketing.enabled", "false")
+    try:
+        got = {r.id: r.rn for r in row_numbers(frame, ["k"], order, "rn", slices=16).collect()}
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.enabled")
+    assert got == expected
