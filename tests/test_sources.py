@@ -53,3 +53,12 @@ def test_max_id_from_footers_matches_scan(spark, tmp_dir, sf001):
     before = spark.conf.get("spark.sql.sources.useV1SourceList")
     assert max_stored_id_at(spark, path) == scanned
     assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+
+
+def test_command_line_writes_a_job_result(spark, tmp_dir, sf001):
+    from pricewatch.__main__ import JOBS, main
+
+    out = os.path.join(tmp_dir, "report")
+    assert main(["price_report", sf001, out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == report.price_report(spark, sf001).count()
+    assert len(JOBS) == 59
