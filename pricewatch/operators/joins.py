@@ -24,3 +24,14 @@ def join_checked(
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def join_aggregate(big: DataFrame, aggregate: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to an aggregate computed from large input.
+
+    Counting such a side first would compute the aggregate twice. Adaptive
+    execution measures it instead: once its shuffle stage has run, a side
+    under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is broadcast, and
+    otherwise the join stays a shuffle join whose skewed partitions are split.
+    """
+    return big.join(aggregate, on, how)

@@ -230,12 +230,12 @@ def price_index(history: DataFrame) -> DataFrame:
     their results, one aggregate by day; a product with a huge history adds one
     row per day.
     """
-    from pricewatch.operators.joins import join_checked
+    from pricewatch.operators.joins import join_aggregate
 
     key = time_id_key()
     firsts = history.groupBy("product_name").agg(F.min_by("product_price", key).alias("first_price"))
     bars = daily_bars(history).select("product_name", "day", "close_price", "n_obs")
-    rows = join_checked(bars, firsts.where(F.col("first_price") > 0), "product_name")
+    rows = join_aggregate(bars, firsts.where(F.col("first_price") > 0), "product_name")
     ratio = F.col("close_price").cast("double") / F.col("first_price")
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_products"),

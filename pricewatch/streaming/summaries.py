@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewatch import schemas
 from pricewatch.functions.ordering import time_id_key
-from pricewatch.operators.joins import join_checked
+from pricewatch.operators.joins import join_aggregate, join_checked
 from pricewatch.operators.ordered import with_prior_min
 
 SUMMARY_COLUMNS = ["product_name", "min_price", "current_price", "first_price"]
@@ -131,7 +131,7 @@ def _events_in_tail(tail: DataFrame, before: DataFrame) -> DataFrame:
     before its tail (``_low_before``, NULL when there is none)."""
     order = [F.col("created_at").asc(), F.col("id").asc()]
     tail = with_prior_min(tail, ["product_name"], order, "product_price", "_low_tail")
-    tail = join_checked(tail, before, "product_name", "left")
+    tail = join_aggregate(tail, before, "product_name", "left")
     prior = F.least(F.col("_low_tail"), F.col("_low_before"))
     return tail.withColumn("previous_low", prior).where(
         F.col("previous_low").isNotNull() & (F.col("product_price") < F.col("previous_low"))
