@@ -179,13 +179,13 @@ def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 STATUS_CHANGES_BETWEEN_RUNS_SQL = """
 WITH s1 AS (
     SELECT product_name, min(product_price) AS mn,
-        arg_max(product_price, created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0')) AS cur,
-        arg_min(product_price, created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0')) AS fst
+        arg_max_null(product_price, (created_at, id)) AS cur,
+        arg_min_null(product_price, (created_at, id)) AS fst
     FROM price_history WHERE created_at <= TIMESTAMP '2025-01-01 00:00:00' GROUP BY product_name),
 s2 AS (
     SELECT product_name, min(product_price) AS mn,
-        arg_max(product_price, created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0')) AS cur,
-        arg_min(product_price, created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0')) AS fst
+        arg_max_null(product_price, (created_at, id)) AS cur,
+        arg_min_null(product_price, (created_at, id)) AS fst
     FROM price_history WHERE created_at <= TIMESTAMP '2026-01-01 00:00:00' GROUP BY product_name),
 st AS (
     SELECT s2.product_name,
@@ -239,12 +239,12 @@ def alert_news_only(
 
 ALERT_NEWS_ONLY_SQL = """
 WITH k AS (
-    SELECT *, created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0') AS ord FROM price_history),
+    SELECT *, (created_at, id) AS ord FROM price_history),
 s1 AS (
-    SELECT product_name, min(product_price) AS mn, arg_max(product_price, ord) AS cur, arg_min(product_price, ord) AS fst
+    SELECT product_name, min(product_price) AS mn, arg_max_null(product_price, ord) AS cur, arg_min_null(product_price, ord) AS fst
     FROM k WHERE created_at <= TIMESTAMP '2025-12-31 00:00:00' GROUP BY product_name),
 s2 AS (
-    SELECT product_name, min(product_price) AS mn, arg_max(product_price, ord) AS cur, arg_min(product_price, ord) AS fst
+    SELECT product_name, min(product_price) AS mn, arg_max_null(product_price, ord) AS cur, arg_min_null(product_price, ord) AS fst
     FROM k GROUP BY product_name),
 st AS (
     SELECT s2.product_name, s2.cur AS current_price, s2.mn AS min_price, s2.fst AS first_price,

@@ -210,9 +210,9 @@ def title_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PRODUCT_PRICE_INDEX_SQL = """
 WITH k AS (SELECT *, CAST(created_at AS DATE) AS day,
-                  created_at::VARCHAR || lpad(CAST(id AS VARCHAR), 20, '0') AS ord FROM price_history),
-firsts AS (SELECT product_name, arg_min(product_price, ord) AS first_price FROM k GROUP BY product_name),
-bars AS (SELECT product_name, day, arg_max(product_price, ord) AS close_price, count(*) AS n_obs
+                  (created_at, id) AS ord FROM price_history),
+firsts AS (SELECT product_name, arg_min_null(product_price, ord) AS first_price FROM k GROUP BY product_name),
+bars AS (SELECT product_name, day, arg_max_null(product_price, ord) AS close_price, count(*) AS n_obs
          FROM k GROUP BY product_name, day)
 SELECT b.day, count(*) AS n_products, sum(b.n_obs) AS n_obs,
        sum(b.n_obs * CAST(b.close_price AS DOUBLE) / f.first_price) / sum(b.n_obs) AS price_index
