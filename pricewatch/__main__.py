@@ -30,7 +30,7 @@ JOBS = {
                   "render_alerts"]),
         (maintenance, ["history_constraint_check", "validate_watch_targets"]),
         (crawl, ["latest_usable_capture", "stale_watch_targets", "watch_target_status", "reject_rates_daily",
-                 "crawl_runs", "heavy_hitter_urls_approx", "url_canonical_pairs"]),
+                 "crawl_runs", "heavy_hitter_urls_approx", "url_canonical_pairs", "layout_break_detection"]),
         (series, ["price_changes", "record_low_events", "daily_price_series", "price_series_gapfill",
                   "title_changes_by_url", "title_variant_groups", "product_price_index"]),
         (insights, ["most_observed_products", "biggest_discounts", "discount_threshold_alerts",

@@ -155,3 +155,36 @@ def test_track_prices_messages_match_sql(spark, tmp_dir, sf001):
     alerts = ingest.track_prices(spark, sf001, hist, os.path.join(tmp_dir, "rej"), os.path.join(tmp_dir, "out"))
     # The alerts describe the history after the ingest, which now lives in ``tables``.
     assert_same_rows(alerts, ingest.ALERT_OUTBOX_SQL, tables)
+
+
+@pytest.mark.parametrize("min_pages", [1, 5])
+@pytest.mark.parametrize("scale", SCALES)
+def test_layout_break_detection(spark, scale, min_pages):
+    import datetime as dt
+
+    pages = Counter()
+    misses = Counter()
+    for (url, layout, cid), (fetched, _, outcome, _) in judge(_tables(scale)).items():
+        if cid is None:
+            continue
+        pages[(fetched.date(), layout)] += 1
+        if outcome in ("name_missing", "price_missing"):
+            misses[(fetched.date(), layout)] += 1
+    expected = {}
+    for (day, layout), n in pages.items():
+        window = [(day - dt.timedelta(days=k), layout) for k in range(1, 8)]
+        tp = sum(pages[w] for w in window)
+        if n < min_pages or tp == 0:
+            continue
+        share, trailing = misses[(day, layout)] / n, sum(misses[w] for w in window) / tp
+        if share - trailing >= 0.2:
+            expected[(day, layout)] = (n, share, trailing)
+    got = {
+        (r.day, r.source_scraper): (r.n_pages, r.miss_share, r.trailing_share)
+        for r in crawl.layout_breaks(ingest.judged_captures(spark, _tables(scale)), min_pages=min_pages).collect()
+    }
+    assert got.keys() == expected.keys()
+    if min_pages == 1:
+        assert expected
+    for k, v in expected.items():
+        assert got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-12 and abs(got[k][2] - v[2]) < 1e-12

@@ -61,4 +61,4 @@ def test_command_line_writes_a_job_result(spark, tmp_dir, sf001):
     out = os.path.join(tmp_dir, "report")
     assert main(["price_report", sf001, out], spark=spark) == 0
     assert spark.read.parquet(out).count() == report.price_report(spark, sf001).count()
-    assert len(JOBS) == 59
+    assert len(JOBS) == 60
