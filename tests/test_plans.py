@@ -52,3 +52,16 @@ def test_no_cross_or_nested_loop_joins(spark, sf001, job):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_gapfill_reads_the_history_once_without_joins(spark, sf001):
+    plan = _plan(series.price_series_gapfill(spark, sf001))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_sliced_windows_read_buckets_without_another_shuffle(spark, sf001):
+    plan = _plan(report.rank_latest(spark, sf001))
+    assert "Bucketed: true" in plan
+    assert "Exchange rangepartitioning" not in plan
