@@ -188,3 +188,24 @@ def test_layout_break_detection(spark, scale, min_pages):
         assert expected
     for k, v in expected.items():
         assert got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-12 and abs(got[k][2] - v[2]) < 1e-12
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_build_observations(spark, scale):
+    tables = _tables(scale)
+    targets, caps = _load(tables)
+    pairs = {(t["url"], t["source_scraper"]) for t in targets}
+    expected = set()
+    for c in caps:
+        if not c["html"] or (c["status"] is not None and c["status"] >= 400):
+            continue
+        for url, layout in pairs:
+            if url != c["url"]:
+                continue
+            lay = BUILTIN_LAYOUTS.get(layout)
+            name, text = select_text(c["html"], lay) if lay else (None, None)
+            price = (currency_price if layout == "class_layout" else whole_price)(text) if lay else None
+            expected.add((c["capture_id"], c["fetched_at"].replace(microsecond=0), name, price, url, layout))
+    got = {tuple(r) for r in ingest.build_observations(spark, tables).collect()}
+    assert got == expected
+    assert any(r[2] is None or r[3] is None for r in expected)
