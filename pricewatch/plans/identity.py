@@ -1,11 +1,8 @@
 """Product identity: linking titles through shared URLs, and matching
 differently worded titles of the same product.
 
-Connected components are found with iterative minimum-label propagation on the
-bipartite title/URL graph, with pointer jumping (each title adopts the label
-of its label) so chains of title edits collapse in a logarithmic number of
-rounds. Each round is a few aggregates and joins over the distinct
-(title, URL) edges, and its labels are materialized to cut the lineage.
+Titles that share a URL are linked, and the connected components of these
+links are the products, however long a chain of title edits is.
 """
 
 from __future__ import annotations
@@ -15,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewatch.operators.components import connected_components
 from pricewatch.session import materialize, ship_code
 from pricewatch.sources.tables import price_history
 
-MAX_ROUNDS = 64
-
 PRODUCT_IDENTITY_COMPONENTS_SQL = """
 WITH RECURSIVE edges AS (SELECT DISTINCT product_name AS n, url AS u FROM price_history),
 links AS (SELECT DISTINCT a.n AS a, b.n AS b FROM edges a JOIN edges b ON a.u = b.u),
@@ -31,32 +27,19 @@ sizes AS (
 SELECT i.product_name, i.identity, s.n_names, s.n_urls FROM ident i JOIN sizes s USING (identity)"""
 
 
-def title_components(history: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def title_components(history: DataFrame) -> DataFrame:
     """``(product_name, identity, n_names, n_urls)``: identity is the smallest
     title (binary order) of the connected component of titles and URLs."""
     edges = materialize(history.select("product_name", "url").distinct())
-    labels = edges.select("product_name").distinct().withColumn("label", F.col("product_name"))
+    # Titles of one URL are linked through its smallest title: one link a title.
+    smallest = edges.groupBy("url").agg(F.min("product_name").alias("first"))
+    components = connected_components(edges.join(smallest, "url"), "product_name", "first")
+    labels = (
+        edges.select("product_name").distinct()
+        .join(components.withColumnRenamed("node", "product_name"), "product_name", "left")
+        .select("product_name", F.coalesce("component", "product_name").alias("label"))
+    )
     labels = materialize(labels)
-    for _ in range(max_rounds):
-        url_label = edges.join(labels, "product_name").groupBy("url").agg(F.min("label").alias("ul"))
-        name_label = edges.join(url_label, "url").groupBy("product_name").agg(F.min("ul").alias("nl"))
-        merged = labels.join(name_label, "product_name", "left").select(
-            "product_name", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: take the label of your label.
-        hop = merged.select(F.col("product_name").alias("_p"), F.col("label").alias("_hop"))
-        jumped = merged.join(hop, merged["label"] == hop["_p"], "left").select(
-            "product_name", F.least("label", F.coalesce("_hop", "label")).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "product_name").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
     with_urls = edges.join(labels, "product_name")
     sizes = with_urls.groupBy("label").agg(
         F.countDistinct("product_name").alias("n_names"), F.countDistinct("url").alias("n_urls")

@@ -6,6 +6,8 @@ files and never touch stored rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pricewatch import schemas
 from pricewatch.operators.ids import assign_ids, max_stored_id
 from pricewatch.sources.tables import read_parquet
 
-MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
+MODES = {"append": "append", "replace": "errorifexists", "fail": "errorifexists"}
 
 
 class TableExists(RuntimeError):
@@ -76,11 +78,31 @@ def append_observations(spark: SparkSession, observations: DataFrame, path: str)
     return rows
 
 
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Put ``rows`` in place of the table at ``path`` in one step.
+
+    The rows are written beside the table first, so a failed write leaves the
+    table as it was, and ``rows`` may be computed from the table itself. The
+    old table stays beside the new one, as ``<path>.replaced-<unique name>``,
+    for its owner to keep or delete.
+    """
+    spark = rows.sparkSession
+    path, unique = path.rstrip("/"), uuid.uuid4().hex
+    rows.write.parquet(f"{path}.new-{unique}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(hadoop(path)) and not files.rename(hadoop(path), hadoop(f"{path}.replaced-{unique}")):
+        raise OSError(f"cannot move the old table at {path}")
+    if not files.rename(hadoop(f"{path}.new-{unique}"), hadoop(path)):
+        files.rename(hadoop(f"{path}.replaced-{unique}"), hadoop(path))
+        raise OSError(f"cannot put the new table at {path}")
+
+
 def write_history(spark: SparkSession, observations: DataFrame, path: str, mode: str) -> DataFrame:
     """Write a batch to the history at ``path`` in 'append', 'replace' or 'fail' mode.
 
     'append' keeps stored rows and gives the batch ids above them; 'replace'
-    leaves only the batch, numbered from 1; 'fail' raises ``TableExists`` when
+    leaves only the batch, numbered from 1 (see ``replace_table``); 'fail' raises ``TableExists`` when
     the table exists and leaves it unchanged. A missing table is created by
     every mode. Returns the table read back.
     """
@@ -91,7 +113,10 @@ def write_history(spark: SparkSession, observations: DataFrame, path: str, mode:
         raise TableExists(f"history table already exists at {path}")
     start = max_stored_id_at(spark, path) if (stored is not None and mode == "append") else 0
     rows = as_history(assign_ids(observations.select(*schemas.OBSERVATION_COLUMNS), start))
-    rows.write.mode(MODES[mode]).parquet(path)
+    if mode == "replace":
+        replace_table(rows, path)
+    else:
+        rows.write.mode(MODES[mode]).parquet(path)
     return read_parquet(spark, path, schemas.PRICE_HISTORY)
 
 
