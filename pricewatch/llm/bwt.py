@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHARD_BYTES = 1 << 16
+SHARD_BYTES = 1 << 14
 # Bytes that UTF-8 can hold, numbered from 1; 0 ends a string. Two such numbers fit 16 bits.
 VALID = [b for b in range(256) if b not in (0xC0, 0xC1) and b < 0xF5]
 CODE = np.zeros(256, np.uint8)

@@ -27,6 +27,7 @@ from pricewatch.llm.text import (
     NOT_SPACE,
     Words,
     cover,
+    distinct,
     find_words,
     hash_between,
     list_values,
@@ -63,15 +64,6 @@ def _windows(words: Words, length: int, part: int) -> tuple[np.ndarray, np.ndarr
     return first[inside], text[inside], window_minimum(hashes, length - part + 1)[inside]
 
 
-def _distinct(text: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of each text, ordered by text."""
-    order = np.lexsort((values, text))
-    text, values = text[order], values[order]
-    fresh = np.ones(len(text), bool)
-    fresh[1:] = (text[1:] != text[:-1]) | (values[1:] != values[:-1])
-    return text[fresh], values[fresh]
-
-
 def _anchors(length: int, part: int):
     """Distinct anchors of every text, one row each."""
 
@@ -80,7 +72,7 @@ def _anchors(length: int, part: int):
             for start, stop in text_slices(batch.column(1)):
                 words = find_words(batch.column(1), start, stop, NOT_SPACE, lower=False)
                 _, text, anchor = _windows(words, length, part)
-                text, anchor = _distinct(text, anchor)
+                text, anchor = distinct(text, anchor)
                 ids = batch.column(0).slice(start, stop - start).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(anchor.view(np.int64))], ["id", "hash"])
 
@@ -102,18 +94,18 @@ def _kept(words: Words, removed: np.ndarray) -> list[bytes]:
     return [whole[a:b] for a, b in zip(sizes[:-1], sizes[1:], strict=True)]
 
 
-def _results(words: Words, removed: np.ndarray) -> dict[str, pa.Array]:
+def _results(words: Words, removed: np.ndarray, with_kept: bool) -> dict[str, pa.Array]:
     sums = np.concatenate(([0], np.cumsum(removed)))[words.first_word]
     kept = _kept(words, removed)
-    return {
+    column = {"kept_text": pa.array(kept, pa.binary()).cast(pa.string())} if with_kept else {}
+    return column | {
         "n_words": pa.array(np.diff(words.first_word)),
         "n_removed": pa.array(np.diff(sums)),
-        "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
         "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in kept]),
     }
 
 
-def _refine(part: int, length: int, longer: int):
+def _refine(part: int, length: int, longer: int, with_kept: bool):
     """Extend the windows of ``length`` words that may repeat to ``longer`` words.
 
     Columns in: id, text, first and last open window (relative to the text;
@@ -139,10 +131,10 @@ def _refine(part: int, length: int, longer: int):
                 mask = np.zeros(len(words.hash), bool)
                 mask[first[still]] = True
                 opened, closed = _ranges_by_text(words, mask)
-                text, anchor = _distinct(text[still], anchor[still])
+                text, anchor = distinct(text[still], anchor[still])
                 bounds = np.searchsorted(text, np.arange(stop - start + 1))
                 busy = np.diff(bounds) > 0
-                settled = _results(words, np.zeros(len(words.hash), bool))
+                settled = _results(words, np.zeros(len(words.hash), bool), with_kept)
                 hashes = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(anchor.view(np.int64)))
                 yield pa.RecordBatch.from_pydict(
                     {"id": ids, "text": only(texts, busy), "opened": opened, "closed": closed}
@@ -176,7 +168,7 @@ def _open(words: Words, opened: pa.Array, closed: pa.Array) -> np.ndarray:
     return cover(len(words.hash), begin.view(np.int64) + shift, end.view(np.int64) + shift)
 
 
-def _remove(n: int):
+def _remove(n: int, with_kept: bool):
     """Remove the open windows that an earlier text holds; ``owned`` lists those that none does."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,23 +181,24 @@ def _remove(n: int):
                 earlier = _open(words, opened, closed)[first]
                 earlier &= ~np.isin(owned_by(text, window), owned_by(owner, values))
                 removed = cover(len(words.hash), first[earlier], first[earlier] + n)
-                yield pa.RecordBatch.from_pydict({"id": ids} | _results(words, removed))
+                yield pa.RecordBatch.from_pydict({"id": ids} | _results(words, removed, with_kept))
 
     return run
 
 
-RESULTS = "n_words long, n_removed long, kept_text string, kept_sha256 string"
+RESULTS = "n_words long, n_removed long, kept_sha256 string"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 13
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 13, with_kept: bool = True
 ) -> DataFrame:
     """``(id_col, n_words, n_removed, kept_text, kept_sha256)`` for every row of ``docs``.
 
     Words are runs of characters other than spaces and tab to carriage
     return, compared as they are. A word is removed if a window of ``n`` words
     over it also starts in a row with a smaller id; windows are judged on the
-    texts as given. ``kept_text`` joins the kept words by one space. Texts of
+    texts as given. ``kept_text`` joins the kept words by one space; without
+    ``with_kept`` it is left out and takes no space on disk. Texts of
     fewer than ``n`` words lose nothing; null and empty texts have no words.
     Rows that share an id do not remove words from each other, and rows
     without an id neither lose words nor cause a removal. Other columns are
@@ -215,10 +208,11 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = dict(texts.dtypes)["id"]
     lengths = [*levels(n), n]
+    results = f"kept_text string, {RESULTS}" if with_kept else RESULTS
     none = F.lit(None).cast("array<bigint>")
     hashes = texts.where("id IS NOT NULL").mapInArrow(_anchors(lengths[1], lengths[0]), f"id {id_type}, hash long")
     work = texts.select("id", "text", none.alias("opened"), none.alias("closed"))
-    schema = f"id {id_type}, text string, opened array<long>, closed array<long>, hashes array<long>, {RESULTS}"
+    schema = f"id {id_type}, text string, opened array<long>, closed array<long>, hashes array<long>, {results}"
     settled = []
     for part, length, longer in zip(lengths, lengths[1:], [*lengths[2:], n], strict=False):
         if part == length:
@@ -227,7 +221,7 @@ def remove_repeated_passages(
         alone = hashes.groupBy("hash").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
         lists = alone.groupBy("id").agg(F.collect_list("hash").alias("alone"))
         joined = work.select("id", "text", "opened", "closed").join(lists, "id", "left")
-        work = stored(joined.mapInArrow(_refine(part, length, longer), schema), "passages")
+        work = stored(joined.mapInArrow(_refine(part, length, longer, with_kept), schema), "passages")
         settled.append(work.where("text IS NULL"))
         work = work.where("text IS NOT NULL")
         hashes = work.where("id IS NOT NULL").select("id", F.explode("hashes").alias("hash"))
@@ -235,7 +229,7 @@ def remove_repeated_passages(
     last = (
         work.select("id", "text", "opened", "closed")
         .join(owners, "id", "left")
-        .mapInArrow(_remove(n), f"id {id_type}, {RESULTS}")
+        .mapInArrow(_remove(n, with_kept), f"id {id_type}, {results}")
     )
     for part in settled:
         last = last.unionByName(part.select(*last.columns))
@@ -245,4 +239,4 @@ def remove_repeated_passages(
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table without passages of 13 words that an earlier document holds."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return remove_repeated_passages(docs).drop("kept_text")
+    return remove_repeated_passages(docs, with_kept=False)

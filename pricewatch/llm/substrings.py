@@ -29,7 +29,9 @@ from pricewatch.llm.tables import stored
 from pricewatch.llm.text import (
     BYTE_VALUES,
     cover,
+    distinct,
     hash_between,
+    hash_spans,
     list_values,
     only,
     owned_by,
@@ -42,20 +44,19 @@ from pricewatch.llm.text import (
 )
 from pricewatch.session import ship_code
 
-GRAM = 16
-MERGE_BYTES = 1 << 21  # pieces are merged in groups of whole anchors of about this size
+GRAM = 24
+MERGE_BYTES = 1 << 18  # pieces are merged in groups of whole anchors of about this size
 
 
-def _windows(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, text, anchor and hash of every string of ``n`` bytes inside one text."""
+def _windows(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, text and anchor of every string of ``n`` bytes inside one text."""
     gram, count = min(GRAM, n), max(len(data) - n + 1, 0)
     sums, start = prefix_hashes(BYTE_VALUES[data]), np.arange(count)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
     grams = np.arange(max(len(data) - gram + 1, 0))
     anchor = window_minimum(hash_between(sums, grams, grams + gram), n - gram + 1)
     inside = start + n <= bounds[text + 1]
-    start = start[inside]
-    return start, text[inside], anchor[inside], hash_between(sums, start, start + n)
+    return start[inside], text[inside], anchor[inside]
 
 
 def _anchors(n: int):
@@ -64,34 +65,34 @@ def _anchors(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
-                _, text, anchor, _ = _windows(*texts_of(batch.column(1), start, stop), n)
+                _, text, anchor = _windows(*texts_of(batch.column(1), start, stop), n)
                 # Runs of one anchor first; few values are left to sort.
                 fresh = np.ones(len(text), bool)
                 fresh[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
-                pairs = np.unique(np.stack((text[fresh].astype(np.uint64), anchor[fresh])), axis=1)
-                ids = batch.column(0).slice(start, stop - start).take(pa.array(pairs[0].astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(pairs[1].view(np.int64))], ["id", "anchor"])
+                text, anchor = distinct(text[fresh], anchor[fresh])
+                ids = batch.column(0).slice(start, stop - start).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor.view(np.int64))], ["id", "anchor"])
 
     return run
 
 
-def _results(data: np.ndarray, bounds: np.ndarray, removed: np.ndarray) -> dict[str, pa.Array]:
+def _results(data: np.ndarray, bounds: np.ndarray, removed: np.ndarray, with_kept: bool) -> dict[str, pa.Array]:
     sums = np.concatenate(([0], np.cumsum(removed)))[bounds]
     kept = [data[a:b][~removed[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     spans = [len(ranges(removed[a:b])[0]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return {
+    column = {"kept": pa.array(kept, pa.binary())} if with_kept else {}
+    return column | {
         "n_bytes": pa.array(np.diff(bounds)),
         "n_removed": pa.array(np.diff(sums)),
         "n_spans": pa.array(spans, pa.int64()),
-        "kept": pa.array(kept, pa.binary()),
         "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
     }
 
 
-RESULTS = "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
+RESULTS = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def _pieces(n: int):
+def _pieces(n: int, with_kept: bool):
     """Settle texts whose anchors are all their own; cut the candidates of the others into pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,26 +100,26 @@ def _pieces(n: int):
             for first, last in text_slices(batch.column(1)):
                 ids, texts, alone = batch.slice(first, last - first).columns
                 data, bounds = texts_of(texts, 0, last - first)
-                start, text, anchor, _ = _windows(data, bounds, n)
+                start, text, anchor = _windows(data, bounds, n)
                 values, owner = list_values(alone)
                 named = ids.is_valid().to_numpy(zero_copy_only=False)
-                still = named[text] & ~np.isin(owned_by(text, anchor), owned_by(owner, values))
-                start, text, anchor = start[still], text[still], anchor[still]
                 fresh = np.ones(len(start) + 1, bool)
-                fresh[1:-1] = (start[1:] != start[:-1] + 1) | (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-                cut = np.flatnonzero(fresh)
-                begin, end, text = start[cut[:-1]], start[cut[1:] - 1] + n, text[cut[:-1]]
+                fresh[1:-1] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+                cut = np.flatnonzero(fresh)  # neighbours with one anchor stand or fall together
+                begin, end, text, anchor = start[cut[:-1]], start[cut[1:] - 1] + n, text[cut[:-1]], anchor[cut[:-1]]
+                still = named[text] & ~np.isin(owned_by(text, anchor), owned_by(owner, values))
+                begin, end, text, anchor = begin[still], end[still], text[still], anchor[still]
                 per_text = pa.array(np.searchsorted(text, np.arange(last - first + 1)).astype(np.int32))
                 busy = np.diff(per_text.to_numpy()) > 0
                 pieces = pa.StructArray.from_arrays(
                     [
-                        pa.array(anchor[cut[:-1]].view(np.int64)),
+                        pa.array(anchor.view(np.int64)),
                         pa.array(begin - bounds[text]),
                         pa.array([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary()),
                     ],
                     ["anchor", "at", "piece"],
                 )
-                settled = _results(data, bounds, np.zeros(len(data), bool))
+                settled = _results(data, bounds, np.zeros(len(data), bool), with_kept)
                 yield pa.RecordBatch.from_pydict(
                     {"id": ids, "text": only(texts, busy), "pieces": pa.ListArray.from_arrays(per_text, pieces)}
                     | {name: only(values, ~busy) for name, values in settled.items()}
@@ -175,7 +176,7 @@ def _owners(n: int):
     return run
 
 
-def _remove(n: int):
+def _remove(n: int, with_kept: bool):
     """Remove the strings at the pieces of each text that it does not own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,27 +184,32 @@ def _remove(n: int):
             for first, last in text_slices(batch.column(1)):
                 ids, texts, froms, sizes, begins, ends = batch.slice(first, last - first).columns
                 data, bounds = texts_of(texts, 0, last - first)
-                start, text, _, value = _windows(data, bounds, n)
+                start, text, _ = _windows(data, bounds, n)
 
                 def inside(low: pa.Array, high: pa.Array, start=start, bounds=bounds, length=len(data)) -> np.ndarray:
                     low, owner = list_values(low)
                     high, shift = list_values(high)[0].view(np.int64), bounds[owner]
                     return cover(length, low.view(np.int64) + shift, high + shift)[start]
 
-                own = inside(begins, ends)
-                lost = inside(froms, sizes) & ~np.isin(owned_by(text, value), owned_by(text[own], value[own]))
-                removed = cover(len(data), start[lost], start[lost] + n)
-                yield pa.RecordBatch.from_pydict({"id": ids} | _results(data, bounds, removed))
+                candidate, own = inside(froms, sizes), inside(begins, ends)
+                start, text, own = start[candidate], text[candidate], own[candidate]
+                value = owned_by(text, hash_spans(data, start, start + n))
+                lost = start[~np.isin(value, value[own])]
+                removed = cover(len(data), lost, lost + n)
+                yield pa.RecordBatch.from_pydict({"id": ids} | _results(data, bounds, removed, with_kept))
 
     return run
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 50) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 50, with_kept: bool = True
+) -> DataFrame:
     """``(id_col, n_bytes, n_removed, n_spans, kept, kept_sha256)`` for every row of ``docs``.
 
     Texts are UTF-8 bytes. A byte is removed if a string of ``n`` bytes over it
     also starts in a row with a smaller id; strings are judged on the texts as
     given. ``kept`` holds the other bytes; a removal may split a character.
+    Without ``with_kept`` that column is left out and takes no space on disk.
     Texts shorter than ``n`` bytes lose nothing; null texts are empty. Rows
     that share an id do not remove bytes from each other, and rows without an
     id neither lose bytes nor cause a removal. Other columns are ignored,
@@ -213,13 +219,14 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     ship_code(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = dict(texts.dtypes)["id"]
+    results = f"kept binary, {RESULTS}" if with_kept else RESULTS
     anchors = texts.where("id IS NOT NULL").mapInArrow(_anchors(n), f"id {id_type}, anchor long")
     alone = anchors.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
-    lists = alone.groupBy("id").agg(F.collect_list("anchor").alias("alone"))
+    lists = stored(alone.groupBy("id").agg(F.collect_list("anchor").alias("alone")), "substrings")
     work = stored(
         texts.join(lists, "id", "left").mapInArrow(
-            _pieces(n),
-            f"id {id_type}, text string, pieces array<struct<anchor:long,at:long,piece:binary>>, {RESULTS}",
+            _pieces(n, with_kept),
+            f"id {id_type}, text string, pieces array<struct<anchor:long,at:long,piece:binary>>, {results}",
         ),
         "substrings",
     )
@@ -243,7 +250,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     last = (
         busy.join(owners, "id", "left")
         .select("id", "text", "froms", "untils", "own.begin", "own.end")
-        .mapInArrow(_remove(n), f"id {id_type}, {RESULTS}")
+        .mapInArrow(_remove(n, with_kept), f"id {id_type}, {results}")
     )
     return last.unionByName(work.where("text IS NULL").select(*last.columns)).withColumnRenamed("id", id_col)
 
@@ -251,4 +258,4 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table without strings of 50 bytes that an earlier document holds."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return remove_repeated_strings(docs).drop("kept")
+    return remove_repeated_strings(docs, with_kept=False)

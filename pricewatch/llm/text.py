@@ -198,3 +198,12 @@ def gather(starts: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarra
     counts = sizes[rows]
     shift = starts[rows] - (np.cumsum(counts) - counts)
     return np.repeat(shift, counts) + np.arange(counts.sum())
+
+
+def distinct(text: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of each text, ordered by text."""
+    order = np.lexsort((values, text))
+    text, values = text[order], values[order]
+    fresh = np.ones(len(text), bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (values[1:] != values[:-1])
+    return text[fresh], values[fresh]
