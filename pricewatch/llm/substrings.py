@@ -231,11 +231,13 @@ def remove_repeated_strings(
         "substrings",
     )
     pieces = work.where("text IS NOT NULL AND id IS NOT NULL").select("id", F.explode("pieces").alias("p")).select("id", "p.*")
+    # A fixed number of partitions: comparing pieces takes more time than their few bytes suggest.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Equal pieces combine before the shuffle, so a passage with very many copies stays small.
     firsts = pieces.groupBy("anchor", "piece").agg(F.min(F.struct("id", "at")).alias("first"))
     owners = (
         firsts.select("anchor", "first.id", "first.at", "piece")
-        .repartition("anchor")
+        .repartition(parts, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_owners(n), f"id {id_type}, begin long, end long")
         .groupBy("id")
