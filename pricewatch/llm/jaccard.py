@@ -18,8 +18,8 @@ How links are found without comparing every pair:
 4. Pairs that pass the bound are decided by an exact intersection of their
    sorted shingle arrays.
 
-Tiles are first compared with their smallest member only. Pairs inside a
-component need no further work, so a second comparison covers just the pairs
+Each set is first compared with one other only, the smallest member of its
+tiles that passes the bound. Pairs inside a component need no further work, so a second comparison covers just the pairs
 of a tile that still lie in different components. Groups of near copies thus
 cost about one comparison per member, not one per pair.
 """
@@ -40,7 +40,7 @@ from pricewatch.llm.text import NOT_SPACE, Words, find_words, hash_between, mix,
 from pricewatch.operators.components import connected_components
 from pricewatch.session import ship_code
 
-BITMAP_WORDS = 8  # 64-bit words of a bitmap signature
+BITMAP_WORDS = 32  # 64-bit words of a bitmap signature
 BAND_GROWTH = 1.5  # sizes of one band differ by less than this factor
 SPARE_PARTS = 2  # parts that may be empty before empty parts count as agreement
 SECOND_SEED = np.uint64(0x94D049BB133111EB)  # makes the second set hash independent of the first
@@ -247,7 +247,9 @@ def jaccard_components(
         .join(sketch.alias("a"), F.col("p.center") == F.col("a.id"))
         .join(sketch.alias("b"), F.col("p.id") == F.col("b.id"))
         .where(_bound(numerator, denominator))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .groupBy(F.col("b.id").alias("b"))
+        .agg(F.min("a.id").alias("a"))
+        .select("a", "b")
     )
     stars = stored(stars)
     links = stored(_linked(stars, texts, classes, n, numerator, denominator))

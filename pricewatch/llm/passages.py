@@ -124,8 +124,7 @@ def _refine(part: int, length: int, longer: int, with_kept: bool):
                 repeats = np.zeros(len(words.hash) + longer, bool)
                 named = ids.is_valid().to_numpy(zero_copy_only=False)
                 repeats[first] = named[text] & ~np.isin(owned_by(text, anchor), owned_by(owner, values))
-                if opened.null_count < len(opened):
-                    repeats[: len(words.hash)] &= _open(words, opened, closed)
+                repeats[: len(words.hash)] &= _open(words, opened, closed)
                 first, text, anchor = _windows(words, longer, length)
                 still = repeats[first] & repeats[first + longer - length]
                 mask = np.zeros(len(words.hash), bool)
@@ -162,6 +161,8 @@ def _ranges_by_text(words: Words, mask: np.ndarray) -> tuple[pa.Array, pa.Array]
 
 
 def _open(words: Words, opened: pa.Array, closed: pa.Array) -> np.ndarray:
+    if opened.null_count == len(opened):  # no level has closed any window yet
+        return np.ones(len(words.hash), bool)
     begin, text = list_values(opened)
     end, _ = list_values(closed)
     shift = words.first_word[text]
@@ -178,7 +179,8 @@ def _remove(n: int, with_kept: bool):
                 words = find_words(texts, 0, stop - start, NOT_SPACE, lower=False)
                 first, text, window = _windows(words, n, n)
                 values, owner = list_values(owned)
-                earlier = _open(words, opened, closed)[first]
+                named = ids.is_valid().to_numpy(zero_copy_only=False)
+                earlier = named[text] & _open(words, opened, closed)[first]
                 earlier &= ~np.isin(owned_by(text, window), owned_by(owner, values))
                 removed = cover(len(words.hash), first[earlier], first[earlier] + n)
                 yield pa.RecordBatch.from_pydict({"id": ids} | _results(words, removed, with_kept))
