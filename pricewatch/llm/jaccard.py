@@ -182,11 +182,20 @@ def _similar(overlap, left, right, numerator: int, denominator: int):
 
 
 def _bound(numerator: int, denominator: int):
-    """Join condition: the bitmaps of ``a`` and ``b`` allow a large enough overlap."""
-    only_a = sum(F.bit_count(F.col(f"a.bits{k}").bitwiseAND(F.bitwise_not(f"b.bits{k}"))) for k in range(BITMAP_WORDS))
-    only_b = sum(F.bit_count(F.col(f"b.bits{k}").bitwiseAND(F.bitwise_not(f"a.bits{k}"))) for k in range(BITMAP_WORDS))
+    """Join condition: sizes and bitmaps of ``a`` and ``b`` allow a large enough overlap.
+
+    A quarter of the bitmap is compared first; it settles most unlike pairs.
+    """
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    return _similar(F.least(a - only_a, b - only_b), a, b, numerator, denominator)
+
+    def overlap(words: int):
+        only_a = sum(F.bit_count(F.col(f"a.bits{k}").bitwiseAND(F.bitwise_not(f"b.bits{k}"))) for k in range(words))
+        only_b = sum(F.bit_count(F.col(f"b.bits{k}").bitwiseAND(F.bitwise_not(f"a.bits{k}"))) for k in range(words))
+        return F.least(a - only_a, b - only_b)
+
+    bounds = (F.least(a, b), overlap(BITMAP_WORDS // 4), overlap(BITMAP_WORDS))
+    likely = [_similar(bound, a, b, numerator, denominator) for bound in bounds]
+    return likely[0] & likely[1] & likely[2]
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, n: int, numerator: int, denominator: int):
