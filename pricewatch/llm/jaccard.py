@@ -9,10 +9,11 @@ How links are found without comparing every pair:
 1. Documents with equal shingle sets collapse into one class, named by its
    smallest id.
 2. Each class belongs to the *tiles* of its size band (and of the next band,
-   if a larger partner could lie there). A band splits the hash space into
-   more parts than a linked pair can have differing shingles, so linked sets
-   agree completely on at least one part: that part of the band is a tile they
-   share. This loses no link, whatever the data.
+   if a larger partner could lie there). A tile holds the sets of a band that
+   have one certain shingle among their rarest. So many of the rarest count
+   that linked sets, which differ in few shingles, always share one of them.
+   This loses no link, whatever the data, and a line that very many documents
+   repeat makes no tile unless a document holds little else.
 3. In a tile, hashed bitmap signatures bound the overlap of two sets from
    above: every bit set on one side only is a shingle the other side lacks.
 4. Pairs that pass the bound are decided by an exact intersection of their
@@ -36,13 +37,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from pricewatch.llm.tables import stored
-from pricewatch.llm.text import NOT_SPACE, Words, find_words, hash_between, mix, prefix_hashes, text_slices
+from pricewatch.llm.text import NOT_SPACE, Words, find_words, gather, hash_between, mix, prefix_hashes, text_slices
 from pricewatch.operators.components import connected_components
 from pricewatch.session import ship_code
 
 BITMAP_WORDS = 32  # 64-bit words of a bitmap signature
-BAND_GROWTH = 1.5  # sizes of one band differ by less than this factor
-SPARE_PARTS = 2  # parts that may be empty before empty parts count as agreement
+BAND_GROWTH = 4  # sizes of one band differ by less than this factor
+CELL_BITS = 14  # shingles are counted in this many bits of their hash, which bounds the table of counts
 SECOND_SEED = np.uint64(0x94D049BB133111EB)  # makes the second set hash independent of the first
 
 
@@ -67,44 +68,32 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return values, np.searchsorted(text, np.arange(len(count) + 1))
 
 
-def _bands(numerator: int, denominator: int) -> tuple[np.ndarray, np.ndarray]:
-    """First set size and number of parts of each size band."""
-    first = [1]
-    while first[-1] < 1 << 40:
-        first.append(max(first[-1] + 1, int(first[-1] * BAND_GROWTH)))
-    first = np.array(first, np.int64)
-    largest = first[1:] - 1
-    differing = 2 * (denominator - numerator) * largest // (denominator + numerator)
-    parts = np.where(differing > 0, differing + 1 + SPARE_PARTS, 0)
-    return first, np.append(parts, 0)
+def _rarest_first(values: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Shingle hashes renumbered so that those of rarer cells are smaller; no two become equal."""
+    cell = (values & np.uint64(len(rank) - 1)).astype(np.int64)
+    return (rank[cell].astype(np.uint64) << np.uint64(64 - CELL_BITS)) | (values >> np.uint64(CELL_BITS))
 
 
-def _tiles(values: np.ndarray, bounds: np.ndarray, numerator: int, denominator: int) -> tuple[np.ndarray, np.ndarray]:
+def _tiles(
+    values: np.ndarray, bounds: np.ndarray, rank: np.ndarray, numerator: int, denominator: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Tile keys of every set and their bounds."""
     size = np.diff(bounds)
-    first, parts = _bands(numerator, denominator)
-    low = np.searchsorted(first, size, side="right") - 1
-    high = np.searchsorted(first, size * denominator // numerator, side="right") - 1
-    keys, owners = [], []
+    values = _rarest_first(values, rank)
+    values = values[np.lexsort((values, np.repeat(np.arange(len(size)), size)))]
+    # A linked set shares at least this many shingles, so it cannot miss all of the others and one more.
+    common = -(-size * numerator // denominator)
+    taken = np.where(size > 0, size - common + 1, 0)
+    first = np.cumprod(np.full(20, BAND_GROWTH, np.int64))
+    low = np.searchsorted(first, size, side="right")
+    high = np.searchsorted(first, size * denominator // numerator, side="right")
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for step in range(int((high - low).max(initial=-1)) + 1):
-        band = low + step
-        n_parts = np.where((band <= high) & (size > 0), parts[np.maximum(band, 0)], 0)
-        offset = np.cumsum(n_parts) - n_parts
-        owner = np.repeat(np.arange(len(size)), n_parts)
-        member = np.repeat(np.arange(len(size)), size)
-        used = n_parts[member] > 0
-        member, value = member[used], values[used]
-        part = offset[member] + ((value >> np.uint64(20)) % n_parts[member].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(len(owner), np.uint64)
-        np.add.at(total, part, mix(value))
-        filled = np.bincount(part, minlength=len(owner)) > 0
-        empty = np.bincount(owner[~filled], minlength=len(size))
-        keep = filled | (empty > SPARE_PARTS)[owner]
-        place = (np.arange(len(owner)) - offset[owner]).astype(np.uint64) + (band[owner].astype(np.uint64) << np.uint64(40))
-        keys.append(mix(total + mix(place + np.uint64(1)))[keep])
-        owners.append(owner[keep])
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(len(size) + 1, np.int64)
+        rows = np.flatnonzero((low + step <= high) & (size > 0))
+        owner = np.repeat(rows, taken[rows])
+        band = (low[owner] + step).astype(np.uint64)
+        keys.append(mix(values[gather(bounds[:-1], taken, rows)] + mix(band + np.uint64(1))))
+        owners.append(owner)
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return np.concatenate(keys)[order], np.searchsorted(owner[order], np.arange(len(size) + 1))
@@ -126,18 +115,72 @@ def _per_set(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def _signatures(n: int, numerator: int, denominator: int):
+def _names(values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Two independent hashes of each set."""
+    return {
+        "set_a": pa.array(_per_set(mix(values), bounds).view(np.int64)),
+        "set_b": pa.array(_per_set(mix(mix(values) + SECOND_SEED), bounds).view(np.int64)),
+    }
+
+
+def _sizes(n: int):
+    """Size and hashes of every set, then one row per task with its number of shingles in each cell."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, kind = np.zeros(1 << CELL_BITS, np.int64), None
         for batch in batches:
+            kind = batch.column(0).type
             for start, stop in text_slices(batch.column(1)):
                 values, bounds = shingles(find_words(batch.column(1), start, stop, NOT_SPACE, lower=True), n)
-                tiles, tile_bounds = _tiles(values, bounds, numerator, denominator)
+                cells += np.bincount((values & np.uint64(len(cells) - 1)).astype(np.int64), minlength=len(cells))
+                yield pa.RecordBatch.from_pydict(
+                    {"id": batch.column(0).slice(start, stop - start), "n_shingles": pa.array(np.diff(bounds))}
+                    | _names(values, bounds)
+                    | {"cells": pa.nulls(stop - start, pa.list_(pa.int64()))}
+                )
+        if kind is not None:
+            none = pa.nulls(1, pa.int64())
+            counts = pa.array([cells], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(
+                {"id": pa.nulls(1, kind), "n_shingles": none, "set_a": none, "set_b": none, "cells": counts}
+            )
+
+    return run
+
+
+def _sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of all rows of a task."""
+    total = np.zeros(1 << CELL_BITS, np.int64)
+    for batch in batches:
+        total += batch.column(0).flatten().to_numpy().reshape(-1, len(total)).sum(axis=0)
+    cell = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"cell": pa.array(cell), "shingles": pa.array(total[cell])})
+
+
+def _cell_ranks(sizes: DataFrame) -> np.ndarray:
+    """Rank of every cell by its number of shingles in the whole corpus. The table has a fixed size."""
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    # One task a core adds up many rows, so what is shuffled does not grow with the number of input files.
+    cells = sizes.where("cells IS NOT NULL").select("cells").coalesce(sizes.sparkSession.sparkContext.defaultParallelism)
+    cells = cells.mapInArrow(_sum_cells, "cell long, shingles long")
+    for cell, total in cells.groupBy("cell").agg(F.sum("shingles")).collect():
+        counts[cell] = total
+    rank = np.empty(len(counts), np.uint16)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    return rank
+
+
+def _signatures(n: int, rank: np.ndarray, numerator: int, denominator: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(1)):
+                values, bounds = shingles(find_words(batch.column(1), start, stop, NOT_SPACE, lower=True), n)
+                tiles, tile_bounds = _tiles(values, bounds, rank, numerator, denominator)
                 maps = _bitmaps(values, bounds).view(np.int64)
                 columns = {
                     "id": batch.column(0).slice(start, stop - start),
                     "n_shingles": pa.array(np.diff(bounds)),
-                    "set_a": pa.array(_per_set(mix(values), bounds).view(np.int64)),
-                    "set_b": pa.array(_per_set(mix(mix(values) + SECOND_SEED), bounds).view(np.int64)),
+                    **_names(values, bounds),
                     **{f"bits{k}": pa.array(np.ascontiguousarray(maps[:, k])) for k in range(BITMAP_WORDS)},
                     "tiles": pa.ListArray.from_arrays(
                         pa.array(tile_bounds.astype(np.int32)), pa.array(tiles.view(np.int64))
@@ -238,14 +281,19 @@ def jaccard_components(
     spark = docs.sparkSession
     ship_code(spark)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    id_type = dict(texts.dtypes)["id"]
+    sizes = stored(
+        texts.mapInArrow(_sizes(n), f"id {id_type}, n_shingles long, set_a long, set_b long, cells array<long>")
+    )
+    sets = sizes.where("cells IS NULL").drop("cells")
+    named = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
     bits = ", ".join(f"bits{k} long" for k in range(BITMAP_WORDS))
-    schema = f"id {dict(texts.dtypes)['id']}, n_shingles long, set_a long, set_b long, {bits}, tiles array<long>"
-    sets = stored(texts.mapInArrow(_signatures(n, numerator, denominator), schema))
+    signed = texts.mapInArrow(
+        _signatures(n, _cell_ranks(sizes), numerator, denominator),
+        f"id {id_type}, n_shingles long, set_a long, set_b long, {bits}, tiles array<long>",
+    )
     # All rows of a class agree on every column but the id.
-    carried = ["n_shingles", *(f"bits{k}" for k in range(BITMAP_WORDS)), "tiles"]
-    named = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
-    classes = sets.where("n_shingles > 0").join(named, ["set_a", "set_b", "id"]).dropDuplicates(["id"])
-    classes = stored(classes.select("id", "set_a", *carried))
+    classes = stored(signed.join(named, ["set_a", "set_b", "id"]).dropDuplicates(["id"]).drop("set_b"))
 
     tiles = classes.select(F.explode("tiles").alias("tile"), "id")
     centers = tiles.groupBy("tile").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
