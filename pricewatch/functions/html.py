@@ -4,7 +4,9 @@ Spark has no HTML or CSS functions, and the stored pages are not XML, so this
 is the one place where rows go through Python: a vectorized ``pandas_udf``
 runs the standard library's event parser over a batch of pages. Markup inside
 comments and scripts is not an element, entities are decoded, unclosed and
-void elements are tolerated, and the first matching element wins.
+void elements are tolerated, and the first matching element wins. ``/>`` closes
+drawings' elements only, templates have no content, and an end tag does not
+reach across a block that opened after its element.
 
 A layout names two selections, the product title and the price text, each
 with its own way of collecting text:
@@ -31,6 +33,21 @@ VOID_ELEMENTS = frozenset(
 # Elements whose text is code rather than visible content.
 NON_TEXT_ELEMENTS = frozenset(["script", "style", "template"])
 
+# Elements whose parts may close themselves with "/>".
+DRAWING_ELEMENTS = frozenset(["svg", "math"])
+# The HTML standard's "special" elements: an end tag of any other element stops at them.
+SPECIAL_ELEMENTS = frozenset(
+    "address applet area article aside base basefont bgsound blockquote body br button caption center col colgroup "
+    "dd details dir div dl dt embed fieldset figcaption figure footer form frame frameset h1 h2 h3 h4 h5 h6 head "
+    "header hgroup hr html iframe img input keygen li link listing main marquee menu meta nav noembed noframes "
+    "noscript object ol p param plaintext pre script search section select source style summary table tbody td "
+    "template textarea tfoot th thead title tr track ul wbr xmp".split()
+)
+# The standard's scopes: end tags of special elements stop at these, those of table parts at fewer.
+SCOPE_ELEMENTS = frozenset("applet caption html table td th marquee object template".split())
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+TABLE_SCOPE_ELEMENTS = frozenset("html table template".split())
+
 # White space trimmed by a browser's String.prototype.trim: Unicode white space,
 # line terminators and the byte-order mark.
 _TRIM_CHARS = (
@@ -111,7 +128,7 @@ class _Target:
     select: Select
     parent: int | None
     state: str = "waiting"  # waiting -> active -> done
-    pieces: list[tuple[bool, str]] = field(default_factory=list)  # (visible, text)
+    pieces: list[tuple[bool, list[str]]] = field(default_factory=list)  # (visible, parts of one text node)
     found: bool = False
 
 
@@ -126,17 +143,32 @@ class _Walker(HTMLParser):
         self.wanted: list[int] = [self._add(s) for s in selects]
         self.stack: list[tuple[str, list[int]]] = []
         self.non_text_depth = 0
+        self.template_depth = 0
+        self.in_text = False  # whether the next data goes on with the last text node
 
     def _add(self, select: Select) -> int:
         parent = self._add(select.within) if select.within is not None else None
         self.targets.append(_Target(select=select, parent=parent))
         return len(self.targets) - 1
 
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag in VOID_ELEMENTS:
+            return
+        if any(name in DRAWING_ELEMENTS for name, _ in self.stack):
+            self.handle_endtag(tag)
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         attr_map = {k: v for k, v in attrs}
         opened = []
         for i, t in enumerate(self.targets):
-            if t.state != "waiting":
+            if t.state != "waiting" or self.template_depth:
                 continue
             if t.parent is not None and self.targets[t.parent].state != "active":
                 continue
@@ -151,19 +183,30 @@ class _Walker(HTMLParser):
         self.stack.append((tag, opened))
         if tag in NON_TEXT_ELEMENTS:
             self.non_text_depth += 1
+        if tag == "template":
+            self.template_depth += 1
 
     def handle_endtag(self, tag):
+        if tag in TABLE_PARTS:
+            barrier = TABLE_SCOPE_ELEMENTS
+        else:
+            barrier = SCOPE_ELEMENTS if tag in SPECIAL_ELEMENTS else SPECIAL_ELEMENTS
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
+                self.in_text = False
                 while len(self.stack) > depth:
                     name, opened = self.stack.pop()
                     if name in NON_TEXT_ELEMENTS:
                         self.non_text_depth -= 1
+                    if name == "template":
+                        self.template_depth -= 1
                     for i in opened:
                         self.targets[i].state = "done"
                 self._settle()
                 return
-        # An end tag without an open element of that name is ignored.
+            if self.stack[depth][0] in barrier:
+                return
+        # An end tag without an open element of that name in reach is ignored.
 
     def _settle(self):
         # A child selection whose parent element has closed can no longer match.
@@ -174,17 +217,24 @@ class _Walker(HTMLParser):
             raise _Done
 
     def handle_data(self, data):
+        if self.template_depth:
+            return
         for t in self.targets:
             if t.state == "active":
-                t.pieces.append((self.non_text_depth == 0, data))
+                # The parser may report one text node in parts.
+                if self.in_text:
+                    t.pieces[-1][1].append(data)
+                else:
+                    t.pieces.append((self.non_text_depth == 0, [data]))
+        self.in_text = True
 
     def result(self, index: int, text_mode: str) -> str | None:
         t = self.targets[self.wanted[index]]
         if not t.found:
             return None
         if text_mode == "strip_pieces":
-            return "".join(text.strip() for visible, text in t.pieces if visible)
-        return "".join(text for _, text in t.pieces).strip(_TRIM_CHARS)
+            return "".join("".join(parts).strip() for visible, parts in t.pieces if visible)
+        return "".join("".join(parts) for _, parts in t.pieces).strip(_TRIM_CHARS)
 
 
 def select_text(html: str | None, layout: Layout) -> tuple[str | None, str | None]:

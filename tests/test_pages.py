@@ -130,3 +130,32 @@ def test_union_batches_keeps_every_row(spark, sf001):
     assert out.count() == a + b
     assert out.where("capture_id is null and extract_id is null").count() == 0
     assert out.where("capture_id is not null and extract_id is not null").count() == 0
+
+
+@pytest.mark.parametrize(
+    "body, title",
+    [
+        ("Cabo < 2 m", "Cabo < 2 m"),
+        ("Cabo <!-- cor --> azul", "Caboazul"),
+        ("Cabo </b> azul", "Cabo  azul"),
+        ("<svg><path d='M0 0'/></svg>Monitor", "Monitor"),
+        ("<template>Antigo</template>Monitor", "Monitor"),
+    ],
+)
+def test_text_nodes_of_a_title_are_those_of_a_browser(body, title):
+    page = f'<div class="sticky__page_title">{body}</div><p>fim</p>'
+    assert select_text(page, CLASS_LAYOUT)[0] == title
+
+
+@pytest.mark.parametrize(
+    "page, title",
+    [
+        ('<span id="productTitle"/>Kindle</span> fim', "Kindle"),
+        ('<template><i id="productTitle">Antigo</i></template><i id="productTitle">Kindle</i> fim', "Kindle"),
+        ('<p><span id="productTitle">Kindle<div> 11</span> preto</div></span> fim</p>', "Kindle 11 preto"),
+        ('<div id="productTitle">Kindle<table><tr><td></div> 11</td></tr></table></div> fim', "Kindle 11"),
+        ('<script/>var x = "<i id=productTitle>Antigo</i>"</script><i id="productTitle">Kindle</i>', "Kindle"),
+    ],
+)
+def test_elements_open_and_close_as_in_a_browser(page, title):
+    assert select_text(page, ID_LAYOUT)[0] == title
