@@ -59,8 +59,18 @@ def _windows(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
     return start[inside], text[inside], anchor[inside]
 
 
+def _numbered(text: np.ndarray, anchor: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each anchor among the distinct anchors of all texts, ordered by text, and each text's first number."""
+    order = np.lexsort((anchor, text))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (text[order][1:] != text[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    return number, np.searchsorted(text[order][fresh], np.arange(texts))
+
+
 def _anchors(n: int):
-    """Distinct anchors of every text, one row each."""
+    """Distinct anchors of every text, one row each, numbered within the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,8 +80,10 @@ def _anchors(n: int):
                 fresh = np.ones(len(text), bool)
                 fresh[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
                 text, anchor = distinct(text[fresh], anchor[fresh])
+                number, first = _numbered(text, anchor, stop - start)
                 ids = batch.column(0).slice(start, stop - start).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor.view(np.int64))], ["id", "anchor"])
+                number = pa.array((number - first[text]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([ids, number, pa.array(anchor.view(np.int64))], ["id", "number", "anchor"])
 
     return run
 
@@ -101,13 +113,16 @@ def _pieces(n: int, with_kept: bool):
                 ids, texts, alone = batch.slice(first, last - first).columns
                 data, bounds = texts_of(texts, 0, last - first)
                 start, text, anchor = _windows(data, bounds, n)
-                values, owner = list_values(alone)
+                numbers, owner = list_values(alone.cast(pa.list_(pa.int64())))
                 named = ids.is_valid().to_numpy(zero_copy_only=False)
                 fresh = np.ones(len(start) + 1, bool)
                 fresh[1:-1] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
                 cut = np.flatnonzero(fresh)  # neighbours with one anchor stand or fall together
                 begin, end, text, anchor = start[cut[:-1]], start[cut[1:] - 1] + n, text[cut[:-1]], anchor[cut[:-1]]
-                still = named[text] & ~np.isin(owned_by(text, anchor), owned_by(owner, values))
+                number, first_number = _numbered(text, anchor, last - first)
+                single = np.zeros(len(number), bool)
+                single[first_number[owner] + numbers.view(np.int64)] = True
+                still = named[text] & ~single[number]
                 begin, end, text, anchor = begin[still], end[still], text[still], anchor[still]
                 per_text = pa.array(np.searchsorted(text, np.arange(last - first + 1)).astype(np.int32))
                 busy = np.diff(per_text.to_numpy()) > 0
@@ -220,9 +235,17 @@ def remove_repeated_strings(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = dict(texts.dtypes)["id"]
     results = f"kept binary, {RESULTS}" if with_kept else RESULTS
-    anchors = texts.where("id IS NOT NULL").mapInArrow(_anchors(n), f"id {id_type}, anchor long")
-    alone = anchors.groupBy("anchor").agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1")
-    lists = stored(alone.groupBy("id").agg(F.collect_list("anchor").alias("alone")), "substrings")
+    anchors = texts.where("id IS NOT NULL").mapInArrow(_anchors(n), f"id {id_type}, number int, anchor long")
+    alone = (
+        anchors.groupBy("anchor")
+        .agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("number").alias("number"))
+        .where("texts = 1")
+    )
+    # Numbers mean something in one text only. Rows that share an id go without them and keep all candidates.
+    repeated = texts.groupBy("id").count().where("count > 1")
+    lists = stored(
+        alone.groupBy("id").agg(F.collect_list("number").alias("alone")).join(repeated, "id", "left_anti"), "substrings"
+    )
     work = stored(
         texts.join(lists, "id", "left").mapInArrow(
             _pieces(n, with_kept),
@@ -235,13 +258,15 @@ def remove_repeated_strings(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Equal pieces combine before the shuffle, so a passage with very many copies stays small.
     firsts = pieces.groupBy("anchor", "piece").agg(F.min(F.struct("id", "at")).alias("first"))
-    owners = (
+    # Stored, so that the pieces' shuffle files are gone before the texts are shuffled.
+    owners = stored(
         firsts.select("anchor", "first.id", "first.at", "piece")
         .repartition(parts, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_owners(n), f"id {id_type}, begin long, end long")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("begin", "end")).alias("own"))
+        .agg(F.collect_list(F.struct("begin", "end")).alias("own")),
+        "substrings",
     )
     busy = work.where("text IS NOT NULL").select(
         "id",
