@@ -130,9 +130,9 @@ def _pieces(n: int, with_kept: bool):
                     [
                         pa.array(anchor.view(np.int64)),
                         pa.array(begin - bounds[text]),
-                        pa.array([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary()),
+                        pa.array(end - begin),
                     ],
-                    ["anchor", "at", "piece"],
+                    ["anchor", "at", "size"],
                 )
                 settled = _results(data, bounds, np.zeros(len(data), bool), with_kept)
                 yield pa.RecordBatch.from_pydict(
@@ -232,7 +232,7 @@ def remove_repeated_strings(
     """
     spark = docs.sparkSession
     ship_code(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     id_type = dict(texts.dtypes)["id"]
     results = f"kept binary, {RESULTS}" if with_kept else RESULTS
     anchors = texts.where("id IS NOT NULL").mapInArrow(_anchors(n), f"id {id_type}, number int, anchor long")
@@ -249,11 +249,15 @@ def remove_repeated_strings(
     work = stored(
         texts.join(lists, "id", "left").mapInArrow(
             _pieces(n, with_kept),
-            f"id {id_type}, text string, pieces array<struct<anchor:long,at:long,piece:binary>>, {results}",
+            f"id {id_type}, text binary, pieces array<struct<anchor:long,at:long,size:long>>, {results}",
         ),
         "substrings",
     )
-    pieces = work.where("text IS NOT NULL AND id IS NOT NULL").select("id", F.explode("pieces").alias("p")).select("id", "p.*")
+    # Pieces overlap, so only their places are stored; their bytes are cut from the text on the way to the shuffle.
+    places = work.where("text IS NOT NULL AND id IS NOT NULL").select("id", "text", F.explode("pieces").alias("p"))
+    pieces = places.selectExpr(
+        "id", "p.anchor", "p.at", "substring(text, CAST(p.at + 1 AS INT), CAST(p.size AS INT)) AS piece"
+    )
     # A fixed number of partitions: comparing pieces takes more time than their few bytes suggest.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Equal pieces combine before the shuffle, so a passage with very many copies stays small.
@@ -272,7 +276,7 @@ def remove_repeated_strings(
         "id",
         "text",
         F.transform("pieces", lambda p: p["at"]).alias("froms"),
-        F.transform("pieces", lambda p: p["at"] + F.octet_length(p["piece"]) - n + 1).alias("untils"),
+        F.transform("pieces", lambda p: p["at"] + p["size"] - n + 1).alias("untils"),
     )
     last = (
         busy.join(owners, "id", "left")
