@@ -13,10 +13,10 @@ only if the bytes parse as what a secret looks like inside:
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,9 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 # header.payload.signature; a JSON object in base64 begins with "ey".
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
 # Base64 of an ASN.1 sequence begins with "M"; the lines of a key may be wrapped.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+(?=[=\r\n]|$))*={0,2}")
+KEY_LINE = re.compile(r"(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}")
+BASE64_LINES = re.compile(rf"(?<![A-Za-z0-9+/]){KEY_LINE.pattern}(?:\r?\n[A-Za-z0-9+/]+)*={{0,2}}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
@@ -94,15 +96,58 @@ def is_key_encoding(data: bytes) -> bool:
     return elements >= 2
 
 
-def _base64_kind(candidate: str) -> str | None:
-    packed = re.sub(r"[\r\n=]", "", candidate)
-    try:
-        data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-    except binascii.Error:
-        return None
-    if data.startswith(OPENSSH_MAGIC):
-        return "ssh"
-    return "der" if is_key_encoding(data) else None
+def _decoded(symbols: str) -> bytes:
+    """Bytes of base64 without padding; a last symbol that fills no byte is left out."""
+    symbols = symbols[: len(symbols) - (len(symbols) % 4 == 1)]
+    return base64.b64decode(symbols + "=" * (-len(symbols) % 4))
+
+
+def _container_size(data: bytes) -> int | None:
+    """Bytes of the OpenSSH container that ``data`` begins with; null if it is cut off."""
+
+    def number(at: int) -> int:
+        return int.from_bytes(data[at : at + 4])
+
+    at = len(OPENSSH_MAGIC)
+    cipher = data[at + 4 : at + 4 + number(at)]
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + number(at)
+    left, at = number(at) + 1, at + 4  # public keys, then the private ones together
+    while left and at + 4 <= len(data):
+        left, at = left - 1, at + 4 + number(at)
+    at += 16 * (b"gcm" in cipher or b"poly1305" in cipher)  # these ciphers add a tag that no length counts
+    return at if not left and at <= len(data) else None
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and kind of every key in base64.
+
+    Further keys or ordinary words may stand on the lines behind a key. Each
+    key states its own length, which has to end where a line ends.
+    """
+    for block in BASE64_LINES.finditer(text):
+        lines = list(BASE64_LINE.finditer(text, *block.span()))
+        symbols = "".join(line[0] for line in lines)
+        ends = list(accumulate(len(line[0]) for line in lines))
+        line_at = {end: k for k, end in enumerate(ends)}
+        # The first word of a line of prose may end the block.
+        prose = len(lines) > 1 and text[lines[-1].end() : lines[-1].end() + 1] not in ("", "=", "\r", "\n")
+        k = 0
+        while k < len(lines):
+            first, last, kind = ends[k] - len(lines[k][0]), None, "der"
+            if KEY_LINE.match(lines[k][0]):
+                head = _decoded(symbols[first : first + 24])
+                if head.startswith(OPENSSH_MAGIC):
+                    kind, size = "ssh", _container_size(_decoded(symbols[first:]))
+                    # A damaged container does not tell its end and takes all whole lines.
+                    last = line_at.get(first + (4 * (size or 0) + 2) // 3, max(k, len(lines) - 1 - prose))
+                elif outer := _element(head, 0, (len(symbols) - first) * 3 // 4):
+                    last = line_at.get(first + (4 * outer[2] + 2) // 3)
+                    if last is not None and not is_key_encoding(_decoded(symbols[first : ends[last]])):
+                        last = None
+            if last is not None:
+                yield lines[k].start(), block.end() if last == len(lines) - 1 else lines[last].end(), kind
+            k = k + 1 if last is None else last + 1
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -111,9 +156,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), m.end(), "hex") for m in HEX_RUN.finditer(text)]
     found += [(m.start(), m.end(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    for m in BASE64_KEY.finditer(text):
-        if kind := _base64_kind(m[0]):
-            found.append((m.start(), m.end(), kind))
+    found += _base64_keys(text)
     for m in HEX_KEY.finditer(text):
         if is_key_encoding(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             found.append((m.start(), m.end(), "der"))
