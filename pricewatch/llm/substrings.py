@@ -11,6 +11,10 @@ Neighbouring strings with one anchor travel as one piece of text. Equal pieces
 are merged while they are shuffled, and the different pieces of an anchor are
 compared through merged Burrows-Wheeler transforms (see ``bwt``), whose
 repeated intervals name the first document that holds each string.
+
+A line that very many documents share gives each of them another piece, as the
+text around it differs. Pieces of such an anchor do not fit one task. They are
+cut into their strings of ``n`` bytes, which are grouped by their bytes.
 """
 
 from __future__ import annotations
@@ -46,6 +50,7 @@ from pricewatch.session import ship_code
 
 GRAM = 24
 MERGE_BYTES = 1 << 18  # pieces are merged in groups of whole anchors of about this size
+ANCHOR_BYTES = 1 << 20  # an anchor with more bytes of pieces is not merged in one task
 
 
 def _windows(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,6 +196,17 @@ def _owners(n: int):
     return run
 
 
+def _string_owners(firsts: DataFrame, n: int) -> DataFrame:
+    """What ``_owners`` finds, from the strings of the pieces one by one; no group of them is ever held."""
+    strings = firsts.select("first", "piece", F.explode(F.sequence(F.lit(0), F.length("piece") - n)).alias("shift"))
+    return (
+        strings.selectExpr("first.id", "first.at + shift AS at", f"substring(piece, shift + 1, {n}) AS string")
+        .groupBy("string")
+        .agg(F.min(F.struct("id", "at")).alias("first"))
+        .selectExpr("first.id", "first.at AS begin", "first.at + 1 AS end")
+    )
+
+
 def _remove(n: int, with_kept: bool):
     """Remove the strings at the pieces of each text that it does not own."""
 
@@ -262,12 +278,19 @@ def remove_repeated_strings(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Equal pieces combine before the shuffle, so a passage with very many copies stays small.
     firsts = pieces.groupBy("anchor", "piece").agg(F.min(F.struct("id", "at")).alias("first"))
-    # Stored, so that the pieces' shuffle files are gone before the texts are shuffled.
-    owners = stored(
-        firsts.select("anchor", "first.id", "first.at", "piece")
+    # At most one anchor for every ANCHOR_BYTES of pieces, so the list is small.
+    sizes = work.select(F.explode("pieces").alias("p")).groupBy("p.anchor").agg(F.sum("p.size").alias("size"))
+    large = F.broadcast(stored(sizes.where(F.col("size") > ANCHOR_BYTES).select("anchor"), "substrings"))
+    merged = (
+        firsts.join(large, "anchor", "left_anti")
+        .select("anchor", "first.id", "first.at", "piece")
         .repartition(parts, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_owners(n), f"id {id_type}, begin long, end long")
+    )
+    # Stored, so that the pieces' shuffle files are gone before the texts are shuffled.
+    owners = stored(
+        merged.unionByName(_string_owners(firsts.join(large, "anchor", "left_semi"), n))
         .groupBy("id")
         .agg(F.collect_list(F.struct("begin", "end")).alias("own")),
         "substrings",
