@@ -6,6 +6,11 @@
 * Its host: languages seen on the host, smoothed towards those of the address
   suffix, which are smoothed towards those of the whole corpus. A host with few
   pages therefore says little more than its suffix.
+
+A text may also be in none of the declared languages, or in no language at all.
+That is one more hypothesis, under which every triplet is equally likely. The
+model of a text's own language explains it better, also if names, codes or
+rare words stand in it.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ TEXT_LIMIT = 200.0  # a text counts as at most this many independent triplets
 DECLARED_RIGHT = 0.9  # share of declarations taken to be right
 SMOOTHING = 10.0  # rows that the next wider level of a host prior counts as
 LEAST_CONFIDENCE = 0.5
+FOREIGN_TRIPLETS = 0.2  # share of a text's triplets that may be of no language, such as names and codes
+UNKNOWN_SHARE = 0.01  # share of texts expected to be in none of the declared languages
 UNKNOWN = "und"
 
 
@@ -102,11 +109,11 @@ def identify_language(
     ``declared``, ``host`` and ``suffix`` are columns computed from ``docs``;
     without one, that evidence is left out. Models and priors are counted over
     all rows with a declared language. ``confidence`` is the posterior
-    probability of ``language``. A row is accepted if its text holds letters
-    and the confidence is at least one half. Others, such as null, empty and
-    purely numeric texts, are not; without any letters the language is
-    ``und``, with confidence 0. If no row declares a language, every row is
-    ``und``. Input columns named like an added one are replaced, repeated rows
+    probability of ``language``, which is ``und`` for a text that no declared
+    language explains. A row is accepted if its language is known and the
+    confidence is at least one half. Null, empty and purely numeric texts are
+    not; without any letters the language is ``und``, with confidence 0. If no
+    row declares a language, every row is ``und``. Input columns named like an added one are replaced, repeated rows
     repeat, and an empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -130,7 +137,9 @@ def identify_language(
         return rows.select("row.*", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
     models = np.full((len(languages), BUCKETS), 0.5)
     models[np.searchsorted(languages, table["code"]), table["bucket"]] += table["seen"]
-    models = np.log(models / models.sum(axis=1, keepdims=True))
+    models /= models.sum(axis=1, keepdims=True)
+    models = np.log((1 - FOREIGN_TRIPLETS) * models + FOREIGN_TRIPLETS / BUCKETS)
+    models = np.vstack((models, np.full(BUCKETS, -np.log(BUCKETS))))  # the last one is for unknown languages
     scored = rows.mapInArrow(
         _likelihoods(spark.sparkContext.broadcast(models)),
         StructType(rows.schema.fields[:]).add("triplets", "long").add("likelihood", ArrayType(DoubleType())),
@@ -143,18 +152,23 @@ def identify_language(
     by_host = rows.groupBy("host", "suffix").agg(seen.alias("seen"))
     priors = by_host.join(by_suffix, "suffix").select("host", "suffix", _smoothed("seen", F.col("wider")).alias("prior"))
 
-    names = F.array(*(F.lit(code) for code in languages))
+    names = F.array(*(F.lit(code) for code in [*languages, UNKNOWN]))
     wrong = (1 - DECLARED_RIGHT) / max(len(languages) - 1, 1)
     claim = F.transform(
         names,
         lambda name: F.when(F.col("code").isNull(), 0.0)
+        .when(name == UNKNOWN, float(-np.log(len(languages))))  # says nothing about the declaration
         .when(F.col("code") == name, float(np.log(DECLARED_RIGHT)))
         .otherwise(float(np.log(wrong))),
     )
-    evidence = _sum(_sum(F.col("likelihood"), F.transform("prior", lambda p: F.log(p))), claim)
+    prior = F.transform(
+        F.concat(F.transform("prior", lambda p: p * (1 - UNKNOWN_SHARE)), F.array(F.lit(UNKNOWN_SHARE))), lambda p: F.log(p)
+    )
+    evidence = _sum(_sum(F.col("likelihood"), prior), claim)
     best = F.array_max("evidence")
     odds = F.aggregate("evidence", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - best))
     letters = F.col("triplets") > 0
+    accepted = (F.col("language") != UNKNOWN) & (F.col("confidence") >= LEAST_CONFIDENCE)
     return (
         scored.join(priors, ["host", "suffix"])
         .select("row", "triplets", evidence.alias("evidence"))
@@ -163,7 +177,7 @@ def identify_language(
             F.when(letters, names[F.array_position("evidence", best).cast("int") - 1]).otherwise(UNKNOWN).alias("language"),
             F.when(letters, 1 / odds).otherwise(0.0).alias("confidence"),
         )
-        .select("row.*", "language", "confidence", (F.col("confidence") >= LEAST_CONFIDENCE).alias("accepted"))
+        .select("row.*", "language", "confidence", accepted.alias("accepted"))
     )
 
 
