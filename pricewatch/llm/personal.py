@@ -2,7 +2,7 @@
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
 their format. These are the seeds of a bootstrap: the word in front of a seed
-is a lexical pattern. A pattern is trusted as far as the things it introduces
+is a lexical pattern, whatever the seed is made of. A pattern is trusted as far as the things it introduces
 are known entities; something that a trusted pattern introduces becomes likely
 itself, which in turn supports other patterns. After a few rounds over this
 graph of patterns and instances, trusted patterns point at identifiers that no
@@ -33,6 +33,8 @@ FOUND = "context"  # kind of an identifier that only its context gives away
 # Words that hold a digit may be identifiers; those with this many may be reported.
 WORD_WITH_DIGIT = r"(?<!\S)\S*[0-9]\S*"
 LEAST_DIGITS = 5
+# The word before the one that a seed stands in, such as "member" in "member <a@example.com>".
+WORD_BEFORE_SEED = r"\s([^\s0-9]+)\s+\S*$"
 BLOCK = 256  # sizes summed at a time when matches are located
 CONTEXT = 60  # characters before a word that are searched for the word in front of it
 
@@ -112,11 +114,18 @@ def _matches(text: Column, pattern: str, needs: str) -> Column:
 
 def _of_kind(text: Column, rank: int, kind: str, pattern: str, needs: str) -> Column:
     valid = F.filter(_matches(text, pattern, needs), lambda m: _valid(kind, m["match"]))
-    return F.transform(valid, lambda m: _span(m["start"], rank, m["end"], kind))
+    # A leading space marks the start of the text; elsewhere the first word may be cut off.
+    before = lambda m: F.when(m["start"] == F.length(m["before"]), F.concat(F.lit(" "), m["before"])).otherwise(m["before"])
+    return F.transform(
+        valid,
+        lambda m: _span(m["start"], rank, m["end"], kind).withField("instance", m["match"]).withField(
+            "pattern", F.lower(F.regexp_extract(before(m), WORD_BEFORE_SEED, 1))
+        ),
+    )
 
 
 def _seeds(text: Column) -> Column:
-    """Spans of the known formats: start, rank of the kind, end, kind."""
+    """Spans of the known formats: start, rank of the kind, end, kind, and the instance with its pattern."""
     patterns, needs = (EMAIL, IP, CARD, PHONE), ("@", r"[0-9]\.[0-9]", "[0-9]", r"\+[0-9]")
     kinds = zip(KINDS, patterns, needs, strict=True)
     return F.array_sort(F.concat(*(_of_kind(text, rank, *kind) for rank, kind in enumerate(kinds))))
@@ -178,20 +187,27 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     # Row numbers tell repeated ids apart; they hold because the rows are written once.
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal")
-    overlaps = F.exists("seeds", lambda s: (s["start"] < F.col("word.end")) & (s["end"] > F.col("word.start")))
-    instances = (
-        found.select("row", "seeds", F.explode("words").alias("word"))
-        .select("row", "word.*", overlaps.alias("seed"))
+    overlaps = lambda word: F.exists("seeds", lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"]))
+    unknown = (
+        found.select("row", F.explode(F.filter("words", lambda word: ~overlaps(word))).alias("word"))
+        .select("row", "word.*")
         .where("pattern <> ''")
     )
-    likely = instances.where(~F.col("seed") & (F.length(_digits(F.col("instance"))) >= LEAST_DIGITS))
+    # A seed inside the one before it, such as the IP address of an email address, is no instance of its own.
+    apart = F.filter("seeds", lambda s, k: F.coalesce(F.get("seeds", k - 1)["end"] <= s["start"], F.lit(True)))
+    known = found.select(F.explode(apart).alias("seed")).where("seed.pattern <> ''")
+    instances = known.select("seed.pattern", "seed.instance", F.lit(True).alias("seed")).unionByName(
+        unknown.select("pattern", "instance", F.lit(False).alias("seed"))
+    )
+    likely = unknown.where(F.length(_digits(F.col("instance"))) >= LEAST_DIGITS)
     extra = (
         likely.join(trusted_patterns(instances), "pattern")
         .groupBy("row")
         .agg(F.collect_list(_span(F.col("start"), len(KINDS), F.col("end"), FOUND)).alias("extra"))
     )
     every = F.array_sort(F.when(F.col("extra").isNull(), F.col("seeds")).otherwise(F.concat("seeds", "extra")))
-    return found.select("id", "row", "seeds").join(extra, "row", "left").select(
+    places = F.transform("seeds", lambda s: s.dropFields("instance", "pattern")).alias("seeds")
+    return found.select("id", "row", places).join(extra, "row", "left").select(
         F.col("id").alias(id_col),
         F.transform(every, lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("spans"),
     )
