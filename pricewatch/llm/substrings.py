@@ -7,10 +7,12 @@ hash among its grams of ``GRAM`` bytes. Equal strings have equal anchors, so
 each anchor can be settled on its own, and a string whose anchor occurs in one
 document only is no duplicate.
 
-Neighbouring strings with one anchor travel as one piece of text. Equal pieces
-are merged while they are shuffled, and the different pieces of an anchor are
-compared through merged Burrows-Wheeler transforms (see ``bwt``), whose
-repeated intervals name the first document that holds each string.
+Neighbouring strings with one anchor travel as one piece of text. Inside a
+shared passage these pieces are equal, and grouping them settles most repeats
+before anything is compared, so many copies cost little. Strings that different
+pieces of an anchor share, mostly at the edges of passages, are found through
+merged Burrows-Wheeler transforms (see ``bwt``), whose repeated intervals name
+the first document that holds each string.
 
 A line that very many documents share gives each of them another piece, as the
 text around it differs. Pieces of such an anchor do not fit one task. They are
