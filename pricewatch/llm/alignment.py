@@ -31,6 +31,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,7 @@ from pricewatch.session import ship_code
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARKER = "▁"  # stands for a space inside a piece
+SLICE_BYTES = 2 << 20  # longer slices repeat more of their stretches, but take more memory
 
 
 @dataclass
@@ -153,7 +155,7 @@ def _encode(encoder, texts: list[str], names: np.ndarray, which: np.ndarray) ->
     """Token ids of all stretches, the number of each stretch's tokens, and whether they spell it exactly."""
     found = encoder.encode(texts)
     size = np.fromiter(map(len, found), np.int64, len(found))
-    ids = np.fromiter((k for row in found for k in row), np.int64, int(size.sum()))
+    ids = np.fromiter(chain.from_iterable(found), np.int64, int(size.sum()))
     first = np.cumsum(size) - size
     vocabulary = encoder.vocabulary
     spelled = vocabulary.data[gather(vocabulary.start, vocabulary.size, ids)]
@@ -230,7 +232,7 @@ def _align(paths: tuple[str, str]):
         encoders = _encoders(*paths)
         spelling = Spelling(encoders)
         for batch in batches:
-            for start, stop in text_slices(batch.column(0)):
+            for start, stop in text_slices(batch.column(0), SLICE_BYTES):
                 a, b = tokenize(encoders, batch.column(0), start, stop)
                 at_a, at_b = overlaps(a, b)
                 together = a.end[at_a] == b.end[at_b]
