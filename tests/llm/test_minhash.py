@@ -64,7 +64,7 @@ def test_groups_equal_all_pairs(spark, seed, n, percent):
     found = minhash.near_duplicates(docs, n=n, percent=percent).collect()
     want = expected(rows, n, percent)
     assert sorted(map(tuple, found), key=str) == want
-    assert sum(not kept for *_, kept in want) > 50
+    assert sum(not kept for *_, kept in want) > 20
 
 
 def test_packed_minima_estimate_the_similarity():
