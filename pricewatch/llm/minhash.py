@@ -9,17 +9,17 @@ one group, named by its smallest id.
 2. Of each minimum the lowest ``BITS`` bits are kept and packed into a short
    signature. Unlike minima agree in these bits by chance; the estimate of the
    similarity corrects for that.
-3. Full minima are hashed in bands of ``BAND_ROWS``. Sets that share a band are
+3. The first full minima are hashed in ``BANDS`` bands of ``BAND_ROWS``. Sets that share a band are
    candidates. At a similarity of 0.85 fewer than one link in ten thousand
    million shares none, at 0.8 fewer than one in ten million.
 4. Candidates whose estimate is near the threshold or above are decided by the
    intersection of their whole shingle sets.
 
-Equal sets count as one. Each set is first compared with the smallest member
-of each of its bands only. What is left are bands whose members are still in
-different groups; there, only members outside the band's first group are
-compared with the others. A group of near copies, however large, thus costs
-about one comparison a member and band.
+Equal sets count as one. Each set is first compared with one member of each of
+its bands only: the one that meets the most others, which lies in the middle of
+a group of near copies, so that nearly all links are found there. What is left
+are bands whose members are still in different groups; there, only members
+outside the center's group are compared with the others.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ from pricewatch.llm.text import NOT_SPACE, ROLL, find_words, mix, owned_by, text
 from pricewatch.operators.components import connected_components
 from pricewatch.session import ship_code
 
-PERMUTATIONS, BAND_ROWS, BITS = 128, 4, 2
+PERMUTATIONS, BITS = 512, 2
+BANDS, BAND_ROWS = 32, 4
 PER_WORD = 64 // BITS  # minima in one 64-bit word of a signature
 SIGNATURE = [f"bits{k}" for k in range(PERMUTATIONS // PER_WORD)]
 LOWEST = 0x5555555555555555  # the lowest bit of each minimum in a signature word
@@ -64,8 +65,8 @@ def pack(lowest: np.ndarray) -> np.ndarray:
 
 def bands(lowest: np.ndarray) -> np.ndarray:
     """One hash for every band of each row of minima."""
-    rows = lowest.reshape(len(lowest), -1, BAND_ROWS)
-    keys = mix(np.arange(rows.shape[1], dtype=np.uint64) + ROLL)
+    rows = lowest[:, : BANDS * BAND_ROWS].reshape(len(lowest), BANDS, BAND_ROWS)
+    keys = mix(np.arange(BANDS, dtype=np.uint64) + ROLL)
     for k in range(BAND_ROWS):
         keys = mix(keys + mix(rows[:, :, k]))
     return keys
@@ -91,7 +92,7 @@ def _signatures(n: int):
                 signature = np.zeros((len(size), len(SIGNATURE)), np.int64)
                 signature[full] = pack(lowest).view(np.int64)
                 keys = bands(lowest)
-                first = np.concatenate(([0], np.cumsum(size > 0))) * keys.shape[1]
+                first = np.concatenate(([0], np.cumsum(size > 0))) * BANDS
                 name, second = _set_names(values, bounds)
                 columns = {
                     "id": batch.column(0).slice(start, stop - start),
@@ -216,10 +217,16 @@ def near_duplicates(
     sketches = sets.select("node", "n_shingles", *SIGNATURE)
 
     banded = sets.select(F.explode("bands").alias("band"), "node")
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    banded = stored(banded.join(shared.select("band", "first"), "band"), "bands")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    banded = stored(banded.join(shared, "band"), "bands")
+    # Sets that meet many others lie in the middle of their group, so most others link to them.
+    met = banded.groupBy("node").agg(F.sum("members").alias("met"))
+    centers = banded.join(met, "node").groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("center"))
+    banded = stored(banded.drop("members").join(centers, "band"), "centers")
     stars = stored(
-        banded.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct().alias("p")
+        banded.where("center <> node")
+        .select(F.least("center", "node").alias("a"), F.greatest("center", "node").alias("b"))
+        .distinct().alias("p")
         .join(sketches.alias("x"), F.col("p.a") == F.col("x.node"))
         .join(sketches.alias("y"), F.col("p.b") == F.col("y.node"))
         .where(_likely("x", "y", percent))
@@ -230,9 +237,12 @@ def near_duplicates(
 
     # Bands whose members are not all in one group yet.
     groups = connected_components(links, "a", "b").withColumnRenamed("component", "found")
-    labelled = banded.join(groups, "node", "left").select("band", "node", F.coalesce("found", "node").alias("group"))
-    mixed = labelled.groupBy("band").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main < other")
-    labelled = stored(labelled.join(mixed.select("band", "main"), "band").join(sketches, "node"), "open_bands")
+    group = F.coalesce("found", "node").alias("group")
+    labelled = banded.join(groups, "node", "left").select("band", "node", "center", group)
+    main = F.max(F.when(F.col("node") == F.col("center"), F.col("group"))).alias("main")
+    mixed = labelled.groupBy("band").agg(main, F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
+    labelled = labelled.drop("center").join(mixed.select("band", "main"), "band")
+    labelled = stored(labelled.join(sets.select("node", "n_shingles", *SIGNATURE, "bands"), "node"), "open_bands")
     left, right = F.col("x.node"), F.col("y.node")
     across = (
         labelled.where("group <> main").alias("x")
@@ -241,10 +251,11 @@ def near_duplicates(
             (F.col("x.band") == F.col("y.band"))
             & (F.col("x.group") != F.col("y.group"))
             & ((F.col("y.group") == F.col("y.main")) | (left < right))
-            & _likely("x", "y", percent),
+            & _likely("x", "y", percent)
+            # A pair that shares several bands counts in one of them.
+            & (F.col("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))),
         )
         .select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
-        .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
     links = links.union(_confirmed(stored(across, "across"), texts, sets, n, percent))
