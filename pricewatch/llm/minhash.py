@@ -6,9 +6,10 @@ one group, named by its smallest id.
 
 1. Every set gets ``PERMUTATIONS`` minima, each under another hash function.
    Two sets agree in a minimum with a probability equal to their similarity.
-2. Of each minimum the lowest ``BITS`` bits are kept and packed into a short
-   signature. Unlike minima agree in these bits by chance; the estimate of the
-   similarity corrects for that.
+2. Of each minimum the lowest bit is kept and packed into a short signature.
+   Half of the unlike minima agree in this bit by chance; the estimate of the
+   similarity corrects for that. Many one-bit minima tell more than fewer, longer
+   ones of the same total size.
 3. The first full minima are hashed in ``BANDS`` bands of ``BAND_ROWS``. Sets that share a band are
    candidates. At a similarity of 0.85 fewer than one link in ten thousand
    million shares none, at 0.8 fewer than one in ten million.
@@ -37,35 +38,34 @@ from pricewatch.llm.text import NOT_SPACE, ROLL, find_words, mix, owned_by, text
 from pricewatch.operators.components import connected_components
 from pricewatch.session import ship_code
 
-PERMUTATIONS, BITS = 512, 2
+PERMUTATIONS = 1024
 BANDS, BAND_ROWS = 32, 4
-PER_WORD = 64 // BITS  # minima in one 64-bit word of a signature
-SIGNATURE = [f"bits{k}" for k in range(PERMUTATIONS // PER_WORD)]
-LOWEST = 0x5555555555555555  # the lowest bit of each minimum in a signature word
-MARGIN = 6  # an estimate may fall short of the threshold by so many standard deviations
+SIGNATURE = [f"bits{k}" for k in range(PERMUTATIONS // 64)]
+MARGIN = 5  # an estimate may fall short of the threshold by so many standard deviations
 
-# Hash functions x -> factor * x + shift over 64-bit values; an odd factor makes each a permutation.
-FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64) * ROLL) | np.uint64(1)
-SHIFTS = mix(FACTORS + ROLL)
+# Hash functions x -> factor * x + shift over 32-bit values; an odd factor makes each a permutation.
+FACTORS = (mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64) * ROLL) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+SHIFTS = (mix(FACTORS + ROLL) >> np.uint64(32)).astype(np.uint32)
 
 
 def minima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One row of minima for every set; none of the sets may be empty."""
-    lowest = np.empty((PERMUTATIONS, len(bounds) - 1), np.uint64)
+    lowest = np.empty((PERMUTATIONS, len(bounds) - 1), np.uint32)
+    values = (values >> np.uint64(32)).astype(np.uint32)
     for k in range(PERMUTATIONS if len(bounds) > 1 else 0):
         np.minimum.reduceat(values * FACTORS[k] + SHIFTS[k], bounds[:-1], out=lowest[k])
     return lowest.T
 
 
 def pack(lowest: np.ndarray) -> np.ndarray:
-    """The low bits of each row of minima, packed into 64-bit words."""
-    low = (lowest & np.uint64((1 << BITS) - 1)).reshape(len(lowest), len(SIGNATURE), PER_WORD)
-    return np.bitwise_or.reduce(low << (np.arange(PER_WORD, dtype=np.uint64) * np.uint64(BITS)), axis=2)
+    """The lowest bits of each row of minima, packed into 64-bit words."""
+    packed = np.packbits((lowest & np.uint32(1)).astype(np.uint8), axis=1, bitorder="little")
+    return np.ascontiguousarray(packed).view(np.uint64)
 
 
 def bands(lowest: np.ndarray) -> np.ndarray:
     """One hash for every band of each row of minima."""
-    rows = lowest[:, : BANDS * BAND_ROWS].reshape(len(lowest), BANDS, BAND_ROWS)
+    rows = lowest[:, : BANDS * BAND_ROWS].reshape(len(lowest), BANDS, BAND_ROWS).astype(np.uint64)
     keys = mix(np.arange(BANDS, dtype=np.uint64) + ROLL)
     for k in range(BAND_ROWS):
         keys = mix(keys + mix(rows[:, :, k]))
@@ -147,18 +147,14 @@ def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def least_agreeing(percent: int) -> int:
     """How many of the packed minima a candidate's must agree with, at least."""
-    chance = 1 / (1 << BITS)
-    expected = chance + (1 - chance) * percent / 100  # chance hits come on top of the similarity
+    expected = (1 + percent / 100) / 2  # chance hits come on top of the similarity
     return int(PERMUTATIONS * expected - MARGIN * (PERMUTATIONS * expected * (1 - expected)) ** 0.5)
 
 
 def _likely(a: str, b: str, percent: int) -> Column:
     """Whether sizes and packed minima of two sets allow the similarity."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differing = F.lit(0)
-    for word in SIGNATURE:
-        unlike = F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))
-        differing += F.bit_count(unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1)).bitwiseAND(F.lit(LOWEST)))
+    differing = sum(F.bit_count(F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))) for word in SIGNATURE)
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
         differing <= PERMUTATIONS - least_agreeing(percent)
     )

@@ -76,10 +76,9 @@ def test_packed_minima_estimate_the_similarity():
         for k in range(0, 4000, 500):
             two = np.concatenate((values[k : k + 1000], values[k + step : k + step + 1000]))
             a, b = minhash.pack(minhash.minima(two, np.array([0, 1000, 2000])))
-            unlike = a ^ b
-            equal = minhash.PERMUTATIONS - int(np.bitwise_count((unlike | unlike >> np.uint64(1)) & np.uint64(minhash.LOWEST)).sum())
-            off.append((equal / minhash.PERMUTATIONS - 0.25) / 0.75 - share)
-    assert abs(np.mean(off)) < 0.03 and np.abs(off).max() < 0.25
+            equal = 1 - int(np.bitwise_count(a ^ b).sum()) / minhash.PERMUTATIONS
+            off.append(2 * equal - 1 - share)
+    assert abs(np.mean(off)) < 0.02 and np.abs(off).max() < 0.15
 
 
 def test_table_without_words(spark):
