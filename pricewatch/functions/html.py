@@ -5,8 +5,10 @@ is the one place where rows go through Python: a vectorized ``pandas_udf``
 runs the standard library's event parser over a batch of pages. Markup inside
 comments and scripts is not an element, entities are decoded, unclosed and
 void elements are tolerated, and the first matching element wins. ``/>`` closes
-drawings' elements only, templates have no content, and an end tag does not
-reach across a block that opened after its element.
+drawings' elements only, templates have no content, an end tag does not
+reach across a block that opened after its element, and an element whose end
+tag is optional, such as a cell, a list item or a paragraph, ends where the
+next one begins.
 
 A layout names two selections, the product title and the price text, each
 with its own way of collecting text:
@@ -48,6 +50,33 @@ SCOPE_ELEMENTS = frozenset("applet caption html table td th marquee object templ
 TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 TABLE_SCOPE_ELEMENTS = frozenset("html table template".split())
 
+# Start tags that end open elements by themselves. For each: the elements it ends, together
+# with all inside them, and those that it does not reach across. From the HTML standard.
+_LIST_BARRIER = SPECIAL_ELEMENTS - {"address", "div", "p"}
+_ROW_PARTS = frozenset("caption colgroup td th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+IMPLIED_ENDS = {
+    "li": (frozenset(["li"]), _LIST_BARRIER - {"li"}),
+    "dd": (frozenset(["dd", "dt"]), _LIST_BARRIER - {"dd", "dt"}),
+    "dt": (frozenset(["dd", "dt"]), _LIST_BARRIER - {"dd", "dt"}),
+    "td": (frozenset(["td", "th", "caption"]), TABLE_SCOPE_ELEMENTS | {"tr"}),
+    "th": (frozenset(["td", "th", "caption"]), TABLE_SCOPE_ELEMENTS | {"tr"}),
+    "tr": (_ROW_PARTS, TABLE_SCOPE_ELEMENTS | {"tbody", "tfoot", "thead"}),
+    "tbody": (_ROW_PARTS | {"tbody", "tfoot", "thead"}, TABLE_SCOPE_ELEMENTS),
+    "tfoot": (_ROW_PARTS | {"tbody", "tfoot", "thead"}, TABLE_SCOPE_ELEMENTS),
+    "thead": (_ROW_PARTS | {"tbody", "tfoot", "thead"}, TABLE_SCOPE_ELEMENTS),
+    "option": (frozenset(["option"]), SPECIAL_ELEMENTS | {"optgroup"}),
+    "optgroup": (frozenset(["option", "optgroup"]), SPECIAL_ELEMENTS),
+    "button": (frozenset(["button"]), SCOPE_ELEMENTS),
+    "a": (frozenset(["a"]), SCOPE_ELEMENTS),
+}
+# Blocks that end an open paragraph. A table does so only in a page with a document type.
+PARAGRAPH_ENDERS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p plaintext pre search section summary ul xmp".split()
+)
+PARAGRAPH_BARRIER = SCOPE_ELEMENTS | {"button"}
+
 # White space trimmed by a browser's String.prototype.trim: Unicode white space,
 # line terminators and the byte-order mark.
 _TRIM_CHARS = (
@@ -62,7 +91,8 @@ class Select:
     """One element selection; every given condition must hold.
 
     ``tag``: element name (any when None). ``id``: exact id attribute.
-    ``class_token``: one of the class attribute's tokens. ``class_exact``: the
+    ``class_token``: one of the class attribute's tokens, or several separated
+    by spaces, which must all be there in any order. ``class_exact``: the
     whole class attribute, tokens in this order. ``no_class``: the element has
     no class attribute. ``within``: the element lies inside the first match of
     this other selection.
@@ -84,7 +114,7 @@ class Select:
         if self.no_class and "class" in attrs:
             return False
         tokens = (cls or "").split()
-        if self.class_token is not None and self.class_token not in tokens:
+        if self.class_token is not None and not set(self.class_token.split()) <= set(tokens):
             return False
         if self.class_exact is not None and " ".join(tokens) != self.class_exact:
             return False
@@ -145,6 +175,7 @@ class _Walker(HTMLParser):
         self.non_text_depth = 0
         self.template_depth = 0
         self.in_text = False  # whether the next data goes on with the last text node
+        self.has_doctype = False
 
     def _add(self, select: Select) -> int:
         parent = self._add(select.within) if select.within is not None else None
@@ -160,11 +191,31 @@ class _Walker(HTMLParser):
         elif tag in self.CDATA_CONTENT_ELEMENTS:
             self.set_cdata_mode(tag)
 
+    def handle_decl(self, decl):
+        self.has_doctype |= decl.lower().startswith("doctype")
+
     def handle_comment(self, data):
         self.in_text = False
 
+    def _end_implied(self, ended, barrier):
+        """Close the outermost open element of ``ended`` that no element of ``barrier`` shields."""
+        outermost = None
+        for depth in range(len(self.stack) - 1, -1, -1):
+            if self.stack[depth][0] in ended:
+                outermost = depth
+            elif self.stack[depth][0] in barrier:
+                break
+        if outermost is not None:
+            self._close(outermost)
+
     def handle_starttag(self, tag, attrs):
         self.in_text = False
+        if tag in IMPLIED_ENDS:
+            self._end_implied(*IMPLIED_ENDS[tag])
+        if tag in PARAGRAPH_ENDERS or tag == "table" and self.has_doctype:
+            self._end_implied({"p"}, PARAGRAPH_BARRIER)
+        if tag in _HEADINGS and self.stack and self.stack[-1][0] in _HEADINGS:
+            self._close(len(self.stack) - 1)
         attr_map = {k: v for k, v in attrs}
         opened = []
         for i, t in enumerate(self.targets):
@@ -194,20 +245,24 @@ class _Walker(HTMLParser):
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
                 self.in_text = False
-                while len(self.stack) > depth:
-                    name, opened = self.stack.pop()
-                    if name in NON_TEXT_ELEMENTS:
-                        self.non_text_depth -= 1
-                    if name == "template":
-                        self.template_depth -= 1
-                    for i in opened:
-                        self.targets[i].state = "done"
-                self._settle()
+                self._close(depth)
                 return
             if self.stack[depth][0] in barrier:
                 return
         # An end tag without an open element of that name in reach is ignored.
 
+    def _close(self, depth):
+        """Close the open element at ``depth`` and all inside it."""
+        while len(self.stack) > depth:
+            name, opened = self.stack.pop()
+            if name in NON_TEXT_ELEMENTS:
+                self.non_text_depth -= 1
+            if name == "template":
+                self.template_depth -= 1
+            for i in opened:
+                self.targets[i].state = "done"
+        self._settle()
+
     def _settle(self):
         # A child selection whose parent element has closed can no longer match.
         for t in self.targets:
@@ -237,19 +292,32 @@ class _Walker(HTMLParser):
         return "".join("".join(parts) for _, parts in t.pieces).strip(_TRIM_CHARS)
 
 
-def select_text(html: str | None, layout: Layout) -> tuple[str | None, str | None]:
-    """``(title, price_text)`` of one page under ``layout``; None where absent."""
+def select_texts(html: str | None, layouts: list[Layout]) -> list[tuple[str | None, str | None]]:
+    """``(title, price_text)`` of one page under each layout, in one parse; None where absent."""
     if html is None:
-        return None, None
-    if layout.code is not None:
-        return layout.code(html)
-    walker = _Walker([layout.title, layout.price])
+        return [(None, None)] * len(layouts)
+    selecting = [layout for layout in layouts if layout.code is None]
+    walker = _Walker([select for layout in selecting for select in (layout.title, layout.price)])
     try:
-        walker.feed(html)
-        walker.close()
+        if selecting:
+            walker.feed(html)
+            walker.close()
     except _Done:
         pass
-    return walker.result(0, layout.text_mode), walker.result(1, layout.text_mode)
+    found = iter(range(0, 2 * len(selecting), 2))
+    texts = []
+    for layout in layouts:
+        if layout.code is not None:
+            texts.append(layout.code(html))
+        else:
+            at = next(found)
+            texts.append((walker.result(at, layout.text_mode), walker.result(at + 1, layout.text_mode)))
+    return texts
+
+
+def select_text(html: str | None, layout: Layout) -> tuple[str | None, str | None]:
+    """``(title, price_text)`` of one page under ``layout``; None where absent."""
+    return select_texts(html, [layout])[0]
 
 
 def layout_extractor(layouts: dict[str, Layout]) -> Callable[[pd.Series, pd.Series], pd.DataFrame]:
@@ -270,3 +338,14 @@ def layout_extractor(layouts: dict[str, Layout]) -> Callable[[pd.Series, pd.Seri
         return pd.DataFrame({"product_name": titles, "price_text": prices})
 
     return extract
+
+
+def layouts_reader(layouts: list[Layout]) -> Callable[[pd.Series], pd.DataFrame]:
+    """A batch function ``pages -> (title, price text) of each layout, side by
+    side`` for use as a ``pandas_udf``; every page is parsed once."""
+
+    def read(pages: pd.Series) -> pd.DataFrame:
+        rows = [[text for pair in select_texts(page, layouts) for text in pair] for page in pages]
+        return pd.DataFrame(rows, columns=[f"{what}{k}" for k in range(len(layouts)) for what in ("title", "price")])
+
+    return read

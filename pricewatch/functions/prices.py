@@ -31,6 +31,12 @@ def parse_currency_price(text: Column | str) -> Column:
     return _digits_to_int(F.regexp_extract(col, CURRENCY_PATTERN, 1))
 
 
+def currency_prices(text: Column | str) -> Column:
+    """All prices of a text, each read as by ``parse_currency_price``, in order; unreadable ones are NULL."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.transform(F.regexp_extract_all(col, F.lit(CURRENCY_PATTERN), F.lit(1)), _digits_to_int)
+
+
 def parse_whole_price(text: Column | str) -> Column:
     """Price from the first run of digits and dots anywhere, such as ``1.299,``."""
     col = F.col(text) if isinstance(text, str) else text

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout, layout_extractor
+from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout, layout_extractor, layouts_reader
 from pricewatch.functions.prices import parse_currency_price, parse_whole_price
 from pricewatch.functions.times import whole_second
 from pricewatch.operators.extracts import FETCH_FAILED, NAME_MISSING, PRICE_MISSING, PRICE_UNPARSEABLE
 from pricewatch.operators.joins import join_checked
-from pricewatch.session import ship_code
+from pricewatch.session import materialize, ship_code
 
 ACCEPTED = "accepted"
 
@@ -50,11 +50,24 @@ def watched_pairs(targets: DataFrame, layout: str | None = None) -> DataFrame:
     return pairs.distinct()
 
 
+def distinct_captures(captures: DataFrame) -> DataFrame:
+    """One row per ``capture_id``; rows sharing one are identical copies.
+
+    The ids alone tell which captures came more than once. Only the pages of
+    those are shuffled; all others pass straight through.
+    """
+    repeated = captures.groupBy("capture_id").count().where("count > 1").select("capture_id")
+    repeated = materialize(repeated)
+    once = join_checked(captures, repeated, "capture_id", "left_anti")
+    copies = join_checked(captures, repeated, "capture_id", "left_semi")
+    return once.unionByName(copies.dropDuplicates(["capture_id"]))
+
+
 def watchlist_pages(targets: DataFrame, captures: DataFrame) -> DataFrame:
     """Every watched pair with every distinct capture of its URL, plus one
     all-NULL capture row for each pair whose URL has no capture."""
     pairs = watched_pairs(targets)
-    matched = join_checked(captures, pairs, "url").dropDuplicates(["url", "source_scraper", "capture_id"])
+    matched = join_checked(distinct_captures(captures), pairs, "url")
     matched = matched.select("url", "source_scraper", "capture_id", "fetched_at", "status", "html")
     # Captured URLs are reduced to distinct values before the anti-join, so a
     # URL with a huge number of captures costs one row per map task.
@@ -142,12 +155,16 @@ def judge_captures(
     ``outcome`` is ``accepted`` or the first reject reason: ``fetch_failed``,
     ``name_missing``, ``price_missing``, ``price_unparseable``.
     """
-    layouts = layouts or BUILTIN_LAYOUTS
     pairs = watched_pairs(targets)
     matched = join_checked(spread(captures), pairs, "url")
-    judged = judge_matched(matched, layouts).dropDuplicates(["capture_id", "source_scraper", "url"])
+    judged = judge_matched(matched, layouts or BUILTIN_LAYOUTS).dropDuplicates(["capture_id", "source_scraper", "url"])
+    return judged.unionByName(judged_missing(pairs, captures))
+
+
+def judged_missing(pairs: DataFrame, captures: DataFrame) -> DataFrame:
+    """The judged rows of watched pairs whose URL has no capture."""
     captured = captures.select("url").distinct()
-    missing = pairs.join(captured, "url", "left_anti").select(
+    return pairs.join(captured, "url", "left_anti").select(
         "url",
         "source_scraper",
         F.lit(None).cast("long").alias("capture_id"),
@@ -158,7 +175,65 @@ def judge_captures(
         F.lit(None).cast("int").alias("product_price"),
         F.lit(FETCH_FAILED).alias("outcome"),
     )
-    return judged.unionByName(missing)
+
+
+def judge_unread(
+    targets: DataFrame,
+    captures: DataFrame,
+    stored: DataFrame | None,
+    rejected: DataFrame | None,
+    layouts: dict[str, Layout] | None = None,
+) -> DataFrame:
+    """``judge_captures`` without the captures that an earlier run has dealt with.
+
+    A capture is known if the history ``stored`` has a row of its URL, layout
+    and second, or if ``rejected`` lists it. Known ones are found by their
+    ids and times alone, so their pages are neither moved nor parsed.
+    """
+    pairs = watched_pairs(targets)
+    listed = join_checked(captures.select("capture_id", "url", "fetched_at"), pairs, "url")
+    listed = listed.withColumn("created_at", whole_second("fetched_at"))
+    if stored is not None:
+        known = join_checked(stored, pairs.select("url").distinct(), "url", "left_semi")
+        listed = listed.join(
+            known.select("url", "source_scraper", "created_at"), ["url", "source_scraper", "created_at"], "left_anti"
+        )
+    if rejected is not None:
+        listed = listed.join(rejected.select("capture_id", "source_scraper"), ["capture_id", "source_scraper"], "left_anti")
+    unread = materialize(listed.select("capture_id", "source_scraper").distinct())
+    matched = join_checked(spread(captures), unread, "capture_id")
+    judged = judge_matched(matched, layouts or BUILTIN_LAYOUTS).dropDuplicates(["capture_id", "source_scraper", "url"])
+    return judged.unionByName(judged_missing(pairs, captures))
+
+
+def compare_layouts(targets: DataFrame, captures: DataFrame, present: Layout, proposed: Layout) -> DataFrame:
+    """Pages that two layouts read differently.
+
+    One row per usable, distinct capture of a URL watched under ``present``
+    whose name or price differs: ``capture_id, url, fetched_at, old_name,
+    new_name, old_price, new_price``. NULL differs from every value. Each page
+    is parsed once for both layouts.
+    """
+    urls = watched_pairs(targets, present.name).select("url").distinct()
+    pages = join_checked(spread(filter_usable_pages(captures)), urls, "url")
+    ship_code(pages.sparkSession)
+    read = F.pandas_udf(
+        layouts_reader([present, proposed]), "title0 string, price0 string, title1 string, price1 string"
+    )
+    texts = pages.select("capture_id", "url", "fetched_at", read("html").alias("x")).select(
+        "capture_id", "url", "fetched_at", "x.*"
+    )
+    both = texts.dropDuplicates(["capture_id"]).select(
+        "capture_id",
+        "url",
+        "fetched_at",
+        F.col("title0").alias("old_name"),
+        F.col("title1").alias("new_name"),
+        price_for_layouts({present.name: present}, F.lit(present.name), F.col("price0")).alias("old_price"),
+        price_for_layouts({proposed.name: proposed}, F.lit(proposed.name), F.col("price1")).alias("new_price"),
+    )
+    same = F.col("old_name").eqNullSafe(F.col("new_name")) & F.col("old_price").eqNullSafe(F.col("new_price"))
+    return both.where(~same)
 
 
 def extract_layout_pages(targets: DataFrame, captures: DataFrame, layout: Layout) -> DataFrame:

@@ -15,8 +15,10 @@ from pricewatch.functions.times import ntz_literal
 from pricewatch.operators import extracts
 from pricewatch.operators.ids import assign_ids as number_rows
 from pricewatch.operators.joins import join_checked
+from pricewatch.operators.summary import build_report
 from pricewatch.session import materialize
 from pricewatch.sources.history import append_observations, max_stored_id_at, read_history, write_history
+from pricewatch.sources.named_tables import read_named_history, write_named_history
 from pricewatch.sources.tables import raw_extracts, table_path
 
 TAG_SOURCE_SQL = """
@@ -133,6 +135,21 @@ def ingest_extract_batches(
     return append_observations(spark, accepted, history_path)
 
 
+def report_named_table(spark: SparkSession, tables_dir: str, table: str, rejects_path: str) -> DataFrame:
+    """Load every extractor row into the history stored under the name
+    ``table``, then report every product's price from that table.
+
+    A missing table is created. Refused rows go to ``rejects_path`` with their
+    reason. New ids follow the order of the extracts.
+    """
+    judged = materialize(extracts.judge_extracts(raw_extracts(spark, tables_dir)))
+    rejected = extracts.rejected_extracts(judged)
+    if not rejected.isEmpty():
+        rejected.write.mode("append").parquet(rejects_path)
+    write_named_history(spark, extracts.accepted_extracts(judged).orderBy("extract_id"), table)
+    return build_report(read_named_history(spark, table))
+
+
 def _observation_identity() -> list[str]:
     return list(schemas.OBSERVATION_COLUMNS)
 

@@ -11,6 +11,7 @@ writes the day's alerts.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
-from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout
+from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout, Select
 from pricewatch.functions.times import ntz_literal
 from pricewatch.operators import pages
 from pricewatch.operators.alerts import outbox_rows, render_alerts as render
@@ -35,9 +36,12 @@ DEFAULT_RUN_DATE = dt.date(2026, 1, 1)
 DEFAULT_CHAT_ID = "price-alerts"
 
 
-def judged_captures(spark: SparkSession, tables_dir: str, layouts: dict[str, Layout] | None = None) -> DataFrame:
+def judged_captures(
+    spark: SparkSession, tables_dir: str, layouts: dict[str, Layout] | None = None, targets: DataFrame | None = None
+) -> DataFrame:
     """Every watched pair and capture judged once: outcome, name, price text and price."""
-    return pages.judge_captures(watch_targets(spark, tables_dir), page_captures(spark, tables_dir), layouts)
+    targets = watch_targets(spark, tables_dir) if targets is None else targets
+    return pages.judge_captures(targets, page_captures(spark, tables_dir), layouts)
 
 
 def watchlist_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,13 +89,19 @@ def ingest_prices(
     history_path: str,
     rejects_path: str,
     layouts: dict[str, Layout] | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Append the observations of every watched snapshot to the history at
     ``history_path``; append the rejected candidates to ``rejects_path``.
-    Returns the appended history rows."""
-    judged = materialize(judged_captures(spark, tables_dir, layouts))
+    Returns the appended history rows.
+
+    New ids follow the order in which the snapshots arrived. ``layouts`` are
+    the shops' page layouts by name, the built-in ones if not given, and
+    ``targets`` a watchlist to use in place of the stored one.
+    """
+    judged = materialize(judged_captures(spark, tables_dir, layouts, targets))
     _append_rejects(pages.rejected_observations(judged), rejects_path)
-    accepted = pages.accepted_observations(judged).drop("capture_id")
+    accepted = pages.accepted_observations(judged).orderBy("capture_id", "source_scraper")
     return append_observations(spark, accepted, history_path)
 
 
@@ -129,19 +139,24 @@ def ingest_incremental(
 
     The history itself records progress: an append is committed atomically,
     so after a stop the next run sees exactly what was stored and appends the
-    rest. Rejects already recorded for a capture are not written again.
+    rest. Rejects already recorded for a capture are not written again. Pages
+    that the history or the rejects hold are not parsed again, so after a
+    change of a layout, give a new ``rejects_path`` to try rejected ones again.
     """
-    judged = materialize(judged_captures(spark, tables_dir, layouts))
-    rejects = pages.rejected_observations(judged)
+    stored = read_history(spark, history_path)
     try:
         seen = spark.read.parquet(rejects_path).select("url", "source_scraper", "capture_id")
+    except AnalysisException:
+        seen = None
+    judged = materialize(
+        pages.judge_unread(watch_targets(spark, tables_dir), page_captures(spark, tables_dir), stored, seen, layouts)
+    )
+    rejects = pages.rejected_observations(judged)
+    if seen is not None:
         rejects = rejects.join(
             seen, [rejects[c].eqNullSafe(seen[c]) for c in ["url", "source_scraper", "capture_id"]], "left_anti"
         )
-    except AnalysisException:
-        pass
     _append_rejects(rejects, rejects_path)
-    stored = read_history(spark, history_path)
     fresh = not_yet_ingested(pages.accepted_observations(judged), stored)
     return append_observations(spark, fresh, history_path)
 
@@ -155,6 +170,8 @@ def track_prices(
     run_date: dt.date = DEFAULT_RUN_DATE,
     chat_id: str = DEFAULT_CHAT_ID,
     summary_path: str | None = None,
+    layouts: dict[str, Layout] | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """The whole run: ingest, report every product of the updated history, and
     replace the outbox partition of ``run_date`` with one alert per product.
@@ -164,8 +181,11 @@ def track_prices(
     that is advanced by the rows appended since its last version, so a daily
     run reads only the new part of the history; without it the whole history
     is summarized.
+
+    A further shop takes part with its layout in ``layouts`` and watch targets
+    that name it, either stored or in ``targets``.
     """
-    ingest_prices(spark, tables_dir, history_path, rejects_path)
+    ingest_prices(spark, tables_dir, history_path, rejects_path, layouts, targets)
     history = read_history(spark, history_path)
     if history is None:
         history = spark.createDataFrame([], schemas.PRICE_HISTORY)
@@ -237,7 +257,7 @@ ALERT_OUTBOX_SQL = (
 def _page_title(html: str) -> tuple[str | None, str | None]:
     """Example code layout: the document title without its ' | shop' suffix, and
     the first price element of either built-in layout."""
-    from pricewatch.functions.html import Select, select_text
+    from pricewatch.functions.html import select_text
 
     title, _ = select_text(html, Layout(name="_title", title=Select(tag="title"), price=Select(tag="title")))
     if title is not None and " | " in title:
@@ -259,6 +279,23 @@ TITLE_TAG_LAYOUT = Layout(
 )
 
 
+# The class layout, but for a price element that may carry its two classes in any order and others among them.
+LOOSE_CLASS_LAYOUT = dataclasses.replace(
+    BUILTIN_LAYOUTS["class_layout"],
+    price=Select(tag="span", no_class=True, within=Select(tag="div", class_token="ps-dell-price ps-simplified")),
+)
+
+
+def layout_change_preview(
+    spark: SparkSession,
+    tables_dir: str,
+    present: Layout = BUILTIN_LAYOUTS["class_layout"],
+    proposed: Layout = LOOSE_CLASS_LAYOUT,
+) -> DataFrame:
+    """Every stored page that a changed layout would read differently, before it goes live."""
+    return pages.compare_layouts(watch_targets(spark, tables_dir), page_captures(spark, tables_dir), present, proposed)
+
+
 def apply_layout(targets: DataFrame, captures: DataFrame, layout: Layout) -> DataFrame:
     """Observation rows from the usable, distinct snapshots of every watched URL
     read with ``layout``: the same rows ``build_observations`` gives for the

@@ -13,7 +13,7 @@ from pricewatch.functions.ordering import time_id_key
 from pricewatch.functions.times import ntz_literal
 from pricewatch.operators.summary import status_expr, summarize_prices
 from pricewatch.plans.report import top_k
-from pricewatch.sources.tables import price_history
+from pricewatch.sources.tables import alert_log, price_history
 
 # Defaults: list sizes, the discount share and the two report moments.
 DEFAULT_TOP_OBSERVED = 10
@@ -268,3 +268,33 @@ SELECT 'price-alerts' AS chat_id, 'HTML' AS parse_mode, product_name,
        || chr(10) || '<b>R$' || CAST(current_price AS VARCHAR) || '</b>' || chr(10) || preco AS message,
        DATE '2026-01-01' AS run_date
 FROM news WHERE preco IS NOT NULL AND current_price IS NOT NULL"""
+
+
+OUTBOX_HISTORY_SQL = """
+SELECT run_date, product_name,
+       arg_max_null(chat_id, (attempted_at, attempt_id)) FILTER (error IS NULL) AS chat_id,
+       arg_max_null(message, (attempted_at, attempt_id)) FILTER (error IS NULL) AS message,
+       max(attempted_at) FILTER (error IS NULL) AS sent_at,
+       count(*) AS attempts, count(*) FILTER (error IS NULL) AS deliveries
+FROM alert_log GROUP BY run_date, product_name"""
+
+
+def delivered_alerts(log: DataFrame) -> DataFrame:
+    """One row for each run date and product of an attempt log: the last alert delivered, and how often it was tried.
+
+    An attempt without an error was delivered. If none was, chat, message and
+    time are NULL.
+    """
+    delivered = F.col("error").isNull()
+    sent = F.when(delivered, F.struct("attempted_at", "attempt_id", "chat_id", "message"))
+    return log.groupBy("run_date", "product_name").agg(
+        F.max(sent).alias("sent"), F.count("*").alias("attempts"), F.count_if(delivered).alias("deliveries")
+    ).select(
+        "run_date", "product_name", "sent.chat_id", "sent.message", F.col("sent.attempted_at").alias("sent_at"),
+        "attempts", "deliveries",
+    )
+
+
+def outbox_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was sent for every run date and product, and when."""
+    return delivered_alerts(alert_log(spark, tables_dir))

@@ -46,6 +46,30 @@ PRICE_HISTORY = T.StructType(
     ]
 )
 
+ALERT_LOG = T.StructType(
+    [
+        T.StructField("attempt_id", T.LongType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("chat_id", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("attempted_at", T.TimestampNTZType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+SHOP_OFFERS = T.StructType(
+    [
+        T.StructField("offer_id", T.LongType()),
+        T.StructField("seen_at", T.TimestampNTZType()),
+        T.StructField("shop", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("model_code", T.StringType()),
+        T.StructField("product_price", T.IntegerType()),
+    ]
+)
+
 # Observation columns in history order, without the id.
 OBSERVATION_COLUMNS = ["created_at", "product_name", "product_price", "url", "source_scraper"]
 HISTORY_COLUMNS = ["id"] + OBSERVATION_COLUMNS
@@ -58,6 +82,8 @@ TABLES = {
     "page_captures": PAGE_CAPTURES,
     "raw_extracts": RAW_EXTRACTS,
     "price_history": PRICE_HISTORY,
+    "alert_log": ALERT_LOG,
+    "shop_offers": SHOP_OFFERS,
 }
 
 # The two built-in page layouts; a watch target names one of them.

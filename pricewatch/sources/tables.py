@@ -93,6 +93,16 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_history")
 
 
+def alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attempts to send alerts."""
+    return read_table(spark, tables_dir, "alert_log")
+
+
+def shop_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offers seen at several shops."""
+    return read_table(spark, tables_dir, "shop_offers")
+
+
 def history_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored history row, repeats included, in the declared schema."""
     return price_history(spark, tables_dir)

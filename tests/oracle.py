@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["watch_targets", "page_captures", "raw_extracts", "price_history"]
+TABLES = ["watch_targets", "page_captures", "raw_extracts", "price_history", "alert_log", "shop_offers"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

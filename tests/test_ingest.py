@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewatch.functions.html import BUILTIN_LAYOUTS, select_text
+from pricewatch.operators.summary import build_report
 from pricewatch.plans import ingest, report, series
 from pricewatch.sources.history import read_history
 from pricewatch.streaming import captures as capture_stream
@@ -166,16 +167,39 @@ def _deliver(staged, files, source):
 def test_capture_stream_restart_gives_ingest_result(spark, tmp_dir):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     staged, files = _arrivals(spark, src, "page_captures", "capture_id", tmp_dir, 4)
-    source, out, ckpt = (os.path.join(tmp_dir, x) for x in ["src", "out", "ckpt"])
+    source, history, rejects, ckpt = (os.path.join(tmp_dir, x) for x in ["src", "history", "rejects", "ckpt"])
     targets = spark.read.parquet(os.path.join(src, "watch_targets.parquet"))
-    _deliver(staged, files[:2], source)
-    capture_stream.start_capture_ingest(spark, source, targets, out, ckpt, 1000, max_files_per_trigger=1).awaitTermination()
-    _deliver(staged, files[2:], source)
-    capture_stream.start_capture_ingest(spark, source, targets, out, ckpt, 1000, max_files_per_trigger=1).awaitTermination()
-    rows = capture_stream.ingested_history_rows(spark, out)
+    before = spark.read.parquet(os.path.join(src, "price_history.parquet"))
+    before.write.parquet(history)
+    last = before.agg({"id": "max"}).first()[0]
+    for part in (files[:2], files[2:]):
+        _deliver(staged, part, source)
+        capture_stream.start_capture_ingest(
+            spark, source, targets, history, rejects, ckpt, max_files_per_trigger=1
+        ).awaitTermination()
+    stored = read_history(spark, history)
+    rows = stored.where(F.col("id") > last)
     assert _rows(rows) == expected_observations(src)
-    assert rows.where("id <= 1000").count() == 0
-    assert rows.select("id").distinct().count() == rows.count()
+    assert stored.select("id").distinct().count() == stored.count() == before.count() + rows.count()
+    # The reports read the streamed rows like any others.
+    assert build_report(stored).count() >= build_report(before).count()
+
+
+def test_replayed_batch_appends_what_is_missing(spark, tmp_dir, sf0001):
+    history, rejects, notes = (os.path.join(tmp_dir, x) for x in ["history", "rejects", "notes"])
+    judged = ingest.judged_captures(spark, sf0001).where("capture_id IS NOT NULL")
+    capture_stream.append_batch(judged, 0, history, rejects, notes)
+    first, refused = _rows(read_history(spark, history)), spark.read.parquet(rejects).count()
+    files = sorted(f for f in os.listdir(history) if f.endswith(".parquet"))
+    # The batch runs again whole, and after a stop that left only some of its files.
+    capture_stream.append_batch(judged, 0, history, rejects, notes)
+    assert _rows(read_history(spark, history)) == first
+    part = os.path.join(tmp_dir, "part")
+    _deliver(history, files[:1], part)
+    capture_stream.append_batch(judged, 0, part, rejects, notes)
+    stored = read_history(spark, part)
+    assert _rows(stored) == first and stored.select("id").distinct().count() == stored.count()
+    assert spark.read.parquet(rejects).count() == refused
 
 
 def test_summary_stream_restart_gives_summary(spark, tmp_dir, sf001):
@@ -262,15 +286,16 @@ def test_track_prices_from_stored_summary(spark, tmp_dir, sf001):
 def test_capture_stream_drops_copies_arriving_later(spark, tmp_dir):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     caps = spark.read.parquet(os.path.join(src, "page_captures.parquet"))
-    source, out, ckpt = (os.path.join(tmp_dir, x) for x in ["src", "out", "ckpt"])
+    source, history, rejects, ckpt = (os.path.join(tmp_dir, x) for x in ["src", "history", "rejects", "ckpt"])
     targets = spark.read.parquet(os.path.join(src, "watch_targets.parquet"))
     caps.write.parquet(os.path.join(source, "first"))
-    capture_stream.start_capture_ingest(spark, os.path.join(source, "*"), targets, out, ckpt, 0).awaitTermination()
+    places = os.path.join(source, "*"), targets, history, rejects, ckpt
+    capture_stream.start_capture_ingest(spark, *places).awaitTermination()
     # A later delivery repeats every capture already seen.
     caps.write.parquet(os.path.join(source, "again"))
-    query = capture_stream.start_capture_ingest(spark, os.path.join(source, "*"), targets, out, ckpt, 0)
+    query = capture_stream.start_capture_ingest(spark, *places)
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == caps.count()
-    rows = capture_stream.ingested_history_rows(spark, out)
+    rows = read_history(spark, history)
     assert _rows(rows) == expected_observations(src)
     assert rows.select("id").distinct().count() == rows.count()

@@ -152,10 +152,32 @@ def test_text_nodes_of_a_title_are_those_of_a_browser(body, title):
     [
         ('<span id="productTitle"/>Kindle</span> fim', "Kindle"),
         ('<template><i id="productTitle">Antigo</i></template><i id="productTitle">Kindle</i> fim', "Kindle"),
-        ('<p><span id="productTitle">Kindle<div> 11</span> preto</div></span> fim</p>', "Kindle 11 preto"),
+        ('<div><span id="productTitle">Kindle<div> 11</span> preto</div></span> fim</div>', "Kindle 11 preto"),
+        # A block ends an open paragraph with all inside it.
+        ('<p><span id="productTitle">Kindle<div> 11</span> preto</div></span> fim</p>', "Kindle"),
         ('<div id="productTitle">Kindle<table><tr><td></div> 11</td></tr></table></div> fim', "Kindle 11"),
         ('<script/>var x = "<i id=productTitle>Antigo</i>"</script><i id="productTitle">Kindle</i>', "Kindle"),
     ],
 )
 def test_elements_open_and_close_as_in_a_browser(page, title):
     assert select_text(page, ID_LAYOUT)[0] == title
+
+
+@pytest.mark.parametrize(
+    "page, title, price",
+    [
+        ('<table><tr><td id="productTitle">TV 50<td class="a-price-whole">2.899<td>12 x 241</table>', "TV 50", "2.899"),
+        ('<table><tr><th class="a-price-whole">99<tr><td>12 x 9<table><tr><td>1</table></table>', None, "99"),
+        ('<table><tr><td class="a-price-whole">7<table><tr><td>8</table>9<td>10</table>', None, "789"),
+        ('<ul><li id="productTitle">TV 50<li>Frete <b class="a-price-whole">5</b></ul>', "TV 50", "5"),
+        ('<ul><li id="productTitle">TV<ul><li>50<li>4K</ul> preta<li>Frete</ul>', "TV504K preta", None),
+        ('<p id="productTitle">TV <b>50</b><p class="a-price-whole">10<div>fim</div>', "TV 50", "10"),
+        ('<p id="productTitle">TV <button>50<p>4K</p></button> preta<h2>fim</h2>', "TV 504K preta", None),
+        ('<p id="productTitle">TV<table><tr><td>50</table>', "TV50", None),
+        ('<!DOCTYPE html><p id="productTitle">TV<table><tr><td>50</table>', "TV", None),
+        ('<dl><dt id="productTitle">TV<dd class="a-price-whole">10<dt>fim</dl>', "TV", "10"),
+        ('<select><option id="productTitle">TV<option class="a-price-whole">10<option>11</select>', "TV", "10"),
+    ],
+)
+def test_optional_end_tags_end_where_the_next_element_begins(page, title, price):
+    assert select_text(page, ID_LAYOUT) == (title, price)
