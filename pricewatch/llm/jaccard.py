@@ -20,9 +20,12 @@ How links are found without comparing every pair:
    sorted shingle arrays.
 
 Each set is first compared with one other only, the smallest member of its
-tiles that passes the bound. Pairs inside a component need no further work, so a second comparison covers just the pairs
-of a tile that still lie in different components. Groups of near copies thus
-cost about one comparison per member, not one per pair.
+tiles that passes the bound. Pairs inside a component need no further work, so
+a second comparison covers just the pairs of a tile that still lie in different
+components: sets outside the component of the tile's smallest member against
+all others. Groups of near copies thus cost about one comparison per member, not
+one per pair. Tiles carry ids, sizes and most of each bitmap; whole
+bitmaps are attached to the distinct pairs that are left.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ from pricewatch.operators.components import connected_components
 from pricewatch.session import ship_code
 
 BITMAP_WORDS = 32  # 64-bit words of a bitmap signature
+TILE_WORDS = 24  # words of it that tiles carry
 BAND_GROWTH = 4  # sizes of one band differ by less than this factor
 CELL_BITS = 14  # shingles are counted in this many bits of their hash, which bounds the table of counts
 SECOND_SEED = np.uint64(0x94D049BB133111EB)  # makes the second set hash independent of the first
@@ -224,21 +228,18 @@ def _similar(overlap, left, right, numerator: int, denominator: int):
     return denominator * overlap >= numerator * (left + right - overlap)
 
 
-def _bound(numerator: int, denominator: int):
+def _bound(numerator: int, denominator: int, words: int = BITMAP_WORDS):
     """Join condition: sizes and bitmaps of ``a`` and ``b`` allow a large enough overlap.
 
-    A quarter of the bitmap is compared first; it settles most unlike pairs.
+    Every bit set on one side only stands for a shingle that the other side
+    lacks, and linked sets have few of those. ``words`` are compared. Each
+    appears once in the expression, so that the code Spark makes of it stays
+    small enough for the JVM to compile.
     """
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-
-    def overlap(words: int):
-        only_a = sum(F.bit_count(F.col(f"a.bits{k}").bitwiseAND(F.bitwise_not(f"b.bits{k}"))) for k in range(words))
-        only_b = sum(F.bit_count(F.col(f"b.bits{k}").bitwiseAND(F.bitwise_not(f"a.bits{k}"))) for k in range(words))
-        return F.least(a - only_a, b - only_b)
-
-    bounds = (F.least(a, b), overlap(BITMAP_WORDS // 4), overlap(BITMAP_WORDS))
-    likely = [_similar(bound, a, b, numerator, denominator) for bound in bounds]
-    return likely[0] & likely[1] & likely[2]
+    differing = sum(F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(words))
+    most = numerator + denominator
+    return (most * F.least(a, b) >= numerator * (a + b)) & (most * differing <= (denominator - numerator) * (a + b))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, n: int, numerator: int, denominator: int):
@@ -295,7 +296,8 @@ def jaccard_components(
     # All rows of a class agree on every column but the id.
     classes = stored(signed.join(named, ["set_a", "set_b", "id"]).dropDuplicates(["id"]).drop("set_b"))
 
-    tiles = classes.select(F.explode("tiles").alias("tile"), "id")
+    # Dealt out by tile once, for both the centers and the join with them.
+    tiles = classes.select(F.explode("tiles").alias("tile"), "id").repartition("tile")
     centers = tiles.groupBy("tile").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
     shared = stored(tiles.join(centers.select("tile", "center"), "tile"))
     sketch = classes.drop("set_a", "tiles")
@@ -316,19 +318,28 @@ def jaccard_components(
     labelled = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
         "tile", "id", F.coalesce("component", "id").alias("component")
     )
-    mixed = labelled.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_tiles = stored(labelled.join(mixed.select("tile"), "tile", "left_semi").join(sketch, "id"))
-    rest = (
-        open_tiles.alias("a")
+    mixed = labelled.groupBy("tile").agg(F.min("component").alias("main"), F.max("component").alias("y")).where("main < y")
+    short = sketch.select("id", "n_shingles", *(f"bits{k}" for k in range(TILE_WORDS)))
+    open_tiles = stored(labelled.join(mixed.drop("y"), "tile").join(short, "id"))
+    left, right = F.col("a.id"), F.col("b.id")
+    likely = stored(
+        open_tiles.where("component <> main").alias("a")
         .join(
             open_tiles.alias("b"),
             (F.col("a.tile") == F.col("b.tile"))
-            & (F.col("a.id") < F.col("b.id"))
             & (F.col("a.component") != F.col("b.component"))
-            & _bound(numerator, denominator),
+            & ((F.col("b.component") == F.col("b.main")) | (left < right))
+            & _bound(numerator, denominator, TILE_WORDS),
         )
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .select(F.least(left, right).alias("x"), F.greatest(left, right).alias("y"))
         .distinct()
+    )
+    rest = (
+        likely.alias("p")
+        .join(sketch.alias("a"), F.col("p.x") == left)
+        .join(sketch.alias("b"), F.col("p.y") == right)
+        .where(_bound(numerator, denominator))
+        .select(left.alias("a"), right.alias("b"))
         .join(stars, ["a", "b"], "left_anti")
     )
     more = _linked(stored(rest), texts, classes, n, numerator, denominator)

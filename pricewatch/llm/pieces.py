@@ -32,7 +32,8 @@ from pricewatch.session import ship_code
 MARKER = "▁"  # stands for a space inside a piece
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # kinds of piece in a model file
 UNKNOWN_PENALTY = 10.0  # an unknown character scores this much less than the worst piece
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+SLICE_PIECES = 1 << 18  # pieces decoded at a time
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -274,7 +275,13 @@ def decoder(spark: SparkSession, model_path: str):
     def decode(column: pa.Array) -> pa.Array:
         sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         bounds = np.concatenate(([0], np.cumsum(sizes)))
-        return pa.array(decode_pieces(shared.value, column.flatten().to_numpy(zero_copy_only=False), bounds), pa.string())
+        pieces, texts, row = column.flatten().to_numpy(zero_copy_only=False), [], 0
+        while row < len(sizes):
+            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_PIECES, side="right")) - 1)
+            part = bounds[row : stop + 1]
+            texts.append(pa.array(decode_pieces(shared.value, pieces[part[0] : part[-1]], part - part[0]), pa.string()))
+            row = stop
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     decode.__annotations__ = {"column": pa.Array, "return": pa.Array}
     udf = F.arrow_udf(decode, StringType())
