@@ -46,7 +46,7 @@ from pricewatch.session import ship_code
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MARKER = "▁"  # stands for a space inside a piece
-SLICE_BYTES = 1 << 20  # longer slices repeat more of their stretches, but take more memory
+SLICE_BYTES = 1 << 19  # longer slices repeat more of their stretches, but take more memory
 
 
 @dataclass

@@ -242,6 +242,18 @@ def _bound(numerator: int, denominator: int, words: int = BITMAP_WORDS):
     return (most * F.least(a, b) >= numerator * (a + b)) & (most * differing <= (denominator - numerator) * (a + b))
 
 
+def _least_tiles(numerator: int, denominator: int):
+    """How many tiles linked sets of the sizes ``small`` and ``large`` share, at least.
+
+    The k-th rarest shingle that both hold comes in each set behind k - 1
+    others that both hold and behind those that the other set lacks. Linked
+    sets lack few, so many of their common shingles are among the rarest ones
+    that make tiles. Long texts that share some shingles by chance fail this.
+    """
+    overlap = F.ceil(numerator * (F.col("small") + F.col("large")) / F.lit(numerator + denominator))
+    return overlap - F.ceil(numerator * F.col("large") / F.lit(denominator)) + 1
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, n: int, numerator: int, denominator: int):
     """The pairs ``(a, b)`` whose exact similarity reaches the threshold."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -331,8 +343,16 @@ def jaccard_components(
             & ((F.col("b.component") == F.col("b.main")) | (left < right))
             & _bound(numerator, denominator, TILE_WORDS),
         )
-        .select(F.least(left, right).alias("x"), F.greatest(left, right).alias("y"))
-        .distinct()
+        .select(
+            F.least(left, right).alias("x"),
+            F.greatest(left, right).alias("y"),
+            F.least("a.n_shingles", "b.n_shingles").alias("small"),
+            F.greatest("a.n_shingles", "b.n_shingles").alias("large"),
+        )
+        .groupBy("x", "y", "small", "large")
+        .agg(F.count("*").alias("tiles"))
+        .where(F.col("tiles") >= _least_tiles(numerator, denominator))
+        .select("x", "y")
     )
     rest = (
         likely.alias("p")
