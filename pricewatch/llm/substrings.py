@@ -7,16 +7,20 @@ hash among its grams of ``GRAM`` bytes. Equal strings have equal anchors, so
 each anchor can be settled on its own, and a string whose anchor occurs in one
 document only is no duplicate.
 
-Neighbouring strings with one anchor travel as one piece of text. Inside a
-shared passage these pieces are equal, and grouping them settles most repeats
-before anything is compared, so many copies cost little. Strings that different
-pieces of an anchor share, mostly at the edges of passages, are found through
-merged Burrows-Wheeler transforms (see ``bwt``), whose repeated intervals name
-the first document that holds each string.
+Neighbouring strings with one anchor form one piece of text. Inside a shared
+passage these pieces are equal, and grouping their hashes settles most repeats
+before any text is moved, so many copies cost little. Only where an anchor has
+different pieces are their bytes compared: strings that such pieces share, mostly
+at the edges of passages, are found through merged Burrows-Wheeler transforms
+(see ``bwt``), whose repeated intervals name the first document that holds each
+string.
 
 A line that very many documents share gives each of them another piece, as the
 text around it differs. Pieces of such an anchor do not fit one task. They are
-cut into their strings of ``n`` bytes, which are grouped by their bytes.
+cut into their strings of ``n`` bytes, which are grouped by hashes.
+
+Rows that share an id but not a text are told apart by a hash of the text, their
+*mark*. It is 0 for all other rows.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.bwt import repeated_blocks
@@ -117,7 +121,7 @@ def _pieces(n: int, with_kept: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in text_slices(batch.column(1)):
-                ids, texts, alone = batch.slice(first, last - first).columns
+                ids, texts, mark, alone = batch.slice(first, last - first).columns
                 data, bounds = texts_of(texts, 0, last - first)
                 start, text, anchor = _windows(data, bounds, n)
                 numbers, owner = list_values(alone.cast(pa.list_(pa.int64())))
@@ -143,7 +147,7 @@ def _pieces(n: int, with_kept: bool):
                 )
                 settled = _results(data, bounds, np.zeros(len(data), bool), with_kept)
                 yield pa.RecordBatch.from_pydict(
-                    {"id": ids, "text": only(texts, busy), "pieces": pa.ListArray.from_arrays(per_text, pieces)}
+                    {"id": ids, "mark": mark, "text": only(texts, busy), "pieces": pa.ListArray.from_arrays(per_text, pieces)}
                     | {name: only(values, ~busy) for name, values in settled.items()}
                 )
 
@@ -158,9 +162,8 @@ def _owners(n: int):
         anchor, at = (rows.column(k).to_numpy() for k in (0, 2))
         bounds, data = string_offsets(rows.column(3).chunk(0))
         size = np.diff(bounds)
-        # Rank of (id, at): the first of equal strings is the smallest.
-        rank = np.empty(len(rows), np.int64)
-        rank[pc.sort_indices(rows, [("id", "ascending"), ("at", "ascending")]).to_numpy()] = np.arange(len(rows))
+        # Rows that share an id own their equal strings together.
+        rank = pc.rank(rows.column(1).chunk(0), tiebreaker="dense").to_numpy().astype(np.int64)
         _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(members[group] > 1)  # a piece alone with its anchor has nothing to merge with
         owned = np.concatenate((np.ones(size.sum(), bool), [True]))
@@ -169,15 +172,15 @@ def _owners(n: int):
         if len(shared):
             string, offset, block = repeated_blocks(data, bounds[:-1][shared], size[shared], n)
             string = shared[string]
-            best = np.full(block.max(initial=0) + 1, len(rows))
+            best = np.full(block.max(initial=0) + 1, len(rows) + 1)
             np.minimum.at(best, block, rank[string])
             lost = best[block] != rank[string]
             owned[origin[string[lost]] + offset[lost]] = False
         begin, end = ranges(owned[:-1])
         row = np.searchsorted(origin, begin, side="right") - 1
-        ids = rows.column(1).chunk(0).take(pa.array(row))
+        ids, marks = (rows.column(k).chunk(0).take(pa.array(row)) for k in (1, 4))
         begin, end = (pa.array(at[row] + x - origin[row]) for x in (begin, end))
-        return pa.RecordBatch.from_arrays([ids, begin, end], ["id", "begin", "end"])
+        return pa.RecordBatch.from_arrays([ids, marks, begin, end], ["id", "mark", "begin", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -198,14 +201,24 @@ def _owners(n: int):
     return run
 
 
-def _string_owners(firsts: DataFrame, n: int) -> DataFrame:
+def _string_owners(pieces: DataFrame, n: int) -> DataFrame:
     """What ``_owners`` finds, from the strings of the pieces one by one; no group of them is ever held."""
-    strings = firsts.select("first", "piece", F.explode(F.sequence(F.lit(0), F.length("piece") - n)).alias("shift"))
+    shifted = pieces.select("*", F.explode(F.sequence(F.lit(0), F.length("piece") - n)).alias("shift"))
+    strings = shifted.selectExpr("anchor", "id", "mark", "at + shift AS at", f"substring(piece, shift + 1, {n}) AS string")
+    firsts = _first_places(strings, "string")
+    lowest = F.min("id").over(Window.partitionBy("anchor", "hash", "check"))
     return (
-        strings.selectExpr("first.id", "first.at + shift AS at", f"substring(piece, shift + 1, {n}) AS string")
-        .groupBy("string")
-        .agg(F.min(F.struct("id", "at")).alias("first"))
-        .selectExpr("first.id", "first.at AS begin", "first.at + 1 AS end")
+        firsts.withColumn("lowest", lowest)
+        .where("id = lowest")
+        .selectExpr("id", "mark", "at AS begin", "at + 1 AS end")
+    )
+
+
+def _first_places(places: DataFrame, content: str, *also: str) -> DataFrame:
+    """The row of smallest id for each content of an anchor, and for each mark; contents are compared by 96 bits of hashes."""
+    hashed = places.withColumns({"hash": F.xxhash64(content), "check": F.hash(content)})
+    return hashed.groupBy("anchor", "hash", "check", "mark", *also).agg(
+        F.min_by("at", "id").alias("at"), F.min("id").alias("id")
     )
 
 
@@ -260,51 +273,73 @@ def remove_repeated_strings(
         .where("texts = 1")
     )
     # Numbers mean something in one text only. Rows that share an id go without them and keep all candidates.
-    repeated = texts.groupBy("id").count().where("count > 1")
+    repeated = texts.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id")
+    numbers = alone.groupBy("id").agg(F.collect_list("number").alias("alone")).join(repeated, "id", "left_anti")
     lists = stored(
-        alone.groupBy("id").agg(F.collect_list("number").alias("alone")).join(repeated, "id", "left_anti"), "substrings"
+        numbers.withColumn("shared", F.lit(False)).unionByName(
+            repeated.select("id", F.lit(None).cast("array<int>").alias("alone"), F.lit(True).alias("shared"))
+        ),
+        "substrings",
     )
+    mark = F.when(F.col("shared"), F.xxhash64("text")).otherwise(0).alias("mark")
     work = stored(
-        texts.join(lists, "id", "left").mapInArrow(
+        texts.join(lists, "id", "left")
+        .select("id", "text", mark, "alone")
+        .mapInArrow(
             _pieces(n, with_kept),
-            f"id {id_type}, text binary, pieces array<struct<anchor:long,at:long,size:long>>, {results}",
+            f"id {id_type}, mark long, text binary, pieces array<struct<anchor:long,at:long,size:long>>, {results}",
         ),
         "substrings",
     )
-    # Pieces overlap, so only their places are stored; their bytes are cut from the text on the way to the shuffle.
-    places = work.where("text IS NOT NULL AND id IS NOT NULL").select("id", "text", F.explode("pieces").alias("p"))
-    pieces = places.selectExpr(
-        "id", "p.anchor", "p.at", "substring(text, CAST(p.at + 1 AS INT), CAST(p.size AS INT)) AS piece"
+    busy = work.where("text IS NOT NULL")
+    # Pieces overlap, so only their places are stored and shuffled; their bytes are read from the text.
+    piece = "substring(text, CAST(p.at + 1 AS INT), CAST(p.size AS INT)) AS piece"
+    places = busy.where("id IS NOT NULL").select("id", "mark", "text", F.explode("pieces").alias("p"))
+    firsts = _first_places(places.selectExpr("id", "mark", "p.*", piece), "piece", "size")
+    rivals = firsts.groupBy("anchor").agg(F.count("*").alias("pieces"), F.sum("size").alias("bytes"))
+    firsts = stored(firsts.join(rivals, "anchor").drop("hash", "check"), "substrings")
+    # Bytes are needed only where an anchor has different pieces.
+    wanted = (
+        firsts.where("pieces > 1")
+        .withColumn("large", F.col("bytes") > ANCHOR_BYTES)
+        .groupBy("id", "mark")
+        .agg(F.collect_list(F.struct("anchor", "at", "size", "large")).alias("wanted"))
+    )
+    pieces = stored(
+        busy.select("id", "mark", "text")
+        .join(wanted, ["id", "mark"])
+        .select("id", "mark", "text", F.explode("wanted").alias("p"))
+        .selectExpr("p.anchor", "id", "p.at", piece, "mark", "p.large"),
+        "substrings",
     )
     # A fixed number of partitions: comparing pieces takes more time than their few bytes suggest.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Equal pieces combine before the shuffle, so a passage with very many copies stays small.
-    firsts = pieces.groupBy("anchor", "piece").agg(F.min(F.struct("id", "at")).alias("first"))
-    # At most one anchor for every ANCHOR_BYTES of pieces, so the list is small.
-    sizes = work.select(F.explode("pieces").alias("p")).groupBy("p.anchor").agg(F.sum("p.size").alias("size"))
-    large = F.broadcast(stored(sizes.where(F.col("size") > ANCHOR_BYTES).select("anchor"), "substrings"))
     merged = (
-        firsts.join(large, "anchor", "left_anti")
-        .select("anchor", "first.id", "first.at", "piece")
+        pieces.where("NOT large")
+        .drop("large")
         .repartition(parts, "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_owners(n), f"id {id_type}, begin long, end long")
+        .mapInArrow(_owners(n), f"id {id_type}, mark long, begin long, end long")
     )
     # Stored, so that the pieces' shuffle files are gone before the texts are shuffled.
     owners = stored(
-        merged.unionByName(_string_owners(firsts.join(large, "anchor", "left_semi"), n))
-        .groupBy("id")
+        firsts.where("pieces = 1")
+        .selectExpr("id", "mark", "at AS begin", f"at + size - {n} + 1 AS end")
+        .unionByName(merged)
+        .unionByName(_string_owners(pieces.where("large"), n))
+        .groupBy("id", "mark")
         .agg(F.collect_list(F.struct("begin", "end")).alias("own")),
         "substrings",
     )
-    busy = work.where("text IS NOT NULL").select(
+    busy = busy.select(
         "id",
+        "mark",
         "text",
         F.transform("pieces", lambda p: p["at"]).alias("froms"),
         F.transform("pieces", lambda p: p["at"] + p["size"] - n + 1).alias("untils"),
     )
     last = (
-        busy.join(owners, "id", "left")
+        busy.join(owners, ["id", "mark"], "left")
         .select("id", "text", "froms", "untils", "own.begin", "own.end")
         .mapInArrow(_remove(n, with_kept), f"id {id_type}, {results}")
     )
