@@ -41,8 +41,10 @@ class Shard:
         def step(places: np.ndarray, by: int) -> np.ndarray:
             return first[string[places]] + (offset[places] + by) % loop[string[places]]
 
-        every = np.arange(len(codes))
-        keys = np.stack([codes[step(every, k)] for k in range(depth)], axis=1)
+        ahead, symbols = step(np.arange(len(codes)), 1), [codes]
+        while len(symbols) < depth:
+            symbols.append(symbols[-1][ahead])
+        keys = np.stack(symbols, axis=1)
         order = np.argsort(np.ascontiguousarray(keys).view(f"S{depth}").ravel(), kind="stable")
         before = step(order, -2)
         self.first_symbol = codes[order]
