@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.llm.bwt import repeated_blocks
-from pricewatch.llm.tables import stored
+from pricewatch.llm.tables import discard, stored
 from pricewatch.llm.text import (
     BYTE_VALUES,
     cover,
@@ -59,15 +59,20 @@ MERGE_BYTES = 1 << 18  # pieces are merged in groups of whole anchors of about t
 ANCHOR_BYTES = 1 << 20  # an anchor with more bytes of pieces is not merged in one task
 
 
+def _strings(bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and text of every string of ``n`` bytes inside one text."""
+    count = max(int(bounds[-1]) - n + 1, 0)
+    start, text = np.arange(count), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
+    inside = start + n <= bounds[text + 1]
+    return start[inside], text[inside]
+
+
 def _windows(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, text and anchor of every string of ``n`` bytes inside one text."""
-    gram, count = min(GRAM, n), max(len(data) - n + 1, 0)
-    sums, start = prefix_hashes(BYTE_VALUES[data]), np.arange(count)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
+    gram, (start, text) = min(GRAM, n), _strings(bounds, n)
     grams = np.arange(max(len(data) - gram + 1, 0))
-    anchor = window_minimum(hash_between(sums, grams, grams + gram), n - gram + 1)
-    inside = start + n <= bounds[text + 1]
-    return start[inside], text[inside], anchor[inside]
+    hashes = hash_between(prefix_hashes(BYTE_VALUES[data]), grams, grams + gram)
+    return start, text, window_minimum(hashes, n - gram + 1)[start]
 
 
 def _numbered(text: np.ndarray, anchor: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,7 +235,7 @@ def _remove(n: int, with_kept: bool):
             for first, last in text_slices(batch.column(1)):
                 ids, texts, froms, sizes, begins, ends = batch.slice(first, last - first).columns
                 data, bounds = texts_of(texts, 0, last - first)
-                start, text, _ = _windows(data, bounds, n)
+                start, text = _strings(bounds, n)
 
                 def inside(low: pa.Array, high: pa.Array, start=start, bounds=bounds, length=len(data)) -> np.ndarray:
                     low, owner = list_values(low)
@@ -291,6 +296,7 @@ def remove_repeated_strings(
         ),
         "substrings",
     )
+    discard(lists)
     busy = work.where("text IS NOT NULL")
     # Pieces overlap, so only their places are stored and shuffled; their bytes are read from the text.
     piece = "substring(text, CAST(p.at + 1 AS INT), CAST(p.size AS INT)) AS piece"
@@ -331,6 +337,7 @@ def remove_repeated_strings(
         .agg(F.collect_list(F.struct("begin", "end")).alias("own")),
         "substrings",
     )
+    discard(firsts, pieces)
     busy = busy.select(
         "id",
         "mark",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from pricewatch.session import new_work_dir
 # when the driver happens to collect its garbage.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables written by ``stored``
+
 
 def stored(df: DataFrame, purpose: str = "corpus") -> DataFrame:
     """Write ``df`` as Parquet to the shared work folder and read it back.
@@ -29,7 +33,17 @@ def stored(df: DataFrame, purpose: str = "corpus") -> DataFrame:
             spark.conf.unset(CLEANUP)
         else:
             spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote in this session, once every step that reads them has been stored too."""
+    for table in tables:
+        jvm, folder = table.sparkSession._jvm, _FOLDERS.pop(table)
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_and_rest(docs: DataFrame, text_col: str, taken: list[str], keep: list[str] | None = None):
