@@ -79,7 +79,8 @@ def fit_rules(labelled: DataFrame, text_col: str, label_col: str) -> tuple[float
     rows = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("double").alias("label"), *(column.alias(name) for name, column in statistics.items())
     )
-    rows = stored(rows.coalesce(8), "quality")
+    # Few rows come out of a scan of any size. Put together only once they are stored, they do not narrow the scan.
+    rows = stored(rows, "quality").coalesce(8)
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     good, bad = counts.get(1.0, 0), counts.get(0.0, 0)
     if not good or not bad:
