@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from pricewatch.llm.tables import stored
 from pricewatch.llm.text import LOWER, mix, text_slices, texts_of
 from pricewatch.session import ship_code
 
@@ -34,6 +35,7 @@ LEAST_CONFIDENCE = 0.5
 FOREIGN_TRIPLETS = 0.2  # share of a text's triplets that may be of no language, such as names and codes
 UNKNOWN_SHARE = 0.01  # share of texts expected to be in none of the declared languages
 UNKNOWN = "und"
+BUSY_HOSTS = 10_000  # a host with more than one in so many rows is busy, so there are fewer busy ones than this
 
 
 def declared_code(column: Column) -> Column:
@@ -140,17 +142,15 @@ def identify_language(
     models /= models.sum(axis=1, keepdims=True)
     models = np.log((1 - FOREIGN_TRIPLETS) * models + FOREIGN_TRIPLETS / BUCKETS)
     models = np.vstack((models, np.full(BUCKETS, -np.log(BUCKETS))))  # the last one is for unknown languages
-    scored = rows.mapInArrow(
-        _likelihoods(spark.sparkContext.broadcast(models)),
-        StructType(rows.schema.fields[:]).add("triplets", "long").add("likelihood", ArrayType(DoubleType())),
-    )
-
     seen = F.array(*(F.count(F.when(F.col("code") == code, 1)).cast("double") for code in languages))
-    total = rows.agg(seen.alias("seen")).first()["seen"]
+    total, size = rows.agg(seen.alias("seen"), F.count("*")).first()
     overall = F.array(*(F.lit((n + 1) / (sum(total) + len(total))) for n in total))
     by_suffix = rows.groupBy("suffix").agg(seen.alias("seen")).select("suffix", _smoothed("seen", overall).alias("wider"))
-    by_host = rows.groupBy("host", "suffix").agg(seen.alias("seen"))
-    priors = by_host.join(by_suffix, "suffix").select("host", "suffix", _smoothed("seen", F.col("wider")).alias("prior"))
+    by_host = rows.groupBy("host", "suffix").agg(seen.alias("seen"), F.count("*").alias("rows"))
+    priors = by_host.join(by_suffix, "suffix").select(
+        "host", "suffix", (F.col("rows") * BUSY_HOSTS > size).alias("busy"), _smoothed("seen", F.col("wider")).alias("prior")
+    )
+    scored = _with_priors(rows, stored(priors, "language"), spark.sparkContext.broadcast(models))
 
     names = F.array(*(F.lit(code) for code in [*languages, UNKNOWN]))
     wrong = (1 - DECLARED_RIGHT) / max(len(languages) - 1, 1)
@@ -170,8 +170,7 @@ def identify_language(
     letters = F.col("triplets") > 0
     accepted = (F.col("language") != UNKNOWN) & (F.col("confidence") >= LEAST_CONFIDENCE)
     return (
-        scored.join(priors, ["host", "suffix"])
-        .select("row", "triplets", evidence.alias("evidence"))
+        scored.select("row", "triplets", evidence.alias("evidence"))
         .select(
             "row",
             F.when(letters, names[F.array_position("evidence", best).cast("int") - 1]).otherwise(UNKNOWN).alias("language"),
@@ -181,6 +180,26 @@ def identify_language(
     )
 
 
+def _with_priors(rows: DataFrame, priors: DataFrame, models) -> DataFrame:
+    """``rows`` with the likelihoods of their texts and the prior of their host.
+
+    Priors of busy hosts are broadcast, so their texts stay where they are.
+    Only texts of other hosts are shuffled, and no such host fills a task.
+    """
+    keys = ["host", "suffix"]
+
+    def scored(part: DataFrame) -> DataFrame:
+        schema = StructType(part.schema.fields[:]).add("triplets", "long").add("likelihood", ArrayType(DoubleType()))
+        return part.mapInArrow(_likelihoods(models), schema)
+
+    busy, others = F.broadcast(priors.where("busy").drop("busy")), priors.where("NOT busy").drop("busy")
+    known = scored(rows.join(busy, keys).select(*rows.columns, "prior"))
+    if others.isEmpty():
+        return known
+    rest = scored(rows.join(busy, keys, "left_anti").select(*rows.columns)).join(others, keys)
+    return known.unionByName(rest)
+
+
 def _sum(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda a, b: a + b)
 
