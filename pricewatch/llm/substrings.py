@@ -150,9 +150,20 @@ def _pieces(n: int, with_kept: bool):
                     ],
                     ["anchor", "at", "size"],
                 )
+                # Neighbouring pieces make one run of candidate strings.
+                until = end - n + 1
+                opens = np.ones(len(begin), bool)
+                opens[1:] = (text[1:] != text[:-1]) | (begin[1:] != until[:-1])
+                closes = np.append(opens[1:], True)[: len(begin)]
+                shift = bounds[text[opens]]
+                runs = pa.StructArray.from_arrays(
+                    [pa.array(begin[opens] - shift), pa.array(until[closes] - shift)], ["begin", "end"]
+                )
+                per_run = pa.array(np.searchsorted(text[opens], np.arange(last - first + 1)).astype(np.int32))
                 settled = _results(data, bounds, np.zeros(len(data), bool), with_kept)
                 yield pa.RecordBatch.from_pydict(
                     {"id": ids, "mark": mark, "text": only(texts, busy), "pieces": pa.ListArray.from_arrays(per_text, pieces)}
+                    | {"runs": pa.ListArray.from_arrays(per_run, runs)}
                     | {name: only(values, ~busy) for name, values in settled.items()}
                 )
 
@@ -292,7 +303,8 @@ def remove_repeated_strings(
         .select("id", "text", mark, "alone")
         .mapInArrow(
             _pieces(n, with_kept),
-            f"id {id_type}, mark long, text binary, pieces array<struct<anchor:long,at:long,size:long>>, {results}",
+            f"id {id_type}, mark long, text binary, pieces array<struct<anchor:long,at:long,size:long>>, "
+            f"runs array<struct<begin:long,end:long>>, {results}",
         ),
         "substrings",
     )
@@ -338,13 +350,7 @@ def remove_repeated_strings(
         "substrings",
     )
     discard(firsts, pieces)
-    busy = busy.select(
-        "id",
-        "mark",
-        "text",
-        F.transform("pieces", lambda p: p["at"]).alias("froms"),
-        F.transform("pieces", lambda p: p["at"] + p["size"] - n + 1).alias("untils"),
-    )
+    busy = busy.selectExpr("id", "mark", "text", "runs.begin AS froms", "runs.end AS untils")
     last = (
         busy.join(owners, ["id", "mark"], "left")
         .select("id", "text", "froms", "untils", "own.begin", "own.end")
