@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 
@@ -166,7 +167,14 @@ class _Done(Exception):
     pass
 
 
+def first_attributes(attrs: list[tuple[str, str | None]]) -> dict[str, str | None]:
+    """Attributes by name; of repeated ones the first counts."""
+    return dict(reversed(attrs))
+
+
 class _Walker(HTMLParser):
+    whole_page = False  # whether to read on when all selections are done
+
     def __init__(self, selects: list[Select]):
         super().__init__(convert_charrefs=True)
         self.targets: list[_Target] = []
@@ -216,7 +224,7 @@ class _Walker(HTMLParser):
             self._end_implied({"p"}, PARAGRAPH_BARRIER)
         if tag in _HEADINGS and self.stack and self.stack[-1][0] in _HEADINGS:
             self._close(len(self.stack) - 1)
-        attr_map = {k: v for k, v in attrs}
+        attr_map = first_attributes(attrs)
         opened = []
         for i, t in enumerate(self.targets):
             if t.state != "waiting" or self.template_depth:
@@ -268,7 +276,7 @@ class _Walker(HTMLParser):
         for t in self.targets:
             if t.state == "waiting" and t.parent is not None and self.targets[t.parent].state == "done":
                 t.state = "done"
-        if all(self.targets[i].state == "done" for i in self.wanted):
+        if not self.whole_page and all(self.targets[i].state == "done" for i in self.wanted):
             raise _Done
 
     def handle_data(self, data):
@@ -292,6 +300,85 @@ class _Walker(HTMLParser):
         return "".join("".join(parts) for _, parts in t.pieces).strip(_TRIM_CHARS)
 
 
+class _Surveyor(_Walker):
+    """Notes which text nodes the first element of every class token and id holds."""
+
+    whole_page = True
+
+    def __init__(self, selects: list[Select]):
+        super().__init__(selects)
+        self.nodes: list[tuple[bool, list[str]]] = []  # (visible, parts of one text node)
+        self.spans: dict[tuple[str, str], list[int]] = {}  # (kind, selector): first node and end
+        self.begun: list[list[list[int]]] = []  # spans that begin at each open element
+
+    def handle_starttag(self, tag, attrs):
+        super().handle_starttag(tag, attrs)
+        begun = []
+        if self.template_depth == (tag == "template"):  # what a template holds is not part of the page
+            names = first_attributes(attrs)
+            selectors = [("class", token) for token in (names.get("class") or "").split()]
+            for selector in [*selectors, ("id", names.get("id"))]:
+                if selector[1] and selector not in self.spans:
+                    self.spans[selector] = [len(self.nodes)] * 2
+                    begun.append(self.spans[selector])
+        if tag not in VOID_ELEMENTS:
+            self.begun.append(begun)
+
+    def _close(self, depth):
+        for span in (span for begun in self.begun[depth:] for span in begun):
+            span[1] = len(self.nodes)
+        del self.begun[depth:]
+        super()._close(depth)
+
+    def handle_data(self, data):
+        if not self.template_depth:
+            if self.in_text:
+                self.nodes[-1][1].append(data)
+            else:
+                self.nodes.append((self.non_text_depth == 0, [data]))
+        super().handle_data(data)
+
+
+def survey_page(html: str, layout: Layout) -> tuple[str | None, str | None, str, list[tuple[str, str, int, int]]]:
+    """Title and price text under ``layout``, the page's text, and what part of it every class token and id holds.
+
+    The parts are ``(kind, selector, start, size)`` with kind ``class`` or
+    ``id``, for the first element that carries the selector. Text is collected
+    as the layout does, but without that of scripts and styles.
+    """
+    walker = _Surveyor([] if layout.code else [layout.title, layout.price])
+    walker.feed(html)
+    walker.close()
+    if walker.stack:
+        walker._close(0)
+    title, price = layout.code(html) if layout.code else (walker.result(k, layout.text_mode) for k in (0, 1))
+    stripped = layout.text_mode == "strip_pieces"
+    texts = ["".join(parts) if visible else "" for visible, parts in walker.nodes]
+    texts = [text.strip() for text in texts] if stripped else texts
+    text, ends = "".join(texts), [0, *accumulate(map(len, texts))]
+    found = []
+    for (kind, selector), (first, end) in walker.spans.items():
+        start, stop = ends[first], ends[end]
+        if not stripped:
+            part = text[start:stop].lstrip(_TRIM_CHARS)
+            start, stop = stop - len(part), stop - len(part) + len(part.rstrip(_TRIM_CHARS))
+        found.append((kind, selector, start, stop - start))
+    return title, price, text, found
+
+
+def page_surveyor(layouts: dict[str, Layout]) -> Callable[[pd.Series, pd.Series], pd.DataFrame]:
+    """A batch function ``(layout names, pages) -> survey_page of each`` for use as a ``pandas_udf``."""
+
+    def survey(names: pd.Series, pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for name, page in zip(names, pages, strict=True):
+            title, price, text, found = survey_page(page, layouts[name])
+            rows.append((title, price, text, *([part[k] for part in found] for k in range(4))))
+        return pd.DataFrame(rows, columns=["title", "price_text", "text", "kind", "selector", "start", "size"])
+
+    return survey
+
+
 def select_texts(html: str | None, layouts: list[Layout]) -> list[tuple[str | None, str | None]]:
     """``(title, price_text)`` of one page under each layout, in one parse; None where absent."""
     if html is None:

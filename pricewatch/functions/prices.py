@@ -37,6 +37,11 @@ def currency_prices(text: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(col, F.lit(CURRENCY_PATTERN), F.lit(1)), _digits_to_int)
 
 
+def last_currency_price(text: Column | str) -> Column:
+    """The last price of an offer such as ``De R$ 3.000,00 por R$ 2.500,00``; NULL if that one is unreadable."""
+    return F.try_element_at(currency_prices(text), F.lit(-1))
+
+
 def parse_whole_price(text: Column | str) -> Column:
     """Price from the first run of digits and dots anywhere, such as ``1.299,``."""
     col = F.col(text) if isinstance(text, str) else text
@@ -51,3 +56,9 @@ def parse_layout_price(layout: Column | str, text: Column | str) -> Column:
         F.when(lay == CLASS_LAYOUT, parse_currency_price(text))
         .when(lay == ID_LAYOUT, parse_whole_price(text))
     )
+
+
+def parse_offer_price(layout: Column | str, text: Column | str) -> Column:
+    """As ``parse_layout_price``, but a currency text with several prices counts with its last one."""
+    lay = F.col(layout) if isinstance(layout, str) else layout
+    return F.when(lay == CLASS_LAYOUT, last_currency_price(text)).otherwise(parse_layout_price(lay, text))

@@ -7,6 +7,8 @@ it as an observation or names the first reason it cannot enter the history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,12 @@ def reject_reason(created_at: Column, price_text: Column, price: Column, row: di
     )
 
 
-def judge_extracts(raw: DataFrame) -> DataFrame:
+def judge_extracts(raw: DataFrame, price_rule: Callable[[str, str], Column] = parse_layout_price) -> DataFrame:
     """Adds ``created_ts`` (parsed time), ``product_price`` and ``reject_reason``
-    (NULL for rows that can enter the history). Narrow: no shuffle."""
-    price = parse_layout_price("extractor", "price_text")
+    (NULL for rows that can enter the history). Narrow: no shuffle.
+
+    ``price_rule`` reads a price from the names of the layout and text columns."""
+    price = price_rule("extractor", "price_text")
     created = parse_capture_time("created_at")
     names = {k: k for k in ["created_at", "product_name", "price_text", "url", "source_scraper"]}
     return raw.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout, layout_extractor, layouts_reader
+from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout, layout_extractor, layouts_reader, page_surveyor
 from pricewatch.functions.prices import parse_currency_price, parse_whole_price
 from pricewatch.functions.times import whole_second
 from pricewatch.operators.extracts import FETCH_FAILED, NAME_MISSING, PRICE_MISSING, PRICE_UNPARSEABLE
@@ -236,6 +236,59 @@ def compare_layouts(targets: DataFrame, captures: DataFrame, present: Layout, pr
     return both.where(~same)
 
 
+def suggest_selectors(targets: DataFrame, captures: DataFrame, layouts: dict[str, Layout] | None = None) -> DataFrame:
+    """How well every class and id of the stored pages gives the name and the price that their layout finds.
+
+    One row per ``source_scraper``, ``field`` (``name`` or ``price``), ``kind``
+    (``class`` or ``id``) and ``selector`` that is right on at least one page:
+    ``n_right`` pages where its first element gives the layout's value,
+    ``n_wrong`` where it gives another or none, and ``n_rescued`` where only
+    the selector gives a value. Pages without the selector count nowhere.
+
+    A page's text leaves the parser once, with the part that each selector
+    holds; only the outcomes are exploded and counted, with partial counts
+    before the shuffle.
+    """
+    layouts = layouts or BUILTIN_LAYOUTS
+    pairs = watched_pairs(targets).where(F.col("source_scraper").isin(*layouts))
+    pages = join_checked(spread(distinct_captures(filter_usable_pages(captures))), pairs, "url")
+    ship_code(pages.sparkSession)
+    survey = F.pandas_udf(
+        page_surveyor(layouts),
+        "title string, price_text string, text string, "
+        "kind array<string>, selector array<string>, start array<int>, size array<int>",
+    )
+    surveyed = pages.select("source_scraper", survey("source_scraper", "html").alias("x")).select("source_scraper", "x.*")
+    price = lambda text: price_for_layouts(layouts, F.col("source_scraper"), text)
+    surveyed = surveyed.withColumn("price", price(F.col("price_text")))
+
+    def outcome(expected: Column, value: Column) -> Column:
+        return (
+            F.when(expected.isNull() & value.isNull(), F.lit(None))
+            .when(expected.isNull(), F.lit("rescued"))
+            .when(expected.eqNullSafe(value), F.lit("right"))
+            .otherwise(F.lit("wrong"))
+        )
+
+    def judge(part: Column) -> Column:
+        text = F.substring(F.col("text"), part["start"] + 1, part["size"])
+        return F.struct(
+            part["kind"].alias("kind"),
+            part["selector"].alias("selector"),
+            outcome(F.col("title"), text).alias("name"),
+            outcome(F.col("price"), price(text)).alias("price"),
+        )
+
+    judged = surveyed.select(
+        "source_scraper", F.explode(F.transform(F.arrays_zip("kind", "selector", "start", "size"), judge)).alias("part")
+    ).select("source_scraper", "part.*")
+    fields = F.expr("stack(2, 'name', name, 'price', price) AS (field, outcome)")
+    counts = judged.select("source_scraper", "kind", "selector", fields).groupBy("source_scraper", "field", "kind", "selector")
+    return counts.agg(
+        *(F.count_if(F.col("outcome") == what).alias(f"n_{what}") for what in ("right", "wrong", "rescued"))
+    ).where("n_right > 0")
+
+
 def extract_layout_pages(targets: DataFrame, captures: DataFrame, layout: Layout) -> DataFrame:
     """``capture_id, url, fetched_at, product_name, price_text`` for the usable,
     distinct captures of URLs watched under ``layout``."""

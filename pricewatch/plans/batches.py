@@ -31,6 +31,9 @@ CASE WHEN regexp_extract(price_text, 'R\\$[\\s\\x0B\\x85\\p{Z}]*([0-9.]+),', 1)
       AND replace(regexp_extract(price_text, 'R\\$[\\s\\x0B\\x85\\p{Z}]*([0-9.]+),', 1), '.', '') <> ''
      THEN TRY_CAST(replace(regexp_extract(price_text, 'R\\$[\\s\\x0B\\x85\\p{Z}]*([0-9.]+),', 1), '.', '') AS INTEGER) END"""
 
+# Every place of a text that has the form of a currency price.
+CURRENCY_PLACES_SQL = "regexp_extract_all(price_text, 'R\\$[\\s\\x0B\\x85\\p{Z}]*([0-9.]+),', 1)"
+
 _WHOLE_SQL = """
 CASE WHEN replace(regexp_extract(price_text, '([0-9.]+)', 1), '.', '') <> ''
      THEN TRY_CAST(replace(regexp_extract(price_text, '([0-9.]+)', 1), '.', '') AS INTEGER) END"""
@@ -45,7 +48,7 @@ PARSE_WHOLE_PRICES_SQL = (
     "FROM raw_extracts WHERE extractor = 'id_layout'"
 )
 
-_JUDGED_SQL = (
+JUDGED_SQL = (
     """
 WITH parsed AS (
     SELECT *,
@@ -74,14 +77,14 @@ judged AS (
 )
 
 VALIDATE_OBSERVATIONS_SQL = (
-    _JUDGED_SQL
+    JUDGED_SQL
     + """SELECT extract_id, created_ts AS created_at, product_name, product_price, url,
        extractor AS source_scraper
 FROM judged WHERE reject_reason IS NULL"""
 )
 
 REJECTED_EXTRACTS_SQL = (
-    _JUDGED_SQL
+    JUDGED_SQL
     + """SELECT extract_id, batch_id, extractor, price_text, reject_reason
 FROM judged WHERE reject_reason IS NOT NULL"""
 )

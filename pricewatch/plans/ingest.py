@@ -22,13 +22,13 @@ from pricewatch import schemas
 from pricewatch.functions.html import BUILTIN_LAYOUTS, Layout, Select
 from pricewatch.functions.times import ntz_literal
 from pricewatch.operators import pages
-from pricewatch.operators.alerts import outbox_rows, render_alerts as render
+from pricewatch.operators.alerts import outbox_rows, render_alerts as render, unaccepted_alerts
 from pricewatch.operators.joins import join_checked
 from pricewatch.operators.summary import build_report, report_from_summary
 from pricewatch.session import materialize
 from pricewatch.sources.history import append_observations, read_history
-from pricewatch.sources.outbox import write_outbox
-from pricewatch.sources.tables import page_captures, price_history, watch_targets
+from pricewatch.sources.outbox import write_outbox, write_remaining
+from pricewatch.sources.tables import alert_log, page_captures, price_history, watch_targets
 
 # Defaults for the alert jobs: the day after the history's last observation
 # window, and the chat the alerts go to.
@@ -217,6 +217,31 @@ def alert_outbox(
     return write_outbox(spark, alerts, outbox_path, run_date)
 
 
+def resume_alert_run(
+    spark: SparkSession,
+    tables_dir: str,
+    outbox_path: str,
+    run_date: dt.date | None = None,
+    chat_id: str = DEFAULT_CHAT_ID,
+) -> DataFrame:
+    """Finish an interrupted alert run: leave only the alerts in the outbox that were not accepted yet.
+
+    ``run_date`` defaults to the latest in the log of attempts. Returns the
+    remaining alerts with the number of failed attempts of each.
+    """
+    log = alert_log(spark, tables_dir)
+    run_date = run_date or log.agg(F.max("run_date")).first()[0] or DEFAULT_RUN_DATE
+    due = outbox_rows(build_report(price_history(spark, tables_dir)), run_date, chat_id)
+    remaining = materialize(unaccepted_alerts(due, log, run_date))
+    write_remaining(remaining.select(*due.columns), outbox_path, run_date)
+    return remaining
+
+
+def suggest_layout_selectors(spark: SparkSession, tables_dir: str, layouts: dict[str, Layout] | None = None) -> DataFrame:
+    """Which classes and ids of the stored pages hold a shop's product name and price."""
+    return pages.suggest_selectors(watch_targets(spark, tables_dir), page_captures(spark, tables_dir), layouts)
+
+
 FILTER_USABLE_PAGES_SQL = """
 SELECT capture_id, url, fetched_at, status, html FROM page_captures
 WHERE html IS NOT NULL AND length(html) > 0 AND (status IS NULL OR status < 400)"""
@@ -253,6 +278,19 @@ ALERT_OUTBOX_SQL = (
     + "SELECT 'price-alerts' AS chat_id, 'HTML' AS parse_mode, product_name, message, DATE '2026-01-01' AS run_date FROM alerts"
 )
 
+RESUME_ALERT_RUN_SQL = (
+    _REPORT_FOR_ALERTS
+    + """,
+latest AS (SELECT coalesce(max(run_date), DATE '2026-01-01') AS run_date FROM alert_log),
+tried AS (
+    SELECT product_name, count(*) AS attempts, count(*) FILTER (error IS NULL) AS accepted
+    FROM alert_log JOIN latest USING (run_date) GROUP BY product_name)
+SELECT 'price-alerts' AS chat_id, 'HTML' AS parse_mode, a.product_name,
+       strftime(run_date, '%d/%m/%Y') || substr(message, 11) AS message, run_date, coalesce(attempts, 0) AS failed_attempts
+FROM alerts a CROSS JOIN latest LEFT JOIN tried t ON t.product_name = a.product_name
+WHERE coalesce(accepted, 0) = 0"""
+)
+
 
 def _page_title(html: str) -> tuple[str | None, str | None]:
     """Example code layout: the document title without its ' | shop' suffix, and
