@@ -85,15 +85,18 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 @F.pandas_udf(DoubleType())
 def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Likeness of two fingerprints from 0 (unrelated) to 1 (equal)."""
-    out = np.zeros(len(left))
-    for k, (a, b) in enumerate(zip(left, right, strict=True)):
-        a, b = (np.frombuffer(bytes.fromhex(x), np.uint8) for x in (a, b))
-        differ = abs(int(a[0]) - int(b[0]))
-        for shift in (0, 2, 4, 6):
-            differ += int(np.abs((a[1:] >> shift & 3).astype(np.int8) - (b[1:] >> shift & 3).astype(np.int8)).sum())
-        out[k] = 1 - min(differ / UNRELATED, 1)
-    return pd.Series(out)
+    """Likeness of two fingerprints from 0 (unrelated) to 1 (equal).
+
+    Short texts fill few buckets. Their difference is measured against all
+    that the buckets of both fingerprints hold.
+    """
+    a, b = (np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(len(x), -1).astype(np.int16) for x in (left, right))
+    differ, held = np.abs(a[:, 0] - b[:, 0]).astype(np.int64), np.zeros(len(a), np.int64)
+    for shift in (0, 2, 4, 6):
+        code_a, code_b = a[:, 1:] >> shift & 3, b[:, 1:] >> shift & 3
+        differ += np.abs(code_a - code_b).sum(axis=1)
+        held += code_a.sum(axis=1) + code_b.sum(axis=1)
+    return pd.Series(1 - np.minimum(differ / np.clip(held, 1, UNRELATED), 1))
 
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,10 +35,14 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 # header.payload.signature; a JSON object in base64 begins with "ey".
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-# Base64 of an ASN.1 sequence begins with "M"; the lines of a key may be wrapped.
+# Base64 of an ASN.1 sequence begins with "M"; the lines of a key may be wrapped. They may also be
+# indented, as in YAML, or joined by a written "\n", as in JSON.
 KEY_LINE = re.compile(r"(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}")
-BASE64_LINES = re.compile(rf"(?<![A-Za-z0-9+/]){KEY_LINE.pattern}(?:\r?\n[A-Za-z0-9+/]+)*={{0,2}}")
-BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+BASE64_LINES = re.compile(
+    rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n)){KEY_LINE.pattern}(?:{LINE_BREAK}[A-Za-z0-9+/]+)*={{0,2}}"
+)
+BASE64_LINE = re.compile(r"(?<!\\)[A-Za-z0-9+/]+")  # not the letter of a written line break
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
@@ -70,11 +74,12 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def is_key_encoding(data: bytes) -> bool:
-    """Whether bytes are one ASN.1 sequence, exactly filled, that opens like a key.
+    """Whether bytes are one ASN.1 sequence, exactly filled, that is built like a private key.
 
-    Private keys open with a small version number, public keys with the
+    Such keys open with a small version number, encrypted ones with the
     sequence that names their algorithm; a key follows in at least one more
-    element.
+    element. Public keys name an algorithm too, but hold a bit string where
+    encrypted ones hold an octet string; they are no secrets.
     """
     outer = _element(data, 0, len(data))
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
@@ -85,7 +90,9 @@ def is_key_encoding(data: bytes) -> bool:
         return False
     version = first[0] == 0x02 and first[2] - first[1] == 1 and data[first[1]] <= 3
     named = _element(data, first[1], first[2]) if first[0] == 0x30 else None
-    if not version and not (named and named[0] == 0x06):
+    second = _element(data, first[2], end)
+    encrypted = named and named[0] == 0x06 and second and second[0] == 0x04
+    if not version and not encrypted:
         return False
     elements = 0
     while at < end:
@@ -131,7 +138,7 @@ def _base64_keys(text: str) -> Iterator[tuple[int, int, str]]:
         ends = list(accumulate(len(line[0]) for line in lines))
         line_at = {end: k for k, end in enumerate(ends)}
         # The first word of a line of prose may end the block.
-        prose = len(lines) > 1 and text[lines[-1].end() : lines[-1].end() + 1] not in ("", "=", "\r", "\n")
+        prose = len(lines) > 1 and text[lines[-1].end() : lines[-1].end() + 1] not in ("", "=", "\r", "\n", "\\")
         k = 0
         while k < len(lines):
             first, last, kind = ends[k] - len(lines[k][0]), None, "der"
