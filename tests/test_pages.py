@@ -5,8 +5,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
-from pricewatch.functions.html import CLASS_LAYOUT, ID_LAYOUT, select_text
+from pricewatch.functions.html import CLASS_LAYOUT, ID_LAYOUT, Layout, select_text
+from pricewatch.operators.pages import PAGES_PER_TASK, extract_layout_pages, judge_captures
 from pricewatch.plans import ingest
 
 CLASS_PAGE = (
@@ -181,3 +183,22 @@ def test_elements_open_and_close_as_in_a_browser(page, title):
 )
 def test_optional_end_tags_end_where_the_next_element_begins(page, title, price):
     assert select_text(page, ID_LAYOUT) == (title, price)
+
+
+def test_pages_of_one_partition_are_parsed_in_many_tasks(spark):
+    """One file split may hold all pages, with others empty."""
+
+    def task_of(html):
+        return str(TaskContext.get().partitionId()), "1"
+
+    layout = Layout("by_task", title=None, price=None, code=task_of)
+    n = 4 * PAGES_PER_TASK
+    captures = spark.range(0, n, 1, 1).selectExpr(
+        "id AS capture_id", "'u' AS url", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS fetched_at", "200 AS status", "'<p>' AS html"
+    )
+    captures = captures.unionByName(spark.range(0, 32, 1, 32).where("id < 0").join(captures.limit(0), how="cross").drop("id"))
+    targets = spark.createDataFrame([("u", "by_task")], "url string, source_scraper string")
+    for read in (extract_layout_pages(targets, captures, layout), judge_captures(targets, captures, {"by_task": layout})):
+        sizes = [row["count"] for row in read.groupBy("product_name").count().collect()]
+        assert sum(sizes) == n
+        assert max(sizes) < 2 * PAGES_PER_TASK
