@@ -299,3 +299,25 @@ def test_capture_stream_drops_copies_arriving_later(spark, tmp_dir):
     rows = read_history(spark, history)
     assert _rows(rows) == expected_observations(src)
     assert rows.select("id").distinct().count() == rows.count()
+
+
+def test_capture_stream_parses_few_pages_at_once(spark, tmp_dir, monkeypatch):
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+
+    def append(judged, *_):
+        seen.append((judged.sparkSession.conf.get(setting), judged.count() > 0))
+
+    monkeypatch.setattr(capture_stream, "append_batch", append)
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    source = os.path.join(tmp_dir, "src")
+    spark.read.parquet(os.path.join(src, "page_captures.parquet")).write.parquet(source)
+    given = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        places = (os.path.join(tmp_dir, x) for x in ["history", "rejects", "ckpt"])
+        targets = spark.read.parquet(os.path.join(src, "watch_targets.parquet"))
+        capture_stream.start_capture_ingest(spark, source, targets, *places).awaitTermination()
+        assert spark.conf.get(setting) == "10000"
+    finally:
+        spark.conf.set(setting, given)
+    assert seen == [("1024", True)]
