@@ -6,9 +6,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from pricewatch.functions.html import CLASS_LAYOUT, ID_LAYOUT, Layout, select_text
-from pricewatch.operators.pages import PAGES_PER_TASK, extract_layout_pages, judge_captures
+from pricewatch.operators.pages import PAGES_PER_TASK, extract_layout_pages, judge_captures, suggest_selectors
 from pricewatch.plans import ingest
 
 CLASS_PAGE = (
@@ -202,3 +203,24 @@ def test_pages_of_one_partition_are_parsed_in_many_tasks(spark):
         sizes = [row["count"] for row in read.groupBy("product_name").count().collect()]
         assert sum(sizes) == n
         assert max(sizes) < 2 * PAGES_PER_TASK
+
+
+def test_custom_layout_and_selectors_are_read_in_many_tasks(spark):
+    def task_of(html):
+        return str(TaskContext.get().partitionId()), "1"
+
+    layout = Layout("by_task", title=None, price=None, code=task_of)
+    n = 4 * PAGES_PER_TASK
+    # Class t<k> holds the text k, so it is right on the pages that task k reads.
+    page = "".join(f'<p class="t{k}">{k}</p>' for k in range(64))
+    captures = spark.range(0, n, 1, 1).select(
+        F.col("id").alias("capture_id"), F.lit("u").alias("url"), F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00'").alias("fetched_at"),
+        F.lit(200).alias("status"), F.lit(page).alias("html"),
+    )
+    captures = captures.unionByName(spark.range(0, 32, 1, 32).where("id < 0").join(captures.limit(0), how="cross").drop("id"))
+    targets = spark.createDataFrame([("u", "by_task")], "url string, source_scraper string")
+    read = ingest.apply_layout(targets, captures, layout).groupBy("product_name").count().collect()
+    right = suggest_selectors(targets, captures, {"by_task": layout}).where("field = 'name'").collect()
+    for sizes in ([row["count"] for row in read], [row["n_right"] for row in right]):
+        assert sum(sizes) == n
+        assert max(sizes) < 2 * PAGES_PER_TASK
