@@ -15,7 +15,8 @@ How links are found without comparing every pair:
    This loses no link, whatever the data, and a line that very many documents
    repeat makes no tile unless a document holds little else.
 3. In a tile, hashed bitmap signatures bound the overlap of two sets from
-   above: every bit set on one side only is a shingle the other side lacks.
+   above. A bit tells whether an odd number of a set's shingles fall on it, so
+   every bit that differs is a shingle which only one side has.
 4. Pairs that pass the bound are decided by an exact intersection of their
    sorted shingle arrays.
 
@@ -24,28 +25,32 @@ tiles that passes the bound. Pairs inside a component need no further work, so
 a second comparison covers just the pairs of a tile that still lie in different
 components: sets outside the component of the tile's smallest member against
 all others. Groups of near copies thus cost about one comparison per member, not
-one per pair. Tiles carry ids, sizes and most of each bitmap; whole
-bitmaps are attached to the distinct pairs that are left.
+one per pair. Tiles carry ids, sizes and each bitmap folded to a quarter, and
+for long texts, which a folded bitmap can't tell apart, most of the whole one.
+Whole bitmaps are attached to the distinct pairs that are left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from pricewatch.llm.tables import stored
+from pricewatch.llm.tables import discard, stored
 from pricewatch.llm.text import NOT_SPACE, Words, find_words, gather, hash_between, mix, prefix_hashes, text_slices
 from pricewatch.operators.components import connected_components
 from pricewatch.session import ship_code
 
 BITMAP_WORDS = 32  # 64-bit words of a bitmap signature
-TILE_WORDS = 24  # words of it that tiles carry
+FOLDED_WORDS = 8  # words of a bitmap folded for the tiles
+LONG_SET = 500  # sets of more shingles fill a folded bitmap
+LONG_WORDS = 24  # words of the whole bitmap that tiles carry for them
 BAND_GROWTH = 4  # sizes of one band differ by less than this factor
 CELL_BITS = 14  # shingles are counted in this many bits of their hash, which bounds the table of counts
 SECOND_SEED = np.uint64(0x94D049BB133111EB)  # makes the second set hash independent of the first
@@ -104,11 +109,11 @@ def _tiles(
 
 
 def _bitmaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One bitmap signature per set: ``BITMAP_WORDS`` 64-bit words."""
+    """One bitmap signature per set: ``BITMAP_WORDS`` 64-bit words. Each shingle flips one bit."""
     maps = np.zeros((len(bounds) - 1, BITMAP_WORDS), np.uint64)
     member = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     word = (values & np.uint64(BITMAP_WORDS - 1)).astype(np.int64)
-    np.bitwise_or.at(maps, (member, word), np.uint64(1) << ((values >> np.uint64(8)) & np.uint64(63)))
+    np.bitwise_xor.at(maps, (member, word), np.uint64(1) << ((values >> np.uint64(8)) & np.uint64(63)))
     return maps
 
 
@@ -228,20 +233,40 @@ def _similar(overlap, left, right, numerator: int, denominator: int):
     return denominator * overlap >= numerator * (left + right - overlap)
 
 
-def _bound(numerator: int, denominator: int, words: int = BITMAP_WORDS):
+def _bound(numerator: int, denominator: int, words: int = BITMAP_WORDS, prefix: str = "bits"):
     """Join condition: sizes and bitmaps of ``a`` and ``b`` allow a large enough overlap.
 
-    Every bit set on one side only stands for a shingle that the other side
-    lacks, and linked sets have few of those. ``words`` are compared. Each
-    appears once in the expression, so that the code Spark makes of it stays
-    small enough for the JVM to compile.
+    Every bit that differs stands for a shingle that only one side has, and
+    linked sets have few of those. ``words`` are compared. Each appears once in
+    the expression, so that the code Spark makes of it stays small enough for
+    the JVM to compile.
     """
     a, b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    differing = sum(F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(words))
+    differing = sum(F.bit_count(F.col(f"a.{prefix}{k}").bitwiseXOR(F.col(f"b.{prefix}{k}"))) for k in range(words))
     most = numerator + denominator
     return (most * F.least(a, b) >= numerator * (a + b)) & (most * differing <= (denominator - numerator) * (a + b))
 
 
+def _folded(sketch: DataFrame) -> DataFrame:
+    """Ids, sizes and bitmaps short enough to be repeated in every tile of a set.
+
+    Words laid over each other by exclusive or are again a bitmap in which each
+    shingle flips one bit. Only sets above ``LONG_SET`` keep words of the whole one.
+    """
+    folded = [
+        reduce(Column.bitwiseXOR, (F.col(f"bits{j}") for j in range(k, BITMAP_WORDS, FOLDED_WORDS))).alias(f"fold{k}")
+        for k in range(FOLDED_WORDS)
+    ]
+    whole = [F.when(F.col("n_shingles") > LONG_SET, F.col(f"bits{k}")).alias(f"bits{k}") for k in range(LONG_WORDS)]
+    return sketch.select("id", "n_shingles", *folded, *whole)
+
+
+def _folded_bound(numerator: int, denominator: int):
+    """``_bound`` for rows of ``_folded``: by the whole bitmaps too where both sides have them."""
+    whole = F.coalesce(_bound(numerator, denominator, LONG_WORDS), F.lit(True))
+    return _bound(numerator, denominator, FOLDED_WORDS, "fold") & whole
+
+
 def _least_tiles(numerator: int, denominator: int):
     """How many tiles linked sets of the sizes ``small`` and ``large`` share, at least.
 
@@ -265,12 +290,14 @@ def _linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame, n: int, nume
     )
     left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"), F.col("n_shingles").alias("n_left"))
     right = sets.select(F.col("id").alias("b"), F.col("members").alias("right"), F.col("n_shingles").alias("n_right"))
-    return (
+    linked = stored(
         pairs.join(left, "a")
         .join(right, "b")
         .where(_similar(_overlap("left", "right"), F.col("n_left"), F.col("n_right"), numerator, denominator))
         .select("a", "b")
     )
+    discard(sets)
+    return linked
 
 
 def jaccard_components(
@@ -323,7 +350,7 @@ def jaccard_components(
         .select("a", "b")
     )
     stars = stored(stars)
-    links = stored(_linked(stars, texts, classes, n, numerator, denominator))
+    links = _linked(stars, texts, classes, n, numerator, denominator)
     known = connected_components(links, "a", "b")
 
     # Tiles whose members are not yet all connected: compare across components.
@@ -331,8 +358,8 @@ def jaccard_components(
         "tile", "id", F.coalesce("component", "id").alias("component")
     )
     mixed = labelled.groupBy("tile").agg(F.min("component").alias("main"), F.max("component").alias("y")).where("main < y")
-    short = sketch.select("id", "n_shingles", *(f"bits{k}" for k in range(TILE_WORDS)))
-    open_tiles = stored(labelled.join(mixed.drop("y"), "tile").join(short, "id"))
+    open_tiles = stored(labelled.join(mixed.drop("y"), "tile").join(_folded(sketch), "id"))
+    discard(shared)
     left, right = F.col("a.id"), F.col("b.id")
     likely = stored(
         open_tiles.where("component <> main").alias("a")
@@ -341,7 +368,7 @@ def jaccard_components(
             (F.col("a.tile") == F.col("b.tile"))
             & (F.col("a.component") != F.col("b.component"))
             & ((F.col("b.component") == F.col("b.main")) | (left < right))
-            & _bound(numerator, denominator, TILE_WORDS),
+            & _folded_bound(numerator, denominator),
         )
         .select(
             F.least(left, right).alias("x"),
@@ -354,7 +381,8 @@ def jaccard_components(
         .where(F.col("tiles") >= _least_tiles(numerator, denominator))
         .select("x", "y")
     )
-    rest = (
+    discard(open_tiles)
+    rest = stored(
         likely.alias("p")
         .join(sketch.alias("a"), F.col("p.x") == left)
         .join(sketch.alias("b"), F.col("p.y") == right)
@@ -362,7 +390,9 @@ def jaccard_components(
         .select(left.alias("a"), right.alias("b"))
         .join(stars, ["a", "b"], "left_anti")
     )
-    more = _linked(stored(rest), texts, classes, n, numerator, denominator)
+    discard(likely, stars)
+    more = _linked(rest, texts, classes, n, numerator, denominator)
+    discard(rest, classes)
     components = connected_components(links.union(more), "a", "b")
 
     return (
