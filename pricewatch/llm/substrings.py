@@ -297,9 +297,12 @@ def remove_repeated_strings(
         ),
         "substrings",
     )
+    # Without shared ids every mark is 0, and an id alone names a text.
+    key = ["id"] if lists.where("shared").isEmpty() else ["id", "mark"]
     mark = F.when(F.col("shared"), F.xxhash64("text")).otherwise(0).alias("mark")
+    # The merge join shuffles the texts by id; they are kept that way, so that the later joins move only the small side.
     work = stored(
-        texts.join(lists, "id", "left")
+        texts.join(lists.hint("merge"), "id", "left")
         .select("id", "text", mark, "alone")
         .mapInArrow(
             _pieces(n, with_kept),
@@ -307,25 +310,30 @@ def remove_repeated_strings(
             f"runs array<struct<begin:long,end:long>>, {results}",
         ),
         "substrings",
+        by="id",
     )
     discard(lists)
     busy = work.where("text IS NOT NULL")
     # Pieces overlap, so only their places are stored and shuffled; their bytes are read from the text.
     piece = "substring(text, CAST(p.at + 1 AS INT), CAST(p.size AS INT)) AS piece"
     places = busy.where("id IS NOT NULL").select("id", "mark", "text", F.explode("pieces").alias("p"))
-    firsts = _first_places(places.selectExpr("id", "mark", "p.*", piece), "piece", "size")
-    rivals = firsts.groupBy("anchor").agg(F.count("*").alias("pieces"), F.sum("size").alias("bytes"))
-    firsts = stored(firsts.join(rivals, "anchor").drop("hash", "check"), "substrings")
+    # Stored, as both sides of the join below need them.
+    different = stored(
+        _first_places(places.selectExpr("id", "mark", "p.*", piece), "piece", "size").drop("hash", "check"), "substrings"
+    )
+    rivals = different.groupBy("anchor").agg(F.count("*").alias("pieces"), F.sum("size").alias("bytes"))
+    firsts = stored(different.join(rivals, "anchor"), "substrings")
+    discard(different)
     # Bytes are needed only where an anchor has different pieces.
     wanted = (
         firsts.where("pieces > 1")
         .withColumn("large", F.col("bytes") > ANCHOR_BYTES)
-        .groupBy("id", "mark")
+        .groupBy(*key)
         .agg(F.collect_list(F.struct("anchor", "at", "size", "large")).alias("wanted"))
     )
     pieces = stored(
         busy.select("id", "mark", "text")
-        .join(wanted, ["id", "mark"])
+        .join(wanted, key)
         .select("id", "mark", "text", F.explode("wanted").alias("p"))
         .selectExpr("p.anchor", "id", "p.at", piece, "mark", "p.large"),
         "substrings",
@@ -345,14 +353,14 @@ def remove_repeated_strings(
         .selectExpr("id", "mark", "at AS begin", f"at + size - {n} + 1 AS end")
         .unionByName(merged)
         .unionByName(_string_owners(pieces.where("large"), n))
-        .groupBy("id", "mark")
+        .groupBy(*key)
         .agg(F.collect_list(F.struct("begin", "end")).alias("own")),
         "substrings",
     )
     discard(firsts, pieces)
     busy = busy.selectExpr("id", "mark", "text", "runs.begin AS froms", "runs.end AS untils")
     last = (
-        busy.join(owners, ["id", "mark"], "left")
+        busy.join(owners, key, "left")
         .select("id", "text", "froms", "untils", "own.begin", "own.end")
         .mapInArrow(_remove(n, with_kept), f"id {id_type}, {results}")
     )
