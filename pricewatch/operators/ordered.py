compact_history: find the last rows in the ordered scan

Symptom: compacting a history read it once more than needed and shuffled it again at the end.
Evidence: each listing's last row came from a separate aggregate over the whole history, joined back to all rows by id.
Fix: the ordered scan that compares prices also gives the last row of each listing, so the aggregate and the join are gone. An id that is also the last one of another listing no longer keeps or repeats a row; ids in a history are unique.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 591 s, shuffle 2.06 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.61 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2258 -> 1994 s, shuffle 12.39 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 32.88 -> 22.88 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 691 -> 580 s, shuffle 2.28 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 304 -> 71 MB.

@@ -11,7 +11,8 @@ table of per-slice aggregates.
 
 Only a key that spans several slices needs a carry, and each boundary between
 two consecutive slices is crossed by at most one key, so a carry table holds
-fewer rows than there are slices. That bound is what makes it safe to
+fewer rows than there are slices, or than twice as many if a key's last row is
+carried back as well. That bound is what makes it safe to
 broadcast.
 """
 
@@ -133,33 +134,45 @@ def with_previous(
     values: Sequence[str],
     prefix: str = "prev_",
     slices: int | None = None,
+    last_prefix: str | None = None,
 ) -> DataFrame:
     """Adds ``prefix + v`` holding the previous row's ``v`` within the key
     (``lag(v)``), NULL on a key's first row.
 
     ``order_key`` is one sortable value that orders rows exactly as ``order``.
+    With ``last_prefix``, every row also gets ``last_prefix + v``, the ``v`` of
+    its key's last row; rows whose ``order_key`` is NULL are never the last.
     """
     sliced = slice_rows(df, keys, order, slices)
     w = _slice_window(keys).orderBy(*order)
     local = sliced.withColumn("_local_rn", F.row_number().over(w))
     for v in values:
         local = local.withColumn(prefix + v, F.lag(v).over(w))
-    last = sliced.groupBy(*keys, SLICE, SLICE_POS).agg(
-        F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), order_key).alias("_last")
-    )
+    row = F.struct(*[F.col(v).alias(v) for v in values])
+    if last_prefix:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        local = local.withColumn("_local_last", F.last(F.when(order_key.isNotNull(), row), ignorenulls=True).over(whole))
+    last = sliced.groupBy(*keys, SLICE, SLICE_POS).agg(F.max_by(row, order_key).alias("_last"))
     by_slice = Window.partitionBy(*keys).orderBy(SLICE_POS)
-    carry = (
-        last.withColumn("_carry", F.lag("_last").over(by_slice))
-        .where(F.col("_carry").isNotNull())
-        .select(*keys, SLICE, "_carry")
-    )
-    joined = _attach_carry(local, carry, keys)
+    carry = last.withColumn("_carry", F.lag("_last").over(by_slice))
+    needed, carried = F.col("_carry").isNotNull(), ["_carry"]
+    if last_prefix:
+        # The earlier slices of a key need its last row too: at most two rows for each boundary that a key crosses.
+        whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carry = carry.withColumn("_carry_last", F.last("_last", ignorenulls=True).over(whole)).withColumn(
+            "_slices", F.count(F.lit(1)).over(whole)
+        )
+        needed, carried = F.col("_slices") > 1, ["_carry", "_carry_last"]
+    joined = _attach_carry(local, carry.where(needed).select(*keys, SLICE, *carried), keys)
     first_in_slice = F.col("_local_rn") == 1
     for v in values:
         joined = joined.withColumn(
             prefix + v, F.when(first_in_slice, F.col("_carry." + v)).otherwise(F.col(prefix + v))
         )
-    return joined.drop("_local_rn", "_carry", SLICE, SLICE_POS)
+        if last_prefix:
+            final = F.coalesce(F.col("_carry_last"), F.col("_local_last"))
+            joined = joined.withColumn(last_prefix + v, final.getField(v))
+    return joined.drop("_local_rn", "_local_last", "_carry", "_carry_last", SLICE, SLICE_POS)
 
 
 def with_prior_min(

@@ -66,6 +66,19 @@ def test_rows_that_carry_news(spark):
     assert sorted(r.id for r in kept.collect()) == [1, 4, 7, 10, 12]
 
 
+def test_news_of_a_listing_that_fills_many_slices(spark):
+    """The last row is found in the ordered scan, also if ids repeat or times are missing."""
+    rows = [(k, k, "TV", 100 + k // 40 % 2, "u", None) for k in range(400)]
+    rows += [(399, 399, "TV", 101, "u", None), (399, 5, "TV", 100, "u", None)]  # repeated ids: each row of the last id stays
+    rows += [(500 + k, k, "Radio", 7, "v", "id_layout") for k in range(3)]
+    history = observations(spark, *rows).withColumn("created_at", F.when(F.col("id") != 502, F.col("created_at")))
+    kept = maintenance.rows_with_news(history)
+    changes = [k for k in range(40, 400, 40)]
+    assert sorted(r.id for r in kept.collect()) == [0, *changes, 399, 399, 399, 501, 502]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "LocalTableScan" not in plan  # the history itself isn't read again
+
+
 def test_highest_price_before_a_claim(spark):
     hours = 24
     history = observations(
