record_low_stream: sum up each batch once and order fewer rows

Symptom: keeping the record lows read more than twenty rows for each row that arrived.
Evidence: the per-product figures of a batch were computed again for every step that used them, and all rows of a product were ordered, in two scans if some came late.
Fix: the per-product figures are computed once and kept; only rows below the product's earlier low are ordered, all in one scan, as no other row can be a record low.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1255 -> 821 s, shuffle 2.80 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 17.07 -> 5.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4093 -> 3034 s, shuffle 18.79 -> 15.38 GB, spill 0.00 -> 0.00 GB, read 90.09 -> 30.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 539 -> 504 MB; with hot keys, at 1 GB of input CPU 1200 -> 946 s, shuffle 2.72 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 4.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -26,6 +26,7 @@ from pricewatch import schemas
 from pricewatch.functions.ordering import time_id_key
 from pricewatch.operators.joins import join_aggregate, join_checked
 from pricewatch.operators.ordered import with_prior_min
+from pricewatch.session import materialize
 
 SUMMARY_COLUMNS = ["product_name", "min_price", "current_price", "first_price"]
 EVENT_COLUMNS = ["id", "product_name", "created_at", "product_price", "previous_low", "drop"]
@@ -126,12 +127,20 @@ EVENTS_SCHEMA = (
 )
 
 
-def _events_in_tail(tail: DataFrame, before: DataFrame) -> DataFrame:
+TAIL_COLUMNS = ["id", "product_name", "created_at", "product_price", "_low_before"]
+
+
+def _below_earlier_low(tail: DataFrame) -> DataFrame:
+    """The rows of ``tail`` that can be a record low. The others never are the lowest price before such a row either."""
+    low = F.col("_low_before")
+    return tail.where(low.isNull() | (F.col("product_price") < low)).select(*TAIL_COLUMNS)
+
+
+def _events_in_tail(tail: DataFrame) -> DataFrame:
     """Record-low events among ``tail`` rows, given each product's lowest price
     before its tail (``_low_before``, NULL when there is none)."""
     order = [F.col("created_at").asc(), F.col("id").asc()]
     tail = with_prior_min(tail, ["product_name"], order, "product_price", "_low_tail")
-    tail = join_aggregate(tail, before, "product_name", "left")
     prior = F.least(F.col("_low_tail"), F.col("_low_before"))
     return tail.withColumn("previous_low", prior).where(
         F.col("previous_low").isNotNull() & (F.col("product_price") < F.col("previous_low"))
@@ -154,26 +163,30 @@ def recompute_record_lows(
     recomputed from the stored rows, and only from their earliest new row on.
     """
     key = time_id_key("created_at", "id")
-    starts = batch.groupBy("product_name").agg(F.min(key).alias("_from"))
-    if state is None:
+    added = batch.groupBy("product_name").agg(
+        F.min(key).alias("_from"), F.max(key).alias("_to"), F.min("product_price").alias("_lowest")
+    )
+    first_batch = state is None
+    if first_batch:
         state = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
-    known = join_checked(starts, state, "product_name", "left")
+    # One row per product. All steps below need it, so the batch is summed up once.
+    known = materialize(join_checked(added, state, "product_name", "left"))
+    starts = known.select("product_name", "_from")
     in_order = known.where(F.col("max_key").isNull() | (F.col("_from") > F.col("max_key")))
     late = known.where(F.col("max_key").isNotNull() & (F.col("_from") <= F.col("max_key"))).select("product_name", "_from")
     # In-order products: the tail is the batch itself.
-    in_order_tail = join_checked(batch, in_order.select("product_name"), "product_name", "left_semi")
-    in_order_before = in_order.select("product_name", F.col("min_price").alias("_low_before"))
-    fresh = _events_in_tail(
-        in_order_tail.select("id", "product_name", "created_at", "product_price"), in_order_before
-    )
+    before = in_order.select("product_name", F.col("min_price").alias("_low_before"))
+    tail = _below_earlier_low(join_checked(batch, before, "product_name"))
     if not late.isEmpty():
         rows = join_checked(received.withColumn("_key", key), late, "product_name")
         before = rows.where(F.col("_key") < F.col("_from")).groupBy("product_name").agg(
             F.min("product_price").alias("_low_before")
         )
-        tail = rows.where(F.col("_key") >= F.col("_from")).select("id", "product_name", "created_at", "product_price")
-        fresh = fresh.unionByName(_events_in_tail(tail, before))
-    added = batch.groupBy("product_name").agg(F.min("product_price").alias("min_price"), F.max(key).alias("max_key"))
+        late_tail = join_aggregate(rows.where(F.col("_key") >= F.col("_from")), before, "product_name", "left")
+        tail = tail.unionByName(_below_earlier_low(late_tail))
+    # Few rows undercut an earlier low. Kept, they are ordered without reading the stored rows again.
+    fresh = _events_in_tail(tail if first_batch else materialize(tail))
+    added = known.select("product_name", F.col("_lowest").alias("min_price"), F.col("_to").alias("max_key"))
     new_state = state.unionByName(added).groupBy("product_name").agg(
         F.min("min_price").alias("min_price"), F.max("max_key").alias("max_key")
     )
@@ -204,7 +217,9 @@ def start_record_low_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{work_path}/received/batch={batch_id}")
+        arrived = f"{work_path}/received/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(arrived)
+        batch = session.read.schema(schemas.PRICE_HISTORY).parquet(arrived)  # reads the needed columns only
         received = session.read.parquet(f"{work_path}/received").where(F.col("batch") <= batch_id).drop("batch")
         previous = state = None
         if batch_id > 0:

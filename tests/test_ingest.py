@@ -252,6 +252,31 @@ def test_record_low_update_handles_late_rows(spark):
     assert {r.id for r in events2.collect()} == {5, 6, 7}
 
 
+def test_record_low_update_orders_only_rows_below_an_earlier_low(spark, monkeypatch):
+    # Made-up prices: the second batch has one late row, for q, a missing price and a row that comes twice.
+    ddl = "id long, created_at timestamp_ntz, product_name string, product_price int, url string, source_scraper string"
+
+    def frame(rows):
+        day = dt.datetime(2024, 1, 1)
+        rows = [(k, day + dt.timedelta(days=at), name, price, "u", None) for k, at, name, price in rows]
+        return spark.createDataFrame(rows, ddl)
+
+    first = [(1, 0, "p", 100), (2, 1, "p", 80), (3, 0, "q", 50), (4, 4, "q", 40)]
+    second = [(10 + k, 2 + k, "p", 90 + k) for k in range(20)] + [(40, 30, "p", 70), (40, 30, "p", 70), (41, 31, "p", None)]
+    second += [(50, 2, "q", 45), (51, 3, "r", 5)]
+    events, state = summaries.recompute_record_lows(frame(first), frame(first), None, None)
+    ordered, scan = [], summaries.with_prior_min
+
+    def counted(df, *args):
+        ordered.append(sorted(r.id for r in df.collect()))
+        return scan(df, *args)
+
+    monkeypatch.setattr(summaries, "with_prior_min", counted)
+    events, _ = summaries.recompute_record_lows(frame(first + second), frame(second), events, state)
+    assert sorted(map(tuple, events.collect())) == sorted(map(tuple, series.record_lows(frame(first + second)).collect()))
+    assert ordered == [[4, 40, 40, 50, 51]]
+
+
 def test_summary_store_advances_with_appends(spark, tmp_dir, sf001):
     from pricewatch.plans import batches, maintenance
 
